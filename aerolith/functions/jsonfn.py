@@ -108,3 +108,16 @@ def canonical_json(text: Column) -> Column:
     JSON is returned unchanged.
     """
     return F.coalesce(F.to_json(F.try_parse_json(text)), text)
+
+
+def integer_field(text: Column, key: str) -> Column:
+    """Top-level ``key`` of a JSON object text as bigint when it is written as a
+    JSON integer (no fraction or exponent), else null.
+
+    Variant values drop trailing fraction zeros (``3.0`` reads as ``3``), so
+    the token type comes from a typed parse, which accepts only integer
+    tokens for a bigint field; the variant check rules out strings.
+    """
+    typed = F.from_json(text, f"struct<`{key}`: bigint>", {"mode": "PERMISSIVE"})[key]
+    v = F.try_variant_get(F.try_parse_json(text), f"$.{key}", "variant")
+    return F.when(is_integral_number(v), typed)

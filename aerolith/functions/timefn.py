@@ -137,12 +137,12 @@ def rfc3339_to_utc(text: Column) -> Column:
         return F.regexp_extract(text, p, i)
 
     ok = text.rlike(p)
-    year, month, day = part(1).cast("int"), part(2).cast("int"), part(3).cast("int")
-    hour, minute, second = part(4).cast("int"), part(5).cast("int"), part(6).cast("int")
-    frac = F.rpad(F.substring(part(8), 1, 6), 6, "0").cast("long")
+    year, month, day = part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int")
+    hour, minute, second = part(4).try_cast("int"), part(5).try_cast("int"), part(6).try_cast("int")
+    frac = F.rpad(F.substring(part(8), 1, 6), 6, "0").try_cast("long")
     zone = part(9)
     off_sign = F.when(part(10) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_h, off_m = part(11).cast("int"), part(12).cast("int")
+    off_h, off_m = part(11).try_cast("int"), part(12).try_cast("int")
     off_minutes = F.when(zone == "Z", F.lit(0)).otherwise(off_sign * (off_h * 60 + off_m))
     valid = (
         ok
@@ -150,5 +150,5 @@ def rfc3339_to_utc(text: Column) -> Column:
         & ((zone == "Z") | ((off_m <= 59) & (off_h * 60 + off_m <= 18 * 60)))
     )
     base = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
-    micros = F.unix_micros(base) + frac - off_minutes.cast("long") * F.lit(60 * MICROS_PER_SECOND)
+    micros = F.unix_micros(base) + frac - off_minutes.try_cast("long") * F.lit(60 * MICROS_PER_SECOND)
     return F.when(valid & base.isNotNull(), F.timestamp_micros(micros))
