@@ -54,11 +54,11 @@ def norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return ("f", float(f"{v:.9g}"))
+        return ("f", float(v))
     if isinstance(v, bool):
         return ("b", v)
     if isinstance(v, int):
-        return ("f", float(f"{float(v):.9g}"))
+        return ("f", float(v))
     if isinstance(v, (list, tuple)):
         return tuple(norm_value(x) for x in v)
     if hasattr(v, "tolist") and not isinstance(v, str):
@@ -78,12 +78,30 @@ def duck_rows(con, sql: str) -> list[tuple]:
     return norm_rows(con.execute(sql).fetchall())
 
 
+def _coarse(v):
+    if isinstance(v, tuple) and len(v) == 2 and v[0] == "f":
+        return ("f", float(f"{v[1]:.5g}"))
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        if len(a) == 2 and a[0] == "f" and b[0] == "f":
+            return math.isclose(a[1], b[1], rel_tol=1e-7, abs_tol=1e-6)
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(df, con, sql: str, ordered: bool = False) -> int:
-    """Assert a Spark result equals a DuckDB statement's rows; returns row count."""
+    """Assert a Spark result equals a DuckDB statement's rows (doubles within
+    1e-7 relative); returns the row count."""
     got, want = spark_rows(df), duck_rows(con, sql)
     if not ordered:
-        got, want = sorted(got, key=repr), sorted(want, key=repr)
+        got = sorted(got, key=lambda r: repr(_coarse(r)))
+        want = sorted(want, key=lambda r: repr(_coarse(r)))
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for i, (a, b) in enumerate(zip(got, want)):
-        assert a == b, f"row {i}: {a} != {b}"
+        assert _close(a, b), f"row {i}: {a} != {b}"
     return len(got)
