@@ -44,3 +44,29 @@ def test_matches_reference_sql(spark, data_root, folder_name, job, sql, ordered)
     folder = f"{data_root}/{folder_name}"
     n = assert_same(job(spark, folder), duck(folder), sql, ordered=ordered)
     assert n >= 0
+
+
+def test_time_clustered_layout_prunes_days(spark, sf001, tmp_path):
+    from aerolith.plans import storage
+    from aerolith.schemas import GPS
+    from aerolith.sources import tables
+
+    path = str(tmp_path / "gps")
+    got = storage.time_clustered_layout(tables.read_gps(spark, sf001), path)
+    assert_same(got, duck(sf001), storage.TIME_CLUSTERED_LAYOUT_SQL)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "day#" in plan
+    everything = spark.read.parquet(path)
+    assert everything.count() == tables.read_gps(spark, sf001).count()
+    days = {r.day for r in everything.select("day").distinct().collect()}
+    assert any(d.year == 1970 for d in days) and any(d.year == 2036 for d in days)
+    # Within each day file the rows are sorted by drone, then time.
+    import glob
+
+    import pyarrow.parquet as pq
+
+    for f in glob.glob(f"{path}/day=*/*.parquet"):
+        t = pq.read_table(f, columns=["drone_id", "time"]).to_pylist()
+        keys = [(r["drone_id"], r["time"]) for r in t]
+        assert keys == sorted(keys)
+    assert tables.read_time_range(spark, path, GPS, "2026-04-20T00:00:00Z", "2026-04-13T00:00:00Z").count() == 0
