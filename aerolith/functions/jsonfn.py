@@ -31,12 +31,38 @@ def parse_object(value: Column) -> Column:
     return F.from_json(value, "map<string,variant>", _PARSE_OPTIONS)
 
 
-def entries_for(parsed: Column, name: str) -> Column:
-    """The non-null values of key ``name`` (any letter case), in input order."""
-    return F.filter(
-        F.map_entries(parsed),
-        lambda e: (F.lower(e["key"]) == F.lit(name.lower())) & ~F.is_variant_null(e["value"]),
-    )
+def with_parsed(df, value_col: str = "value", parsed: str = "_m", entries: str = "_e"):
+    """Add the parsed object, its lower-cased key entries and the map of last
+    non-null values (``_vals``) as columns, computed exactly once per row.
+
+    Both come out of a one-element ``explode`` (a Generate node): Catalyst
+    does not push filters through it or inline its output, so later filters
+    and the many field checks reuse one parse instead of repeating it.
+    """
+    out = df.select("*", F.explode(F.array(parse_object(F.col(value_col)))).alias(parsed))
+    out = out.select("*", F.explode(F.array(key_entries(F.col(parsed)))).alias(entries))
+    return out.select("*", F.explode(F.array(value_map(F.col(entries)))).alias("_vals"))
+
+
+def materialize(df, columns):
+    """Project ``columns`` through a one-element ``inline`` so that filters on
+    the result are evaluated on the computed values instead of being pushed
+    below and recomputing the expressions."""
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
+def key_entries(parsed: Column) -> Column:
+    """``array<struct<k, v>>`` of a parsed object: lower-cased keys and their
+    values in input order.  Build it once per row (in its own projection);
+    lower-casing inside a per-field lambda costs far more."""
+    keys = F.transform(F.map_keys(parsed), lambda k: F.lower(k))
+    return F.zip_with(keys, F.map_values(parsed), lambda k, v: F.struct(k.alias("k"), v.alias("v")))
+
+
+def entries_for(entries: Column, name: str) -> Column:
+    """The non-null values of key ``name`` (any letter case), in input order.
+    ``entries`` comes from :func:`key_entries`."""
+    return F.filter(entries, lambda e: (e["k"] == F.lit(name.lower())) & ~F.is_variant_null(e["v"]))
 
 
 def variant_kind(v: Column) -> Column:
@@ -75,19 +101,19 @@ def type_ok(v: Column, json_type: str) -> Column:
     raise ValueError(f"unknown JSON type {json_type!r}")
 
 
-def field_type_ok(parsed: Column, name: str, json_type: str) -> Column:
+def field_type_ok(entries: Column, name: str, json_type: str) -> Column:
     """True when every non-null occurrence of the field has the right type."""
-    return F.forall(entries_for(parsed, name), lambda e: type_ok(e["value"], json_type))
+    return F.forall(entries_for(entries, name), lambda e: type_ok(e["v"], json_type))
 
 
-def field_value(parsed: Column, name: str) -> Column:
+def field_value(entries: Column, name: str) -> Column:
     """The last non-null variant value of the field, or null when absent."""
-    return F.try_element_at(entries_for(parsed, name), F.lit(-1))["value"]
+    return F.try_element_at(entries_for(entries, name), F.lit(-1))["v"]
 
 
-def field_as(parsed: Column, name: str, json_type: str) -> Column:
+def field_as(entries: Column, name: str, json_type: str) -> Column:
     """The field converted to its Spark type, with the wire zero value when absent."""
-    v = field_value(parsed, name)
+    v = field_value(entries, name)
     if json_type == "string":
         return F.coalesce(F.try_variant_get(v, "$", "string"), F.lit(""))
     if json_type == "number":
@@ -121,3 +147,40 @@ def integer_field(text: Column, key: str) -> Column:
     typed = F.from_json(text, f"struct<`{key}`: bigint>", {"mode": "PERMISSIVE"})[key]
     v = F.try_variant_get(F.try_parse_json(text), f"$.{key}", "variant")
     return F.when(is_integral_number(v), typed)
+
+
+def value_map(entries: Column) -> Column:
+    """``map<string, variant>`` from lower-cased key to its last non-null value.
+    Needs ``spark.sql.mapKeyDedupPolicy=LAST_WIN`` (set by the session setup)."""
+    return F.map_from_entries(F.filter(entries, lambda e: ~F.is_variant_null(e["v"])))
+
+
+def any_bad_type(entries: Column, fields) -> Column:
+    """True when some non-null occurrence of a known field (``(name, type)``
+    pairs) has the wrong JSON type: one pass over the entries."""
+    def wrong(e):
+        check = None
+        for name, jtype in fields:
+            cond = e["k"] == F.lit(name)
+            check = F.when(cond, ~type_ok(e["v"], jtype)) if check is None else check.when(cond, ~type_ok(e["v"], jtype))
+        return ~F.is_variant_null(e["v"]) & F.coalesce(check.otherwise(F.lit(False)), F.lit(True))
+    return F.exists(entries, wrong)
+
+
+def map_value(values: Column, name: str) -> Column:
+    """The field's variant value from :func:`value_map`, or null."""
+    return F.try_element_at(values, F.lit(name))
+
+
+def map_value_as(values: Column, name: str, json_type: str) -> Column:
+    """The field converted to its Spark type, with the wire zero value when absent."""
+    v = map_value(values, name)
+    if json_type == "string":
+        return F.coalesce(F.try_variant_get(v, "$", "string"), F.lit(""))
+    if json_type == "number":
+        return F.coalesce(F.try_variant_get(v, "$", "double"), F.lit(0.0))
+    if json_type == "boolean":
+        return F.coalesce(F.try_variant_get(v, "$", "boolean"), F.lit(False))
+    if json_type == "object":
+        return F.coalesce(F.to_json(v), F.lit("null"))
+    raise ValueError(f"unknown JSON type {json_type!r}")

@@ -48,20 +48,15 @@ def decode(wire: DataFrame) -> DataFrame:
     Returns the message columns plus ``outcome``, ``ts_text``, ``time`` and
     the typed fields of all three kinds (null outside the message's kind).
     """
-    parsed = wire.withColumn("_m", jsonfn.parse_object(F.col("value")))
+    parsed = jsonfn.with_parsed(wire)
     topic = F.col("topic")
-    m = F.col("_m")
+    m = F.col("_e")
 
-    types_ok = {}
-    for name, fields in WIRE_FIELDS.items():
-        check = None
-        for field, jtype in fields:
-            c = jsonfn.field_type_ok(m, field, jtype)
-            check = c if check is None else (check & c)
-        types_ok[name] = check
+    vals = F.col("_vals")
+    types_ok = {name: ~jsonfn.any_bad_type(m, fields) for name, fields in WIRE_FIELDS.items()}
     type_ok = F.coalesce(_by_topic(topic, types_ok), F.lit(False))
 
-    ts_text = F.try_variant_get(jsonfn.field_value(m, "timestamp"), "$", "string")
+    ts_text = F.try_variant_get(jsonfn.map_value(vals, "timestamp"), "$", "string")
     time = rfc3339_to_utc(F.coalesce(ts_text, F.lit("")))
 
     cols = {
@@ -79,20 +74,20 @@ def decode(wire: DataFrame) -> DataFrame:
     staged = staged.withColumn("outcome", outcome)
     ok = F.col("outcome") == F.lit("ok")
 
-    typed = {"drone_id": F.when(ok, jsonfn.field_as(m, "drone_id", "string"))}
+    typed = {"drone_id": F.when(ok, jsonfn.map_value_as(vals, "drone_id", "string"))}
     seen = {"drone_id", "timestamp"}
     for name, fields in WIRE_FIELDS.items():
         for field, jtype in fields:
             if field in seen:
                 continue
             seen.add(field)
-            typed[field] = F.when(ok & (topic == F.lit(name)), jsonfn.field_as(m, field, jtype)).cast(
+            typed[field] = F.when(ok & (topic == F.lit(name)), jsonfn.map_value_as(vals, field, jtype)).cast(
                 _SPARK_TYPE[jtype])
-    return staged.select(
-        *[c for c in wire.columns], "outcome", "ts_text",
+    return jsonfn.materialize(staged, [
+        *[F.col(c) for c in wire.columns], F.col("outcome"), F.col("ts_text"),
         F.when(ok, F.col("_time")).alias("time"),
         *[v.alias(k) for k, v in typed.items()],
-    )
+    ])
 
 
 def decode_gps(wire: DataFrame) -> DataFrame:
@@ -130,8 +125,8 @@ def ledger(decoded: DataFrame) -> DataFrame:
 def timestamp_normalize(wire: DataFrame) -> DataFrame:
     """For every JSON-object message with a string timestamp: the text and its
     UTC instant, null when the text is not valid RFC 3339 with a zone."""
-    parsed = wire.select("msg_id", jsonfn.parse_object(F.col("value")).alias("_m"))
-    v = jsonfn.field_value(F.col("_m"), "timestamp")
+    parsed = jsonfn.with_parsed(wire.select("msg_id", "value"))
+    v = jsonfn.map_value(F.col("_vals"), "timestamp")
     with_ts = parsed.filter(F.col("_m").isNotNull()).select(
         "msg_id", F.when(jsonfn.variant_kind(v) == "STRING", F.try_variant_get(v, "$", "string")).alias("ts_text"))
     return with_ts.filter(F.col("ts_text").isNotNull()).select(
@@ -143,27 +138,25 @@ def wire_normalize(wire: DataFrame) -> DataFrame:
     a wrongly typed field, then re-encode the rest with exactly the kind's
     wire fields (lower-case names, zero values for absent fields, a null
     payload when absent).  Timestamps are not checked here."""
-    parsed = wire.withColumn("_m", jsonfn.parse_object(F.col("value")))
-    m = F.col("_m")
+    parsed = jsonfn.with_parsed(wire)
+    m = F.col("_e")
     topic = F.col("topic")
+    vals = F.col("_vals")
     bodies = {}
     checks = {}
     for name, fields in WIRE_FIELDS.items():
         parts = []
-        check = None
         for field, jtype in fields:
             if jtype == "object":
-                parts.append(jsonfn.field_value(m, field).alias(field))
+                parts.append(jsonfn.map_value(vals, field).alias(field))
             elif field == "timestamp":
-                parts.append(F.coalesce(F.try_variant_get(jsonfn.field_value(m, field), "$", "string"),
+                parts.append(F.coalesce(F.try_variant_get(jsonfn.map_value(vals, field), "$", "string"),
                                         F.lit("")).alias(field))
             else:
-                parts.append(jsonfn.field_as(m, field, jtype).alias(field))
-            c = jsonfn.field_type_ok(m, field, jtype)
-            check = c if check is None else (check & c)
+                parts.append(jsonfn.map_value_as(vals, field, jtype).alias(field))
         bodies[name] = F.to_json(F.struct(*parts), {"ignoreNullFields": "false"})
-        checks[name] = check
-    keep = m.isNotNull() & F.coalesce(_by_topic(topic, checks), F.lit(False))
+        checks[name] = ~jsonfn.any_bad_type(m, fields)
+    keep = F.col("_m").isNotNull() & F.coalesce(_by_topic(topic, checks), F.lit(False))
     return parsed.filter(keep).select("msg_id", "topic", _by_topic(topic, bodies).alias("value"))
 
 
@@ -292,29 +285,29 @@ def merge_into_table(spark: SparkSession, path: str, incoming: DataFrame) -> Dat
 # ---------------------------------------------------------------- jobs
 
 def run_gps_decode(spark: SparkSession, folder: str) -> DataFrame:
-    return decode_gps(tables.read_wire(spark, folder))
+    return decode_gps(tables.spread(tables.read_wire(spark, folder)))
 
 
 def run_state_decode(spark: SparkSession, folder: str) -> DataFrame:
-    return decode_state(tables.read_wire(spark, folder))
+    return decode_state(tables.spread(tables.read_wire(spark, folder)))
 
 
 def run_events_decode(spark: SparkSession, folder: str) -> DataFrame:
-    return decode_events(tables.read_wire(spark, folder))
+    return decode_events(tables.spread(tables.read_wire(spark, folder)))
 
 
 def run_ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest_rejects(tables.read_wire(spark, folder))
+    return ingest_rejects(tables.spread(tables.read_wire(spark, folder)))
 
 
 def run_timestamp_normalize(spark: SparkSession, folder: str) -> DataFrame:
-    return timestamp_normalize(tables.read_wire(spark, folder))
+    return timestamp_normalize(tables.spread(tables.read_wire(spark, folder)))
 
 
 def run_wire_normalize_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Normalise posted bodies and publish them to per-topic folders; returns
     the published messages."""
-    out = wire_normalize(tables.read_wire(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    out = wire_normalize(tables.spread(tables.read_wire(spark, folder))).persist(StorageLevel.MEMORY_AND_DISK)
     publish_to_topics(out, os.path.join(job_dir(spark, "wire_normalize_publish"), "topics"))
     return out
 
@@ -328,19 +321,19 @@ def run_payload_field_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_topic_ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest_batch(tables.read_wire(spark, folder), job_dir(spark, "topic_ingest_batch"), "wire_messages")
+    return ingest_batch(tables.spread(tables.read_wire(spark, folder)), job_dir(spark, "topic_ingest_batch"), "wire_messages")
 
 
 def run_ingest_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest_reject_summary(tables.read_wire(spark, folder))
+    return ingest_reject_summary(tables.spread(tables.read_wire(spark, folder)))
 
 
 def run_late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
-    return late_arrival_report(tables.read_wire(spark, folder))
+    return late_arrival_report(tables.spread(tables.read_wire(spark, folder)))
 
 
 def run_approx_lateness_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_lateness_quantiles(tables.read_wire(spark, folder))
+    return approx_lateness_quantiles(tables.spread(tables.read_wire(spark, folder)))
 
 
 def run_current_state_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -348,5 +341,5 @@ def run_current_state_merge(spark: SparkSession, folder: str) -> DataFrame:
     state messages decoded from the topic messages into it."""
     path = os.path.join(job_dir(spark, "current_state"), "table")
     versioned.write_next(newest_per_key(tables.read_state(spark, folder), "drone_id", STATE_COLUMNS[1:]), path)
-    incoming = decode_state(tables.read_wire(spark, folder)).drop("msg_id")
+    incoming = decode_state(tables.spread(tables.read_wire(spark, folder))).drop("msg_id")
     return merge_into_table(spark, path, incoming)

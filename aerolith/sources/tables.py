@@ -22,6 +22,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has
+    cores (a few small files) before CPU-heavy row-local work such as
+    decoding.  Scans of many files already have enough splits and pass
+    through unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_gps(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "gps")
 
