@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolith.functions.timefn import MICROS_PER_SECOND
 
@@ -30,8 +31,32 @@ _CHUNK = "_chunk"
 
 
 def _with_chunk(df: DataFrame, time_col: str, chunk_seconds: int) -> DataFrame:
-    width = int(chunk_seconds) * MICROS_PER_SECOND
-    return df.withColumn(_CHUNK, F.floor(F.unix_micros(F.col(time_col)) / F.lit(width)))
+    """Slice id of each row: ``chunk_seconds`` of event time, or for a numeric
+    order column (such as a sequence number) blocks of that many values."""
+    if isinstance(df.schema[time_col].dataType, (T.TimestampType, T.TimestampNTZType)):
+        width = int(chunk_seconds) * MICROS_PER_SECOND
+        pos = F.unix_micros(F.col(time_col).cast("timestamp"))
+    else:
+        width = int(chunk_seconds)
+        pos = F.col(time_col).cast("long")
+    return df.withColumn(_CHUNK, F.floor(pos / F.lit(width)))
+
+
+def sequence_numbers(df: DataFrame, key: str, order: Sequence[str], alias: str = "seq",
+                     time_col: str = "time", chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Number each row of a series 0, 1, 2, ... in ``order`` (which starts with
+    ``time_col``): a row number within each time slice plus the count of the
+    series' rows in earlier slices, so no task holds a whole series."""
+    if order[0] != time_col:
+        raise ValueError("order must start with the time column")
+    chunked = _with_chunk(df, time_col, chunk_seconds)
+    w = Window.partitionBy(key, _CHUNK).orderBy(*[F.col(c).asc() for c in order])
+    inner = chunked.withColumn("_rn", F.row_number().over(w) - 1)
+    counts = chunked.groupBy(key, _CHUNK).agg(F.count(F.lit(1)).alias("_n"))
+    ew = Window.partitionBy(key).orderBy(F.col(_CHUNK)).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(key, _CHUNK, F.coalesce(F.sum("_n").over(ew), F.lit(0)).alias("_off"))
+    joined = inner.join(offsets, on=[key, _CHUNK], how="inner")
+    return joined.withColumn(alias, (F.col("_off") + F.col("_rn")).cast("long")).drop("_rn", "_off", _CHUNK)
 
 
 def neighbor_rows(

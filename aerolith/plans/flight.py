@@ -173,16 +173,24 @@ def events_with_position(events: DataFrame, gps: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- flights and gaps
 
-def flight_sessions(gps: DataFrame, gap_seconds: float = 300.0) -> DataFrame:
-    """Flights: runs of a drone's fixes with no silence longer than the gap."""
+def tag_flights(gps: DataFrame, gap_seconds: float = 300.0) -> DataFrame:
+    """Each fix with ``flight_start``: the time of the first fix of its flight,
+    a flight ending where a drone falls silent for longer than the gap."""
     gap_us = duration_micros(gap_seconds)
-    steps = neighbor_rows(gps.select("drone_id", "time"), "drone_id", ["time"], ["time"], alias="p")
+    # Fixes at one instant are never split, so ordering by time alone suffices.
+    steps = neighbor_rows(gps, "drone_id", ["time"], ["time"], alias="p")
     is_start = F.col("p").isNull() | (
         (F.unix_micros("time") - F.unix_micros(F.col("p")["time"])) > F.lit(gap_us))
     # A start sorts before other fixes at its instant, so they join its flight.
-    starts = steps.select("drone_id", "time", F.when(is_start, F.col("time")).alias("_start"),
+    starts = steps.select(*gps.columns, F.when(is_start, F.col("time")).alias("_start"),
                           (~is_start).alias("_later"))
     tagged = carry_forward(starts, "drone_id", ["time", "_later"], "_start", "flight_start")
+    return tagged.drop("_start", "_later")
+
+
+def flight_sessions(gps: DataFrame, gap_seconds: float = 300.0) -> DataFrame:
+    """Flights: runs of a drone's fixes with no silence longer than the gap."""
+    tagged = tag_flights(gps.select("drone_id", "time"), gap_seconds)
     return (tagged.groupBy("drone_id", "flight_start")
                   .agg(F.max("time").alias("flight_end"), F.count(F.lit(1)).alias("fixes")))
 

@@ -98,6 +98,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     changes.  Lineage is cut with reliable checkpoints in the session's
     checkpoint folder, so a lost executor recomputes at most a few rounds.
     """
+    from aerolith.session import shared_dir
+
+    shared_dir(edges.sparkSession)   # lineage is cut with checkpoints there
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a") != F.col("b"))
     und = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     und = und.checkpoint()
@@ -172,3 +175,98 @@ SELECT ia AS drone_a, ib AS drone_b, make_timestamp(e - (e % 1000000 + 1000000)
        min(d) AS min_distance_m
 FROM c WHERE d <= 50 GROUP BY 1, 2, 3
 """
+
+
+# ---------------------------------------------------------------- track simplification
+
+def _segment_distance(px, py, ax, ay, bx, by) -> Column:
+    """Distance from point p to the segment a-b on the flat projection."""
+    dx, dy = bx - ax, by - ay
+    l2 = dx * dx + dy * dy
+    t = F.when(l2 > 0, ((px - ax) * dx + (py - ay) * dy) / l2).otherwise(F.lit(0.0))
+    t = F.least(F.lit(1.0), F.greatest(F.lit(0.0), t))
+    return F.sqrt(F.pow(px - (ax + t * dx), 2) + F.pow(py - (ay + t * dy), 2))
+
+
+def track_simplify(gps: DataFrame, epsilon_m: float = 5.0, gap_seconds: float = 300.0,
+                   checkpoint_every: int = 2) -> DataFrame:
+    """Douglas-Peucker simplification of every flight, evaluated level by level.
+
+    Each round attaches every still-undecided fix to its open segment (an
+    as-of lookup on the fix's sequence number), finds each segment's farthest
+    fix (ties to the earliest) with one aggregation, and splits the segments
+    whose farthest fix is more than ``epsilon_m`` away.  Fixes of closed
+    segments leave the working set, so rounds shrink.  The kept set equals
+    the recursive algorithm's, since the halves of a split are independent.
+    Distances use x = lon * 111320 * cos(lat of the flight's first fix),
+    y = lat * 111320.
+    """
+    from aerolith.functions.geo import METERS_PER_DEGREE
+    from aerolith.operators.sequence import asof_attach, sequence_numbers
+    from aerolith.plans.flight import tag_flights
+    from aerolith.session import shared_dir
+
+    shared_dir(gps.sparkSession)   # lineage is cut with checkpoints there
+    order = GPS_COLUMNS[1:]
+    fixes = tag_flights(gps.dropDuplicates(), gap_seconds)
+    fixes = fixes.withColumn("_fk", F.struct("drone_id", "flight_start"))
+    fixes = sequence_numbers(fixes, "_fk", order, alias="seq")
+    ends = fixes.groupBy("_fk").agg(F.min(F.struct("seq", "latitude")).alias("_first"),
+                                    F.max("seq").alias("_last"))
+    m = F.lit(METERS_PER_DEGREE)
+    pts = (fixes.join(ends, "_fk")
+                .select("_fk", "drone_id", "flight_start", "seq", "time", "latitude", "longitude",
+                        (F.col("longitude") * m * F.cos(F.radians(F.col("_first")["latitude"]))).alias("x"),
+                        (F.col("latitude") * m).alias("y"),
+                        F.col("_last"))
+                .checkpoint())
+    kept = pts.filter((F.col("seq") == 0) | (F.col("seq") == F.col("_last")))
+    segs = (pts.filter(F.col("seq") == 0).select("_fk", F.col("seq").alias("a"), F.col("x").alias("ax"),
+                                                 F.col("y").alias("ay"))
+               .join(pts.filter(F.col("seq") == F.col("_last")).select(
+                   "_fk", F.col("seq").alias("b"), F.col("x").alias("bx"), F.col("y").alias("by")), "_fk")
+               .filter(F.col("b") > F.col("a") + 1))
+    work = pts.join(segs.select("_fk"), "_fk", "left_semi").select("_fk", "seq", "x", "y")
+    kept_parts = [kept.select("_fk", "seq")]
+    rounds = 0
+    while True:
+        rounds += 1
+        seg_cols = ["a", "ax", "ay", "b", "bx", "by"]
+        j = asof_attach(work.select("_fk", "seq", "x", "y"), segs.withColumnRenamed("a", "seq_a")
+                        .withColumn("a", F.col("seq_a")).withColumnRenamed("seq_a", "seq"),
+                        "_fk", ["seq", *seg_cols], alias="s", time_col="seq", chunk_seconds=4096)
+        inside = j.filter(F.col("s").isNotNull() & (F.col("seq") > F.col("s")["a"]) & (F.col("seq") < F.col("s")["b"]))
+        d = _segment_distance(F.col("x"), F.col("y"), F.col("s")["ax"], F.col("s")["ay"],
+                              F.col("s")["bx"], F.col("s")["by"])
+        far = (inside.select("_fk", "seq", "x", "y", F.col("s").alias("s"), d.alias("d"))
+                     .groupBy("_fk", F.col("s")["a"].alias("a"))
+                     .agg(F.max(F.struct("d", (-F.col("seq")).alias("ns"), "x", "y", "s")).alias("f")))
+        split = far.filter(F.col("f")["d"] > F.lit(float(epsilon_m))).select(
+            "_fk", (-F.col("f")["ns"]).alias("m"), F.col("f")["x"].alias("mx"), F.col("f")["y"].alias("my"),
+            F.col("f")["s"].alias("s")).checkpoint()
+        if split.limit(1).count() == 0:
+            break
+        kept_parts.append(split.select("_fk", F.col("m").alias("seq")))
+        left = split.select("_fk", F.col("s")["a"].alias("a"), F.col("s")["ax"].alias("ax"),
+                            F.col("s")["ay"].alias("ay"), F.col("m").alias("b"), F.col("mx").alias("bx"),
+                            F.col("my").alias("by"))
+        right = split.select("_fk", F.col("m").alias("a"), F.col("mx").alias("ax"), F.col("my").alias("ay"),
+                             F.col("s")["b"].alias("b"), F.col("s")["bx"].alias("bx"), F.col("s")["by"].alias("by"))
+        segs = left.unionByName(right).filter(F.col("b") > F.col("a") + 1)
+        open_ = split.select("_fk", F.col("s")["a"].alias("a"))
+        work = (inside.join(open_, ["_fk"], "inner").filter(F.col("s")["a"] == F.col("a"))
+                      .select("_fk", "seq", "x", "y"))
+        if rounds % checkpoint_every == 0:
+            work = work.checkpoint()
+    keep = kept_parts[0]
+    for part in kept_parts[1:]:
+        keep = keep.unionByName(part)
+    return (pts.join(keep.distinct(), ["_fk", "seq"], "left_semi")
+               .select("drone_id", "flight_start", "time", "latitude", "longitude"))
+
+
+def run_track_simplify(spark: SparkSession, folder: str) -> DataFrame:
+    from aerolith.session import shared_dir
+
+    shared_dir(spark)
+    return track_simplify(tables.read_gps(spark, folder))

@@ -153,3 +153,57 @@ def test_request_validation_flags(spark):
     assert got[5].error == "unknown_route"
     assert got[6].error == "bad_to"
     assert got[7].valid and got[7].limit == 50
+
+
+def _dp(points, eps):
+    """Recursive Douglas-Peucker on [(seq, x, y)]; returns kept seqs."""
+    import math
+
+    def dist(p, a, b):
+        dx, dy = b[1] - a[1], b[2] - a[2]
+        l2 = dx * dx + dy * dy
+        t = 0.0 if l2 == 0 else max(0.0, min(1.0, ((p[1] - a[1]) * dx + (p[2] - a[2]) * dy) / l2))
+        return math.hypot(p[1] - (a[1] + t * dx), p[2] - (a[2] + t * dy))
+
+    keep = {points[0][0], points[-1][0]}
+    stack = [(0, len(points) - 1)]
+    while stack:
+        i, j = stack.pop()
+        best, bi = -1.0, None
+        for k in range(i + 1, j):
+            d = dist(points[k], points[i], points[j])
+            if d > best:
+                best, bi = d, k
+        if bi is not None and best > eps:
+            keep.add(points[bi][0])
+            stack += [(i, bi), (bi, j)]
+    return keep
+
+
+def test_track_simplify_matches_recursive_version(spark, sf001):
+    import math
+
+    import pyarrow.parquet as pq
+
+    from aerolith.plans import flight
+
+    rows = pq.read_table(f"{sf001}/gps.parquet").to_pylist()
+    cols = ["time", "latitude", "longitude", "altitude", "heading", "pitch", "roll", "speed", "climb_rate",
+            "angular_rate"]
+    uniq = sorted({tuple([r["drone_id"]] + [r[c] for c in cols]) for r in rows})
+    flights = {(r.drone_id, r.time): r.flight_start for r in
+               flight.tag_flights(spark.createDataFrame(
+                   [(u[0], u[1]) for u in uniq], "drone_id string, time timestamp")).collect()}
+    by_flight = {}
+    for u in uniq:
+        t = u[1].astimezone(dt.timezone.utc).replace(tzinfo=None)
+        by_flight.setdefault((u[0], flights[(u[0], t)]), []).append((t,) + u[1:])
+    want = set()
+    for (drone, start), fx in by_flight.items():
+        fx.sort(key=lambda r: (r[0],) + r[2:])
+        lat0 = fx[0][2]
+        pts = [(i, r[3] * 111320.0 * math.cos(math.radians(lat0)), r[2] * 111320.0) for i, r in enumerate(fx)]
+        for i in _dp(pts, 5.0):
+            want.add((drone, start, fx[i][0], fx[i][2], fx[i][3]))
+    got = {tuple(r) for r in spatial.run_track_simplify(spark, sf001).collect()}
+    assert got == want and len(got) < len(uniq)
