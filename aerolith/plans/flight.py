@@ -46,11 +46,14 @@ def _seconds(p_time: Column, time: Column) -> Column:
 
 # ---------------------------------------------------------------- flight model
 
-def dead_reckoning_residual(gps: DataFrame) -> DataFrame:
-    """Predict each fix from the drone's previous fix with the flight model
-    and report the miss in metres (the first fix of a drone has none)."""
+def dead_reckoning_frame(gps: DataFrame, keep_first: bool = False) -> DataFrame:
+    """Every fix after a drone's first with the flight model's prediction from
+    the previous fix (``pred_*``) and the miss ``error_m``; with
+    ``keep_first`` each drone's first fix is kept with null predictions."""
     carry = ["time", "latitude", "longitude", "altitude", "heading", "speed", "climb_rate", "angular_rate"]
-    steps = neighbor_rows(gps, "drone_id", GPS_ORDER, carry, alias="p").filter(F.col("p").isNotNull())
+    steps = neighbor_rows(gps, "drone_id", GPS_ORDER, carry, alias="p")
+    if not keep_first:
+        steps = steps.filter(F.col("p").isNotNull())
     p = lambda c: F.col("p")[c]
     dt = _seconds(p("time"), F.col("time"))
     heading = F.radians(p("heading"))
@@ -59,7 +62,7 @@ def dead_reckoning_residual(gps: DataFrame) -> DataFrame:
         F.lit(METERS_PER_DEGREE) * F.greatest(F.lit(0.01), F.cos(F.radians(plat))))
     pred_lat = F.least(F.lit(90.0), F.greatest(F.lit(-90.0), plat))
     staged = steps.select(
-        "drone_id", "time", "latitude", "longitude",
+        *gps.columns,
         pred_lat.alias("pred_latitude"),
         wrap_longitude(plon).alias("pred_longitude"),
         F.greatest(F.lit(0.0), p("altitude") + p("climb_rate") * dt).alias("pred_altitude"),
@@ -69,8 +72,14 @@ def dead_reckoning_residual(gps: DataFrame) -> DataFrame:
     dlon = wrap_longitude(F.col("longitude") - F.col("pred_longitude"))
     err = F.lit(METERS_PER_DEGREE) * F.sqrt(
         dlat * dlat + F.pow(dlon * F.greatest(F.lit(0.01), F.cos(F.radians(F.col("pred_latitude")))), 2))
-    return staged.select("drone_id", "time", "pred_latitude", "pred_longitude", "pred_altitude",
-                         "pred_heading", err.alias("error_m"))
+    return staged.withColumn("error_m", err)
+
+
+def dead_reckoning_residual(gps: DataFrame) -> DataFrame:
+    """Predict each fix from the drone's previous fix with the flight model
+    and report the miss in metres (the first fix of a drone has none)."""
+    return dead_reckoning_frame(gps).select("drone_id", "time", "pred_latitude", "pred_longitude",
+                                            "pred_altitude", "pred_heading", "error_m")
 
 
 def _outside(c: Column, lo, lo_inc, hi, hi_inc) -> Column:

@@ -270,3 +270,152 @@ def run_track_simplify(spark: SparkSession, folder: str) -> DataFrame:
 
     shared_dir(spark)
     return track_simplify(tables.read_gps(spark, folder))
+
+
+# ---------------------------------------------------------------- landing sites
+
+def flight_end_positions(gps: DataFrame, gap_seconds: float = 300.0) -> DataFrame:
+    """Where each flight ended: the last fix of every flight with a position
+    (fixes at 0, 0 are absent positions and skipped)."""
+    from aerolith.plans.flight import tag_flights
+
+    placed = gps.filter(~((F.col("latitude") == 0) & (F.col("longitude") == 0)))
+    tagged = tag_flights(placed, gap_seconds)
+    last = F.max(F.struct(*[F.col(c) for c in GPS_COLUMNS[1:]]))
+    return (tagged.groupBy("drone_id", "flight_start").agg(last.alias("_e"))
+                  .select("drone_id", "flight_start", F.col("_e")["time"].alias("flight_end"),
+                          F.col("_e")["latitude"].alias("latitude"), F.col("_e")["longitude"].alias("longitude")))
+
+
+def landing_site_clusters(gps: DataFrame, cell_m: float = 200.0, gap_seconds: float = 300.0) -> DataFrame:
+    """Landing sites: flight end positions grouped by grid-cell linkage.
+
+    Positions fall into square cells of ``cell_m`` (in degrees of latitude;
+    longitude cells wrap at the antimeridian).  Occupied cells that touch,
+    sides or corners, are linked, and a site is a connected component of
+    linked cells, found by label propagation over cells.  Only cells are
+    compared, never pairs of landings, so a busy base costs one cell.
+    Returns one row per site: site (its smallest cell key), centre, landings,
+    drones and the first and last landing time.
+    """
+    g = cell_m / 111320.0
+    n_lon = int(360.0 // g)
+    ends = flight_end_positions(gps, gap_seconds)
+    cells = ends.select("*", F.floor(F.col("latitude") / F.lit(g)).cast("long").alias("cy"),
+                        F.pmod(F.floor((F.col("longitude") + F.lit(180.0)) / F.lit(g)).cast("long"),
+                               F.lit(n_lon)).alias("cx"))
+    cells = cells.withColumn("cell", F.format_string("%d:%d", "cy", "cx"))
+    occupied = cells.select("cell", "cy", "cx").distinct()
+    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
+                        for dy in (-1, 0, 1) for dx in (-1, 0, 1) if (dy, dx) != (0, 0)])
+    probes = (occupied.select("cell", "cy", "cx", F.explode(offsets).alias("o"))
+                      .select(F.col("cell").alias("src"),
+                              F.format_string("%d:%d", F.col("cy") + F.col("o")["dy"],
+                                              F.pmod(F.col("cx") + F.col("o")["dx"], F.lit(n_lon))).alias("dst")))
+    edges = probes.join(occupied.select(F.col("cell").alias("dst")), "dst").select("src", "dst")
+    linked = connected_components(edges, "src", "dst")
+    site_of = occupied.select("cell").join(linked.select(F.col("v").alias("cell"), "label"), "cell", "left") \
+        .select("cell", F.coalesce("label", "cell").alias("site"))
+    return (cells.join(site_of, "cell")
+                 .groupBy("site")
+                 .agg(F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude"),
+                      F.count(F.lit(1)).alias("landings"), F.count_distinct("drone_id").alias("drones"),
+                      F.min("flight_end").alias("first_landing"), F.max("flight_end").alias("last_landing")))
+
+
+def run_landing_site_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return landing_site_clusters(tables.read_gps(spark, folder))
+
+
+# ---------------------------------------------------------------- track smoothing
+
+KALMAN_SCHEMA = ("drone_id string, flight_start timestamp, time timestamp, latitude double, longitude double, "
+                 "smooth_latitude double, smooth_longitude double")
+
+
+def _kalman_block_fn():
+    """The per-block smoother, built inside a function so that it is shipped
+    to the Python workers by value and needs no install there."""
+
+    def _kalman_block(pdf):
+        """Constant-velocity Kalman filter and Rauch-Tung-Striebel smoother on one
+        block of a flight (local east/north metres), emitting the block's own
+        fixes; the overlap rows only settle the filter."""
+        import numpy as np
+        import pandas as pd
+
+        pdf = pdf.sort_values(["seq"])
+        lat0 = float(pdf["latitude"].iloc[0])
+        k = np.cos(np.radians(lat0)) * 111320.0
+        z = np.column_stack([pdf["longitude"].to_numpy() * k, pdf["latitude"].to_numpy() * 111320.0])
+        t = pdf["time"].astype("int64").to_numpy() / 1e9 if pdf["time"].dtype.kind == "M" else \
+            np.array([x.timestamp() for x in pdf["time"]])
+        q, r = float(pdf["_q"].iloc[0]), float(pdf["_r"].iloc[0])
+        n = len(pdf)
+        xs, ps, xp, pp = np.zeros((n, 4)), np.zeros((n, 4, 4)), np.zeros((n, 4)), np.zeros((n, 4, 4))
+        h = np.array([[1.0, 0, 0, 0], [0, 1.0, 0, 0]])
+        x = np.array([z[0, 0], z[0, 1], 0.0, 0.0])
+        p = np.diag([r, r, 100.0, 100.0])
+        fs = []
+        for i in range(n):
+            dt = 0.0 if i == 0 else max(t[i] - t[i - 1], 0.0)
+            f = np.array([[1, 0, dt, 0], [0, 1, 0, dt], [0, 0, 1, 0], [0, 0, 0, 1.0]])
+            qm = q * np.array([[dt ** 3 / 3, 0, dt ** 2 / 2, 0], [0, dt ** 3 / 3, 0, dt ** 2 / 2],
+                               [dt ** 2 / 2, 0, dt, 0], [0, dt ** 2 / 2, 0, dt]])
+            x, p = f @ x, f @ p @ f.T + qm
+            xp[i], pp[i] = x, p
+            s = h @ p @ h.T + r * np.eye(2)
+            gain = p @ h.T @ np.linalg.inv(s)
+            x = x + gain @ (z[i] - h @ x)
+            p = (np.eye(4) - gain @ h) @ p
+            xs[i], ps[i] = x, p
+            fs.append(f)
+        for i in range(n - 2, -1, -1):
+            c = ps[i] @ fs[i + 1].T @ np.linalg.pinv(pp[i + 1])
+            xs[i] = xs[i] + c @ (xs[i + 1] - xp[i + 1])
+            ps[i] = ps[i] + c @ (ps[i + 1] - pp[i + 1]) @ c.T
+        own = pdf["_own"].to_numpy()
+        out = pd.DataFrame({
+            "drone_id": pdf["drone_id"].to_numpy()[own], "flight_start": pdf["flight_start"].to_numpy()[own],
+            "time": pdf["time"].to_numpy()[own], "latitude": pdf["latitude"].to_numpy()[own],
+            "longitude": pdf["longitude"].to_numpy()[own],
+            "smooth_latitude": xs[own, 1] / 111320.0, "smooth_longitude": xs[own, 0] / k,
+        })
+        return out
+
+    return _kalman_block
+
+
+def track_kalman_smooth(gps: DataFrame, accel_noise: float = 0.5, fix_noise_m: float = 5.0,
+                        block: int = 2000, overlap: int = 200, gap_seconds: float = 300.0) -> DataFrame:
+    """Smooth each flight's positions with a constant-velocity Kalman filter
+    and RTS smoother (``accel_noise`` in m/s^2, ``fix_noise_m`` GPS error).
+
+    Flights are numbered fix by fix (chunked, so a long flight is never held
+    by one task) and cut into blocks of ``block`` fixes; each block is
+    smoothed together with ``overlap`` fixes on both sides, which the filter
+    uses to settle and then drops.  Groups are therefore bounded by
+    ``block + 2 * overlap`` rows whatever the flight length; the per-block
+    numerics run in pandas inside the tasks.  Fixes at 0, 0 and exact
+    repeats are left out.
+    """
+    from aerolith.operators.sequence import sequence_numbers
+    from aerolith.plans.flight import tag_flights
+
+    placed = gps.filter(~((F.col("latitude") == 0) & (F.col("longitude") == 0))).dropDuplicates()
+    fixes = tag_flights(placed, gap_seconds).withColumn("_fk", F.struct("drone_id", "flight_start"))
+    fixes = sequence_numbers(fixes, "_fk", GPS_COLUMNS[1:], alias="seq")
+    base = fixes.select("drone_id", "flight_start", "time", "latitude", "longitude", "seq",
+                        F.floor(F.col("seq") / F.lit(block)).alias("_own_block"))
+    # Each fix goes to its own block and, within the overlap, to the neighbouring block.
+    lo = F.floor((F.col("seq") - F.lit(overlap)) / F.lit(block))
+    hi = F.floor((F.col("seq") + F.lit(overlap)) / F.lit(block))
+    rows = base.select("*", F.explode(F.array_distinct(F.array(lo, F.col("_own_block"), hi))).alias("_block"))
+    rows = rows.filter(F.col("_block") >= 0).withColumn("_own", F.col("_block") == F.col("_own_block"))
+    rows = rows.withColumn("_q", F.lit(float(accel_noise) ** 2)).withColumn("_r", F.lit(float(fix_noise_m) ** 2))
+    return (rows.select("drone_id", "flight_start", "_block", "time", "latitude", "longitude", "seq", "_own", "_q", "_r")
+                .groupBy("drone_id", "flight_start", "_block").applyInPandas(_kalman_block_fn(), KALMAN_SCHEMA))
+
+
+def run_track_kalman_smooth(spark: SparkSession, folder: str) -> DataFrame:
+    return track_kalman_smooth(tables.read_gps(spark, folder))

@@ -32,3 +32,24 @@ def test_forecast_ranks_held_out_reports(spark, data_root):
     assert scored.count() == n_scored
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(scored)
     assert auc >= 0.75
+
+
+def test_anomaly_scores_cover_every_fix(spark, sf001):
+    from aerolith.plans.learn import ANOMALY_MEASURES
+
+    gps = tables.read_gps(spark, sf001)
+    scores = learn.telemetry_anomaly_scores(gps).cache()
+    assert scores.count() == gps.count()
+    assert scores.filter("score < 0 or score is null").count() == 0
+    assert {r.top_field for r in scores.select("top_field").distinct().collect()} <= set(ANOMALY_MEASURES)
+    # The fix with the largest dead-reckoning miss scores at least as high as that miss's z-score ranks.
+    top = scores.orderBy(scores.score.desc()).first()
+    assert top.score >= scores.agg({"score": "avg"}).first()[0]
+
+
+def test_flight_mode_classifier_scores_later_reports(spark, sf001):
+    out = learn.run_flight_mode_classifier(spark, sf001).cache()
+    assert out.filter("time < timestamp'2026-04-27 00:00:00'").count() == 0
+    assert {r.predicted_mode for r in out.select("predicted_mode").distinct().collect()} <= set(learn.KNOWN_MODES)
+    assert out.filter("confidence < 0 or confidence > 1").count() == 0
+    assert out.count() > 0

@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 
 from aerolith.plans import quality, requests, spatial
+from aerolith.sources import tables
 from conftest import assert_same, duck, spark_rows
 
 CASES = [
@@ -207,3 +208,64 @@ def test_track_simplify_matches_recursive_version(spark, sf001):
             want.add((drone, start, fx[i][0], fx[i][2], fx[i][3]))
     got = {tuple(r) for r in spatial.run_track_simplify(spark, sf001).collect()}
     assert got == want and len(got) < len(uniq)
+
+
+def test_landing_sites_match_cell_linkage(spark, sf001):
+    ends = spatial.flight_end_positions(tables.read_gps(spark, sf001)).collect()
+    g = 200.0 / 111320.0
+    n = int(360.0 // g)
+    import math
+
+    cells = {}
+    for e in ends:
+        c = (math.floor(e.latitude / g), math.floor((e.longitude + 180.0) / g) % n)
+        cells.setdefault(c, []).append(e)
+    parent = {c: c for c in cells}
+
+    def find(c):
+        while parent[c] != c:
+            c = parent[c]
+        return c
+
+    for (cy, cx) in cells:
+        for dy in (-1, 0, 1):
+            for dx in (-1, 0, 1):
+                o = (cy + dy, (cx + dx) % n)
+                if o in cells and find(o) != find((cy, cx)):
+                    parent[find(o)] = find((cy, cx))
+    sizes = {}
+    for c, es in cells.items():
+        sizes[find(c)] = sizes.get(find(c), 0) + len(es)
+    got = sorted(r.landings for r in spatial.run_landing_site_clusters(spark, sf001).collect())
+    assert got == sorted(sizes.values()) and sum(got) == len(ends)
+
+
+def test_kalman_smoothing_blocks_and_noise(spark, sf001):
+    import random
+
+    gps = tables.read_gps(spark, sf001)
+    placed = gps.filter("not (latitude = 0 and longitude = 0)").dropDuplicates()
+    full = spatial.track_kalman_smooth(gps).cache()
+    assert full.count() == placed.count()
+    small = spatial.track_kalman_smooth(gps, block=40, overlap=40)
+    a = {(r.drone_id, r.time, r.latitude, r.longitude): (r.smooth_latitude, r.smooth_longitude) for r in full.collect()}
+    b = {(r.drone_id, r.time, r.latitude, r.longitude): (r.smooth_latitude, r.smooth_longitude) for r in small.collect()}
+    assert a.keys() == b.keys()
+    worst = max(abs(a[k][0] - b[k][0]) * 111320 for k in a)
+    assert worst < 5.0
+    # Made-up straight track at 10 m/s with 5 m noise: smoothing must cut the error.
+    rnd = random.Random(3)
+    t0 = dt.datetime(2026, 4, 6, tzinfo=dt.timezone.utc)
+    truth, rows = [], []
+    for i in range(300):
+        lat, lon = 10.0 + i * 10.0 / 111320.0, 20.0
+        truth.append(lat)
+        rows.append(("z", t0 + dt.timedelta(seconds=i), lat + rnd.gauss(0, 5) / 111320.0,
+                     lon + rnd.gauss(0, 5) / (111320.0 * 0.985)) + (0.0,) * 7)
+    from aerolith.schemas import GPS
+
+    track = spark.createDataFrame(rows, GPS)
+    sm = sorted(spatial.track_kalman_smooth(track).collect(), key=lambda r: r.time)
+    raw_err = sum(abs(r.latitude - t) for r, t in zip(sm, truth))
+    smooth_err = sum(abs(r.smooth_latitude - t) for r, t in zip(sm, truth))
+    assert smooth_err < 0.6 * raw_err
