@@ -599,3 +599,24 @@ SELECT flight_mode, status, count(*) AS pairs, avg((pb - battery_pct) / (dt / 60
 FROM s WHERE pb IS NOT NULL AND dt > 0 AND dt <= 600 AND battery_pct <> 0 AND pb <> 0
 GROUP BY flight_mode, status
 """
+
+CONNECTION_UPTIME_SQL = f"""
+WITH h AS (
+  SELECT drone_id, connected, epoch_us(time) AS s,
+    coalesce(least(epoch_us(lead(time) OVER (PARTITION BY drone_id ORDER BY {_STATE_ASC})) - epoch_us(time),
+                   600000000), 0) AS hold
+  FROM drone_state
+), d AS (
+  SELECT drone_id, connected, s, s + hold AS e,
+    unnest(generate_series(CAST(floor(s / 86400000000) AS BIGINT),
+                           CAST(floor((s + hold - 1) / 86400000000) AS BIGINT))) AS dn
+  FROM h WHERE hold > 0
+), p AS (
+  SELECT drone_id, connected, dn,
+    (least(e, (dn + 1) * 86400000000) - greatest(s, dn * 86400000000)) / 1e6 AS part FROM d
+)
+SELECT drone_id, DATE '1970-01-01' + CAST(dn AS INTEGER) AS day, sum(part) AS held_seconds,
+  sum(CASE WHEN connected THEN part ELSE 0 END) AS connected_seconds,
+  sum(CASE WHEN connected THEN part ELSE 0 END) / sum(part) AS uptime
+FROM p GROUP BY drone_id, dn HAVING sum(part) > 0
+"""

@@ -343,3 +343,19 @@ def run_current_state_merge(spark: SparkSession, folder: str) -> DataFrame:
     versioned.write_next(newest_per_key(tables.read_state(spark, folder), "drone_id", STATE_COLUMNS[1:]), path)
     incoming = decode_state(tables.spread(tables.read_wire(spark, folder))).drop("msg_id")
     return merge_into_table(spark, path, incoming)
+
+
+PAYLOAD_FIELD_EXTRACT_SQL = """
+SELECT drone_id, time, event_type,
+  CASE WHEN json_type(payload, '$.battery_pct') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN CAST(json_extract(payload, '$.battery_pct') AS DOUBLE) END AS battery_pct,
+  CASE WHEN json_type(payload, '$.waypoint_index') IN ('BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(payload, '$.waypoint_index') AS BIGINT) END AS waypoint_index,
+  CASE WHEN json_type(payload, '$.lat') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN CAST(json_extract(payload, '$.lat') AS DOUBLE) END AS lat,
+  CASE WHEN json_type(payload, '$.lon') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN CAST(json_extract(payload, '$.lon') AS DOUBLE) END AS lon,
+  CASE WHEN json_type(payload, '$.mission_id') = 'VARCHAR'
+       THEN json_extract_string(payload, '$.mission_id') END AS mission_id
+FROM drone_events
+"""

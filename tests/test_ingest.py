@@ -199,3 +199,11 @@ def test_current_state_merge_is_repeatable(spark, sf001, tmp_path):
     twice = sorted(tuple(r) for r in ingest.merge_into_table(spark, path, incoming).collect())
     assert once == twice
     assert len({r[0] for r in once}) == len(once)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_payload_fields_match_sql(spark, data_root, folder_name):
+    from conftest import assert_same, duck
+
+    folder = f"{data_root}/{folder_name}"
+    assert_same(ingest.run_payload_field_extract(spark, folder), duck(folder), ingest.PAYLOAD_FIELD_EXTRACT_SQL)

@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from aerolith.plans import quality, requests, spatial
+from aerolith.plans import flight, quality, requests, spatial
 from aerolith.sources import tables
 from conftest import assert_same, duck, spark_rows
 
@@ -16,6 +16,11 @@ CASES = [
     (quality.run_duplicate_readings_report, quality.DUPLICATE_READINGS_REPORT_SQL),
     (quality.run_alert_event_reconciliation, quality.ALERT_EVENT_RECONCILIATION_SQL),
     (quality.run_dedup_retries, quality.DEDUP_RETRIES_SQL),
+    (flight.run_events_with_position, quality.EVENTS_WITH_POSITION_SQL),
+    (quality.run_battery_event_consistency, quality.BATTERY_EVENT_CONSISTENCY_SQL),
+    (quality.run_waypoint_position_check, quality.WAYPOINT_POSITION_CHECK_SQL),
+    (quality.run_mission_progress, quality.MISSION_PROGRESS_SQL),
+    (quality.run_drone_daily_summary, quality.DRONE_DAILY_SUMMARY_SQL),
     (spatial.run_track_downsample, spatial.TRACK_DOWNSAMPLE_SQL),
     (spatial.run_close_approach_pairs, spatial.CLOSE_APPROACH_PAIRS_SQL),
 ]
