@@ -207,3 +207,76 @@ def test_payload_fields_match_sql(spark, data_root, folder_name):
 
     folder = f"{data_root}/{folder_name}"
     assert_same(ingest.run_payload_field_extract(spark, folder), duck(folder), ingest.PAYLOAD_FIELD_EXTRACT_SQL)
+
+
+def _accepted(folder):
+    import pyarrow.parquet as pq
+
+    out = []
+    for r in pq.read_table(os.path.join(folder, "wire_messages.parquet")).to_pylist():
+        outcome, fields = wire_model.decode(r["topic"], r["value"])
+        bt = r["broker_time"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+        out.append((r["msg_id"], r["topic"], outcome, fields["time"] if fields else None, bt))
+    return out
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_ingest_reports_match_model(spark, data_root, folder_name):
+    import math
+
+    folder = f"{data_root}/{folder_name}"
+    msgs = _accepted(folder)
+    counts, totals = {}, {}
+    for _, topic, outcome, _, bt in msgs:
+        k = (bt.date(), topic)
+        counts[k + (outcome,)] = counts.get(k + (outcome,), 0) + 1
+        totals[k] = totals.get(k, 0) + 1
+    got = {(r.day, r.topic, r.outcome): (r.messages, r.share)
+           for r in ingest.run_ingest_reject_summary(spark, folder).collect()}
+    assert got.keys() == counts.keys()
+    for k, n in counts.items():
+        assert got[k][0] == n and math.isclose(got[k][1], n / totals[k[:2]])
+
+    def band(s):
+        return "early" if s < 0 else "on_time" if s < 10 else "late" if s < 600 else "very_late" if s < 86400 \
+            else "stale"
+
+    late = {}
+    lateness = {}
+    for _, topic, outcome, t, bt in msgs:
+        if outcome != "ok":
+            continue
+        s = (bt - t) / dt.timedelta(microseconds=1) / 1e6
+        k = (t.date(), topic, band(s))
+        n, mx = late.get(k, (0, -math.inf))
+        late[k] = (n + 1, max(mx, s))
+        lateness.setdefault(topic, []).append(s)
+    got = {(r.day, r.topic, r.band): (r.messages, r.max_lateness_s)
+           for r in ingest.run_late_arrival_report(spark, folder).collect()}
+    assert got.keys() == late.keys()
+    for k, (n, mx) in late.items():
+        assert got[k][0] == n and math.isclose(got[k][1], mx, rel_tol=1e-12, abs_tol=1e-6)
+    for r in ingest.run_approx_lateness_quantiles(spark, folder).collect():
+        vals = sorted(lateness[r.topic])
+        assert r.messages == len(vals)
+        for q, v in [(0.5, r.p50), (0.9, r.p90), (0.99, r.p99), (0.999, r.p999)]:
+            want_rank = math.ceil(q * len(vals))
+            ranks = [i + 1 for i, x in enumerate(vals) if math.isclose(x, v, abs_tol=1e-9)]
+            assert ranks and min(abs(rk - want_rank) for rk in ranks) <= 0.001 * len(vals) + 1e-9, (r.topic, q)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_timestamp_normalize_matches_model(spark, data_root, folder_name):
+    import pyarrow.parquet as pq
+
+    folder = f"{data_root}/{folder_name}"
+    want = {}
+    for r in pq.read_table(os.path.join(folder, "wire_messages.parquet")).to_pylist():
+        pairs = wire_model.parse_object(r["value"])
+        if pairs is None:
+            continue
+        found = [v for k, v in pairs if k.lower() == "timestamp" and v is not None]
+        if found and isinstance(found[-1], str):
+            want[r["msg_id"]] = (found[-1], wire_model.parse_rfc3339(found[-1]))
+    got = {r.msg_id: (r.ts_text, r.time) for r in ingest.run_timestamp_normalize(spark, folder).collect()}
+    assert got == want
