@@ -155,16 +155,25 @@ def value_map(entries: Column) -> Column:
     return F.map_from_entries(F.filter(entries, lambda e: ~F.is_variant_null(e["v"])))
 
 
-def any_bad_type(entries: Column, fields) -> Column:
+_TYPE_OK_SQL = {
+    "string": "schema_of_variant({v}) = 'STRING'",
+    "boolean": "schema_of_variant({v}) = 'BOOLEAN'",
+    "object": "startswith(schema_of_variant({v}), 'OBJECT')",
+    "number": ("((schema_of_variant({v}) IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'FLOAT', 'DOUBLE')"
+               " OR startswith(schema_of_variant({v}), 'DECIMAL'))"
+               " AND abs(try_variant_get({v}, '$', 'double')) < CAST('Infinity' AS DOUBLE))"),
+}
+
+
+def any_bad_type(entries: str, fields) -> Column:
     """True when some non-null occurrence of a known field (``(name, type)``
-    pairs) has the wrong JSON type: one pass over the entries."""
-    def wrong(e):
-        check = None
-        for name, jtype in fields:
-            cond = e["k"] == F.lit(name)
-            check = F.when(cond, ~type_ok(e["v"], jtype)) if check is None else check.when(cond, ~type_ok(e["v"], jtype))
-        return ~F.is_variant_null(e["v"]) & F.coalesce(check.otherwise(F.lit(False)), F.lit(True))
-    return F.exists(entries, wrong)
+    pairs) in the entries column ``entries`` has the wrong JSON type (or a
+    number that overflows a double): one pass over the entries, written as
+    one SQL expression."""
+    branches = " ".join(
+        f"WHEN '{name}' THEN NOT ({_TYPE_OK_SQL[jtype].format(v='e.v')})" for name, jtype in fields)
+    return F.expr(f"exists({entries}, e -> NOT is_variant_null(e.v) AND coalesce(CASE e.k {branches} "
+                  f"ELSE false END, true))")
 
 
 def map_value(values: Column, name: str) -> Column:

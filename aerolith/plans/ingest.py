@@ -13,6 +13,7 @@ with the number of tasks reading the topic.
 
 from __future__ import annotations
 
+import functools
 import os
 
 from pyspark import StorageLevel
@@ -42,38 +43,27 @@ def _by_topic(topic: Column, per_topic: dict[str, Column]) -> Column:
     return out
 
 
-def decode(wire: DataFrame) -> DataFrame:
-    """Classify and decode every message by its topic.
-
-    Returns the message columns plus ``outcome``, ``ts_text``, ``time`` and
-    the typed fields of all three kinds (null outside the message's kind).
-    """
-    parsed = jsonfn.with_parsed(wire)
+@functools.lru_cache(maxsize=1)
+def _decode_exprs():
+    """Column expressions of the decoder, built once per process: they name
+    only the parse columns (``topic``, ``_m``, ``_e``, ``_vals``), so every
+    decode reuses them instead of rebuilding thousands of expression nodes."""
     topic = F.col("topic")
-    m = F.col("_e")
-
     vals = F.col("_vals")
-    types_ok = {name: ~jsonfn.any_bad_type(m, fields) for name, fields in WIRE_FIELDS.items()}
-    type_ok = F.coalesce(_by_topic(topic, types_ok), F.lit(False))
-
+    types_ok = {name: ~jsonfn.any_bad_type("_e", fields) for name, fields in WIRE_FIELDS.items()}
     ts_text = F.try_variant_get(jsonfn.map_value(vals, "timestamp"), "$", "string")
-    time = rfc3339_to_utc(F.coalesce(ts_text, F.lit("")))
-
-    cols = {
-        "_type_ok": type_ok,
+    stage = {
+        "_type_ok": F.coalesce(_by_topic(topic, types_ok), F.lit(False)),
         "ts_text": ts_text,
-        "_time": time,
+        "_time": rfc3339_to_utc(F.coalesce(ts_text, F.lit(""))),
     }
-    staged = parsed.select("*", *[v.alias(k) for k, v in cols.items()])
     outcome = (
         F.when(F.col("_m").isNull(), F.lit("bad_json"))
         .when(~F.col("_type_ok"), F.lit("bad_type"))
         .when(F.col("_time").isNull(), F.lit("bad_timestamp"))
         .otherwise(F.lit("ok"))
     )
-    staged = staged.withColumn("outcome", outcome)
     ok = F.col("outcome") == F.lit("ok")
-
     typed = {"drone_id": F.when(ok, jsonfn.map_value_as(vals, "drone_id", "string"))}
     seen = {"drone_id", "timestamp"}
     for name, fields in WIRE_FIELDS.items():
@@ -83,11 +73,20 @@ def decode(wire: DataFrame) -> DataFrame:
             seen.add(field)
             typed[field] = F.when(ok & (topic == F.lit(name)), jsonfn.map_value_as(vals, field, jtype)).cast(
                 _SPARK_TYPE[jtype])
-    return jsonfn.materialize(staged, [
-        *[F.col(c) for c in wire.columns], F.col("outcome"), F.col("ts_text"),
-        F.when(ok, F.col("_time")).alias("time"),
-        *[v.alias(k) for k, v in typed.items()],
-    ])
+    final = [F.col("outcome"), F.col("ts_text"), F.when(ok, F.col("_time")).alias("time"),
+             *[v.alias(k) for k, v in typed.items()]]
+    return [v.alias(k) for k, v in stage.items()], outcome, final
+
+
+def decode(wire: DataFrame) -> DataFrame:
+    """Classify and decode every message by its topic.
+
+    Returns the message columns plus ``outcome``, ``ts_text``, ``time`` and
+    the typed fields of all three kinds (null outside the message's kind).
+    """
+    stage, outcome, final = _decode_exprs()
+    staged = jsonfn.with_parsed(wire).select("*", *stage).withColumn("outcome", outcome)
+    return jsonfn.materialize(staged, [*[F.col(c) for c in wire.columns], *final])
 
 
 def decode_gps(wire: DataFrame) -> DataFrame:
@@ -155,7 +154,7 @@ def wire_normalize(wire: DataFrame) -> DataFrame:
             else:
                 parts.append(jsonfn.map_value_as(vals, field, jtype).alias(field))
         bodies[name] = F.to_json(F.struct(*parts), {"ignoreNullFields": "false"})
-        checks[name] = ~jsonfn.any_bad_type(m, fields)
+        checks[name] = ~jsonfn.any_bad_type("_e", fields)
     keep = F.col("_m").isNotNull() & F.coalesce(_by_topic(topic, checks), F.lit(False))
     return parsed.filter(keep).select("msg_id", "topic", _by_topic(topic, bodies).alias("value"))
 
