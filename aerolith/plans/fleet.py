@@ -187,7 +187,7 @@ def run_recent_events(spark: SparkSession, folder: str) -> DataFrame:
     return recent_events(tables.read_events(spark, folder), 50)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over views gps, drone_state, drone_events stating what the
 # queries above return with their default parameters.
 

@@ -409,7 +409,7 @@ def run_battery_empty_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return battery_empty_forecast(tables.read_state(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over views gps and drone_state stating what the queries
 # above return with their default parameters.
 

@@ -219,7 +219,7 @@ def run_approx_speed_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx_speed_percentiles(tables.read_gps(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the stored tables, with the default parameters.
 
 _RANGE = "time BETWEEN TIMESTAMPTZ '2026-04-13 00:00:00+00' AND TIMESTAMPTZ '2026-04-20 00:00:00+00'"

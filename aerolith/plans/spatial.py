@@ -147,7 +147,7 @@ def run_drone_contact_components(spark: SparkSession, folder: str) -> DataFrame:
     return drone_contact_components(tables.read_gps(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 TRACK_DOWNSAMPLE_SQL = """
 SELECT drone_id, make_timestamp(epoch_us(time) - (epoch_us(time) % 10000000 + 10000000) % 10000000) AS slot_start,

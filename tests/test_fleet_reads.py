@@ -40,7 +40,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder_name, job, sql, ordered):
+def test_matches_duckdb_statement(spark, data_root, folder_name, job, sql, ordered):
     folder = f"{data_root}/{folder_name}"
     n = assert_same(job(spark, folder), duck(folder), sql, ordered=ordered)
     assert n >= 0
