@@ -358,3 +358,41 @@ SELECT drone_id, time, event_type,
        THEN json_extract_string(payload, '$.mission_id') END AS mission_id
 FROM drone_events
 """
+
+
+def read_topics(spark: SparkSession, path: str, topics=None) -> DataFrame:
+    """``(topic, value)`` messages published under ``path`` by
+    :func:`publish_to_topics` (batch read of the topic folders)."""
+    df = spark.read.format("text").load(path).select("topic", "value")
+    return df if topics is None else df.filter(F.col("topic").isin(*topics))
+
+
+def run_wire_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Gateway normalisation of the posted bodies (without publishing)."""
+    return wire_normalize(tables.spread(tables.read_wire(spark, folder)))
+
+
+def run_topic_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every normalised body to its topic folder; returns what the
+    topic folders hold afterwards."""
+    path = os.path.join(job_dir(spark, "topic_publish"), "topics")
+    publish_to_topics(wire_normalize(tables.spread(tables.read_wire(spark, folder))), path)
+    return read_topics(spark, path)
+
+
+def run_topic_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the normalised bodies, then consume the three topics as a
+    stream with a checkpoint (resumable from saved progress) into a sink;
+    returns the consumed ``(topic, value)`` messages."""
+    from aerolith.schemas import TOPICS
+    from aerolith.streaming.sources import topic_stream
+
+    base = job_dir(spark, "topic_source")
+    topics_path = os.path.join(base, "topics")
+    publish_to_topics(wire_normalize(tables.spread(tables.read_wire(spark, folder))), topics_path)
+    stream = topic_stream(spark, topics_path, list(TOPICS.values()))
+    q = (stream.writeStream.format("parquet").option("path", os.path.join(base, "consumed"))
+               .option("checkpointLocation", os.path.join(base, "checkpoint"))
+               .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.parquet(os.path.join(base, "consumed")).select("topic", "value")

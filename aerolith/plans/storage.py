@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolith.schemas import GPS
+from aerolith.schemas import EVENTS, GPS, STATE
 from aerolith.session import job_dir
 from aerolith.sources import tables
 
@@ -32,3 +32,26 @@ TIME_CLUSTERED_LAYOUT_SQL = """
 SELECT *, CAST(time AT TIME ZONE 'UTC' AS DATE) AS day FROM gps
 WHERE time BETWEEN TIMESTAMPTZ '2026-04-13 00:00:00+00' AND TIMESTAMPTZ '2026-04-20 00:00:00+00'
 """
+
+
+def append_table(df: DataFrame, path: str, schema, batch_id: str | None = None) -> DataFrame:
+    """Append rows to a day-partitioned table (duplicates kept) and return the
+    whole table read back with its data columns."""
+    tables.append_by_day(df, path, batch_id)
+    return tables.read_by_day(df.sparkSession, path, schema).select(*schema.fieldNames())
+
+
+def run_gps_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the GPS rows to a new day-partitioned table and read it back."""
+    path = os.path.join(job_dir(spark, "gps_append"), "gps")
+    return append_table(tables.read_gps(spark, folder), path, GPS)
+
+
+def run_state_append(spark: SparkSession, folder: str) -> DataFrame:
+    path = os.path.join(job_dir(spark, "state_append"), "state")
+    return append_table(tables.read_state(spark, folder), path, STATE)
+
+
+def run_events_append(spark: SparkSession, folder: str) -> DataFrame:
+    path = os.path.join(job_dir(spark, "events_append"), "events")
+    return append_table(tables.read_events(spark, folder), path, EVENTS)

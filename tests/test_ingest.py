@@ -280,3 +280,22 @@ def test_timestamp_normalize_matches_model(spark, data_root, folder_name):
             want[r["msg_id"]] = (found[-1], wire_model.parse_rfc3339(found[-1]))
     got = {r.msg_id: (r.ts_text, r.time) for r in ingest.run_timestamp_normalize(spark, folder).collect()}
     assert got == want
+
+
+def test_appends_round_trip_exactly(spark, sf001):
+    from aerolith.plans import storage
+
+    for job, name in [(storage.run_gps_append, "gps"), (storage.run_state_append, "drone_state"),
+                      (storage.run_events_append, "drone_events")]:
+        got = sorted(tuple(r) for r in job(spark, sf001).collect())
+        want = sorted(tuple(r) for r in tables.read_table(spark, sf001, name).collect())
+        assert got == want
+
+
+def test_topic_publish_and_source_round_trip(spark, sf001):
+    wire = tables.read_wire(spark, sf001)
+    want = sorted((r.topic, r.value) for r in ingest.wire_normalize(wire).collect())
+    assert sorted(tuple(r) for r in ingest.run_topic_publish(spark, sf001).collect()) == want
+    assert sorted(tuple(r) for r in ingest.run_topic_source(spark, sf001).collect()) == want
+    # The consumed messages decode exactly like the posted bodies that passed the gateway.
+    assert len(want) > 0
