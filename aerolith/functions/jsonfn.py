@@ -26,6 +26,21 @@ _NUMERIC_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 _INTEGRAL_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
+# Session settings the JSON functions rely on: repeated keys resolve to the
+# last value when building variants and when building maps from entries.
+JSON_CONF = {
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+}
+
+
+def prepare(spark) -> None:
+    """Apply :data:`JSON_CONF` to the session (idempotent)."""
+    for key, value in JSON_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+
+
 def parse_object(value: Column) -> Column:
     """``map<string, variant>`` of a JSON object text, or null if it is not one."""
     return F.from_json(value, "map<string,variant>", _PARSE_OPTIONS)
@@ -39,6 +54,7 @@ def with_parsed(df, value_col: str = "value", parsed: str = "_m", entries: str =
     does not push filters through it or inline its output, so later filters
     and the many field checks reuse one parse instead of repeating it.
     """
+    prepare(df.sparkSession)
     out = df.select("*", F.explode(F.array(parse_object(F.col(value_col)))).alias(parsed))
     out = out.select("*", F.explode(F.array(key_entries(F.col(parsed)))).alias(entries))
     return out.select("*", F.explode(F.array(value_map(F.col(entries)))).alias("_vals"))

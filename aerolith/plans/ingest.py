@@ -167,6 +167,7 @@ def publish_to_topics(messages: DataFrame, path: str) -> None:
 
 def payload_canonicalize(events: DataFrame) -> DataFrame:
     """Stored event payloads rewritten as canonical compact JSON text."""
+    jsonfn.prepare(events.sparkSession)
     return events.select("drone_id", "time", "event_type",
                          jsonfn.canonical_json(F.col("payload")).alias("payload"))
 
@@ -174,6 +175,7 @@ def payload_canonicalize(events: DataFrame) -> DataFrame:
 def payload_field_extract(events: DataFrame) -> DataFrame:
     """Typed top-level payload fields; a field is null when absent or of
     another JSON type (integers only for ``waypoint_index``)."""
+    jsonfn.prepare(events.sparkSession)
     v = F.try_parse_json(F.col("payload"))
     staged = events.select("drone_id", "time", "event_type", v.alias("_v"),
                            jsonfn.integer_field(F.col("payload"), "waypoint_index").alias("_idx"))

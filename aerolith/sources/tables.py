@@ -19,6 +19,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     The schema is never inferred; filters and projections on the result are
     pushed into the Parquet scan.
     """
+    from aerolith.functions.jsonfn import prepare
+
+    prepare(spark)
     return spark.read.schema(TABLES[name]).parquet(os.path.join(folder, f"{name}.parquet"))
 
 

@@ -66,3 +66,32 @@ def test_wire_body_is_parsed_once(spark, sf001):
 def test_sequence_steps_partition_by_time_slices(spark, sf001):
     text = plan_of(flight.dead_reckoning_residual(tables.read_gps(spark, sf001)))
     assert "hashpartitioning(drone_id" in text and "_chunk" in text
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from aerolith.plans import fleet, flight, ingest, metrics
+
+    jobs = [fleet.run_fleet_snapshot, ingest.run_timestamp_normalize, metrics.run_event_type_pivot_by_day,
+            metrics.run_hourly_activity_profile, flight.run_connection_uptime]
+
+    def norm(df):
+        cols = []
+        for f in df.schema.fields:
+            if isinstance(f.dataType, T.TimestampType):
+                cols.append(F.unix_micros(F.col(f.name)))
+            elif isinstance(f.dataType, T.DateType):
+                cols.append(F.unix_date(F.col(f.name)))
+            else:
+                cols.append(F.col(f.name))
+        return sorted(tuple(r) for r in df.select(*cols).collect())
+
+    before = [norm(j(spark, sf001)) for j in jobs]
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        after = [norm(j(spark, sf001)) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
