@@ -70,3 +70,53 @@ def test_time_clustered_layout_prunes_days(spark, sf001, tmp_path):
         keys = [(r["drone_id"], r["time"]) for r in t]
         assert keys == sorted(keys)
     assert tables.read_time_range(spark, path, GPS, "2026-04-20T00:00:00Z", "2026-04-13T00:00:00Z").count() == 0
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_speed_percentiles_are_observed_values_near_exact_rank(spark, data_root, folder_name):
+    import math
+
+    import pyarrow.parquet as pq
+
+    folder = f"{data_root}/{folder_name}"
+    speeds = {}
+    for r in pq.read_table(f"{folder}/gps.parquet", columns=["drone_id", "speed"]).to_pylist():
+        speeds.setdefault(r["drone_id"], []).append(r["speed"])
+    rows = metrics.run_approx_speed_percentiles(spark, folder).collect()
+    assert {r.drone_id for r in rows} == set(speeds)
+    for r in rows:
+        vals = sorted(speeds[r.drone_id])
+        n = len(vals)
+        assert r.fixes == n
+        for q, v in [(0.5, r.p50), (0.95, r.p95), (0.99, r.p99)]:
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks, (r.drone_id, q)
+            assert min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n + 1e-9
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_approx_active_drones_within_bounds(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    exact = {r.bucket: r.drone_count for r in metrics.run_active_drones_by_bucket(spark, folder).collect()}
+    approx = {r.bucket: r.drone_count for r in metrics.run_approx_active_drones_by_bucket(spark, folder).collect()}
+    assert approx.keys() == exact.keys()
+    for b, n in exact.items():
+        if n <= 50:
+            assert approx[b] == n
+        assert abs(approx[b] - n) <= 0.15 * n
+
+
+def test_approx_active_drones_large_made_up_buckets(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 4, 14, tzinfo=dt.timezone.utc)
+    # Made-up fixes: 3000 drones in one bucket, 40 in another.
+    rows = [(f"u{i}", t0, 1.0, 1.0) + (0.0,) * 7 for i in range(3000)]
+    rows += [(f"v{i}", t0 + dt.timedelta(hours=2), 1.0, 1.0) + (0.0,) * 7 for i in range(40)]
+    from aerolith.schemas import GPS
+
+    gps = spark.createDataFrame(rows, GPS)
+    got = {r.bucket: r.drone_count for r in metrics.approx_active_drones_by_bucket(
+        gps, "7m", "2026-04-13T00:00:00Z", "2026-04-20T00:00:00Z").collect()}
+    counts = sorted(got.values())
+    assert counts[0] == 40 and abs(counts[1] - 3000) <= 0.05 * 3000

@@ -160,3 +160,18 @@ def test_bucket_streams_within_bounds(spark, sf001, tmp_path):
         assert surely.get(b, 0) <= n <= every[b]
         assert len(sd.get(b, ())) <= out["active"][b] <= len(ad[b])
         assert out["active"][b] <= n
+
+
+def test_dedup_stream_removes_prompt_copies(spark, sf001, tmp_path):
+    from aerolith.plans import quality
+
+    parts = split_table(f"{sf001}/drone_state.parquet", str(tmp_path / "parts"), 3)
+    src = str(tmp_path / "src")
+    feed(parts, src)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    jobs.run_append_stream(jobs.dedup_stream(folder_stream(spark, src, STATE, 1), "10m"), out, ck).awaitTermination()
+    got = spark.read.parquet(out)
+    distinct = quality.dedup_retries(tables.read_state(spark, sf001))
+    # Every distinct row survives; copies may remain only when they arrive late.
+    assert rows(got.distinct()) == rows(distinct)
+    assert got.count() <= tables.read_state(spark, sf001).count()
