@@ -54,7 +54,10 @@ def dead_reckoning_frame(gps: DataFrame, keep_first: bool = False) -> DataFrame:
     steps = neighbor_rows(gps, "drone_id", GPS_ORDER, carry, alias="p")
     if not keep_first:
         steps = steps.filter(F.col("p").isNotNull())
-    p = lambda c: F.col("p")[c]
+
+    def p(c):
+        return F.col("p")[c]
+
     dt = _seconds(p("time"), F.col("time"))
     heading = F.radians(p("heading"))
     plat = p("latitude") + p("speed") * F.cos(heading) * dt / F.lit(METERS_PER_DEGREE)

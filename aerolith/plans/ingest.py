@@ -24,7 +24,7 @@ from aerolith.functions import jsonfn
 from aerolith.functions.timefn import rfc3339_to_utc, seconds_between, utc_day
 from aerolith.operators.latest import newest_per_key
 from aerolith.schemas import (
-    EVENT_COLUMNS, GPS_COLUMNS, GPS_MEASURES, STATE, STATE_COLUMNS,
+    EVENT_COLUMNS, GPS_COLUMNS, STATE, STATE_COLUMNS,
     TOPIC_EVENTS, TOPIC_GPS, TOPIC_STATE, WIRE_FIELDS,
 )
 from aerolith.session import job_dir

@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.functions.timefn import MICROS_PER_SECOND, duration_micros, seconds_between, ts_lit
+from aerolith.functions.timefn import duration_micros, seconds_between, ts_lit
 from aerolith.operators.sequence import asof_attach, carry_forward, neighbor_rows
 from aerolith.schemas import GPS_COLUMNS, STATE_COLUMNS
 from aerolith.sources import tables
@@ -24,7 +24,10 @@ def next_event_within(state: DataFrame, events: DataFrame, event_type: str, hori
     """Label each report 1 when the same drone sends ``event_type`` within
     ``(time, time + horizon]``: a forward as-of lookup, done as a backward one
     on negated time (an event at the report's own instant does not count)."""
-    flip = lambda df: df.withColumn("_rt", F.timestamp_micros(-F.unix_micros("time")))
+
+    def flip(df):
+        return df.withColumn("_rt", F.timestamp_micros(-F.unix_micros("time")))
+
     ev = flip(events.filter(F.col("event_type") == F.lit(event_type)).select("drone_id", "time"))
     st = flip(state)
     j = asof_attach(st, ev, "drone_id", ["_rt"], alias="_nx", time_col="_rt", right_first_on_ties=False)
@@ -131,7 +134,10 @@ def motion_at_reports(state: DataFrame, gps: DataFrame) -> DataFrame:
                               "fl_minutes"]
     j = asof_attach(state, fixes.select("drone_id", *cols), "drone_id", cols, alias="g").filter(
         F.col("g").isNotNull())
-    g = lambda c: F.col("g")[c]
+
+    def g(c):
+        return F.col("g")[c]
+
     return j.select(
         "drone_id", "time", "flight_mode",
         g("speed").alias("speed"), g("climb_rate").alias("climb_rate"), g("angular_rate").alias("angular_rate"),

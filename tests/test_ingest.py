@@ -13,7 +13,6 @@ import re
 import pytest
 
 from aerolith.plans import ingest
-from aerolith.schemas import TOPIC_EVENTS, TOPIC_GPS, TOPIC_STATE
 from aerolith.sources import tables
 import wire_model
 
