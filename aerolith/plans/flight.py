@@ -623,3 +623,22 @@ SELECT drone_id, DATE '1970-01-01' + CAST(dn AS INTEGER) AS day, sum(part) AS he
   sum(CASE WHEN connected THEN part ELSE 0 END) / sum(part) AS uptime
 FROM p GROUP BY drone_id, dn HAVING sum(part) > 0
 """
+
+
+def fleet_battery_outlook(gps: DataFrame, state: DataFrame, low: float = 20.0) -> DataFrame:
+    """Dashboard battery outlook: each drone's newest GPS position beside its
+    latest battery reading and the forecast minutes until it reaches ``low``
+    (from :func:`battery_empty_forecast`).  Drones with a forecast but no fix
+    keep null positions.  Both sides are one row per drone before the join."""
+    from aerolith.operators.latest import newest_per_key
+
+    pos = newest_per_key(gps, "drone_id", GPS_ORDER).select(
+        "drone_id", F.col("time").alias("fix_time"), "latitude", "longitude", "altitude")
+    fc = battery_empty_forecast(state, low)
+    return fc.join(pos, "drone_id", "left").select(
+        "drone_id", "last_time", "last_pct", "slope", "minutes_to_low", "fix_time", "latitude", "longitude",
+        "altitude")
+
+
+def run_fleet_battery_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet_battery_outlook(tables.read_gps(spark, folder), tables.read_state(spark, folder))
