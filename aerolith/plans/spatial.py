@@ -189,73 +189,67 @@ def _segment_distance(px, py, ax, ay, bx, by) -> Column:
 
 
 def track_simplify(gps: DataFrame, epsilon_m: float = 5.0, gap_seconds: float = 300.0,
-                   checkpoint_every: int = 2) -> DataFrame:
+                   checkpoint_every: int = 3) -> DataFrame:
     """Douglas-Peucker simplification of every flight, evaluated level by level.
 
-    Each round attaches every still-undecided fix to its open segment (an
-    as-of lookup on the fix's sequence number), finds each segment's farthest
-    fix (ties to the earliest) with one aggregation, and splits the segments
-    whose farthest fix is more than ``epsilon_m`` away.  Fixes of closed
-    segments leave the working set, so rounds shrink.  The kept set equals
-    the recursive algorithm's, since the halves of a split are independent.
+    Every undecided fix carries the ends of its open segment.  Each round
+    finds every open segment's farthest fix (ties to the earliest) with one
+    aggregation, keeps it when it is more than ``epsilon_m`` from the
+    segment, and joins the fixes with those split points to narrow each
+    fix's segment to the half it falls in; fixes of segments that were not
+    split are done and leave the working set.  The kept set equals the
+    recursive algorithm's, since the halves of a split are independent.
     Distances use x = lon * 111320 * cos(lat of the flight's first fix),
-    y = lat * 111320.
+    y = lat * 111320, to the segment (not the infinite line).
     """
     from aerolith.functions.geo import METERS_PER_DEGREE
-    from aerolith.operators.sequence import asof_attach, sequence_numbers
+    from aerolith.operators.sequence import sequence_numbers
     from aerolith.plans.flight import tag_flights
     from aerolith.session import shared_dir
 
     shared_dir(gps.sparkSession)   # lineage is cut with checkpoints there
-    order = GPS_COLUMNS[1:]
     fixes = tag_flights(gps.dropDuplicates(), gap_seconds)
     fixes = fixes.withColumn("_fk", F.struct("drone_id", "flight_start"))
-    fixes = sequence_numbers(fixes, "_fk", order, alias="seq")
-    ends = fixes.groupBy("_fk").agg(F.min(F.struct("seq", "latitude")).alias("_first"),
-                                    F.max("seq").alias("_last"))
+    fixes = sequence_numbers(fixes, "_fk", GPS_COLUMNS[1:], alias="seq")
     m = F.lit(METERS_PER_DEGREE)
-    pts = (fixes.join(ends, "_fk")
+    first_lat = fixes.groupBy("_fk").agg(F.min(F.struct("seq", "latitude"))["latitude"].alias("_lat0"))
+    pts = (fixes.join(first_lat, "_fk")
                 .select("_fk", "drone_id", "flight_start", "seq", "time", "latitude", "longitude",
-                        (F.col("longitude") * m * F.cos(F.radians(F.col("_first")["latitude"]))).alias("x"),
-                        (F.col("latitude") * m).alias("y"),
-                        F.col("_last"))
+                        (F.col("longitude") * m * F.cos(F.radians("_lat0"))).alias("x"),
+                        (F.col("latitude") * m).alias("y"))
                 .checkpoint())
-    kept = pts.filter((F.col("seq") == 0) | (F.col("seq") == F.col("_last")))
-    segs = (pts.filter(F.col("seq") == 0).select("_fk", F.col("seq").alias("a"), F.col("x").alias("ax"),
-                                                 F.col("y").alias("ay"))
-               .join(pts.filter(F.col("seq") == F.col("_last")).select(
-                   "_fk", F.col("seq").alias("b"), F.col("x").alias("bx"), F.col("y").alias("by")), "_fk")
-               .filter(F.col("b") > F.col("a") + 1))
-    work = pts.join(segs.select("_fk"), "_fk", "left_semi").select("_fk", "seq", "x", "y")
-    kept_parts = [kept.select("_fk", "seq")]
+    ends = pts.groupBy("_fk").agg(F.min(F.struct("seq", "x", "y")).alias("_a"),
+                                  F.max(F.struct("seq", "x", "y")).alias("_b"))
+    seg = [F.col("_a")["seq"].alias("a"), F.col("_a")["x"].alias("ax"), F.col("_a")["y"].alias("ay"),
+           F.col("_b")["seq"].alias("b"), F.col("_b")["x"].alias("bx"), F.col("_b")["y"].alias("by")]
+    kept = ends.select("_fk", F.col("_a")["seq"].alias("seq")).unionByName(
+        ends.select("_fk", F.col("_b")["seq"].alias("seq")))
+    work = (pts.join(ends, "_fk").select("_fk", "seq", "x", "y", *seg)
+               .filter((F.col("seq") > F.col("a")) & (F.col("seq") < F.col("b"))))
+    kept_parts = [kept]
     rounds = 0
     while True:
         rounds += 1
-        seg_cols = ["a", "ax", "ay", "b", "bx", "by"]
-        j = asof_attach(work.select("_fk", "seq", "x", "y"), segs.withColumnRenamed("a", "seq_a")
-                        .withColumn("a", F.col("seq_a")).withColumnRenamed("seq_a", "seq"),
-                        "_fk", ["seq", *seg_cols], alias="s", time_col="seq", chunk_seconds=4096)
-        inside = j.filter(F.col("s").isNotNull() & (F.col("seq") > F.col("s")["a"]) & (F.col("seq") < F.col("s")["b"]))
-        d = _segment_distance(F.col("x"), F.col("y"), F.col("s")["ax"], F.col("s")["ay"],
-                              F.col("s")["bx"], F.col("s")["by"])
-        far = (inside.select("_fk", "seq", "x", "y", F.col("s").alias("s"), d.alias("d"))
-                     .groupBy("_fk", F.col("s")["a"].alias("a"))
-                     .agg(F.max(F.struct("d", (-F.col("seq")).alias("ns"), "x", "y", "s")).alias("f")))
-        split = far.filter(F.col("f")["d"] > F.lit(float(epsilon_m))).select(
-            "_fk", (-F.col("f")["ns"]).alias("m"), F.col("f")["x"].alias("mx"), F.col("f")["y"].alias("my"),
-            F.col("f")["s"].alias("s")).checkpoint()
-        if split.limit(1).count() == 0:
+        d = _segment_distance(F.col("x"), F.col("y"), F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
+        far = (work.groupBy("_fk", "a")
+                   .agg(F.max(F.struct(d.alias("d"), (-F.col("seq")).alias("ns"), "x", "y")).alias("f"))
+                   .filter(F.col("f")["d"] > F.lit(float(epsilon_m)))
+                   .select("_fk", "a", (-F.col("f")["ns"]).alias("m"), F.col("f")["x"].alias("mx"),
+                           F.col("f")["y"].alias("my"))
+                   .checkpoint())
+        if far.limit(1).count() == 0:
             break
-        kept_parts.append(split.select("_fk", F.col("m").alias("seq")))
-        left = split.select("_fk", F.col("s")["a"].alias("a"), F.col("s")["ax"].alias("ax"),
-                            F.col("s")["ay"].alias("ay"), F.col("m").alias("b"), F.col("mx").alias("bx"),
-                            F.col("my").alias("by"))
-        right = split.select("_fk", F.col("m").alias("a"), F.col("mx").alias("ax"), F.col("my").alias("ay"),
-                             F.col("s")["b"].alias("b"), F.col("s")["bx"].alias("bx"), F.col("s")["by"].alias("by"))
-        segs = left.unionByName(right).filter(F.col("b") > F.col("a") + 1)
-        open_ = split.select("_fk", F.col("s")["a"].alias("a"))
-        work = (inside.join(open_, ["_fk"], "inner").filter(F.col("s")["a"] == F.col("a"))
-                      .select("_fk", "seq", "x", "y"))
+        kept_parts.append(far.select("_fk", F.col("m").alias("seq")))
+        left = F.col("seq") < F.col("m")
+        work = (work.join(far, ["_fk", "a"], "inner")
+                    .filter(F.col("seq") != F.col("m"))
+                    .select("_fk", "seq", "x", "y",
+                            F.when(left, F.col("a")).otherwise(F.col("m")).alias("a"),
+                            F.when(left, F.col("ax")).otherwise(F.col("mx")).alias("ax"),
+                            F.when(left, F.col("ay")).otherwise(F.col("my")).alias("ay"),
+                            F.when(left, F.col("m")).otherwise(F.col("b")).alias("b"),
+                            F.when(left, F.col("mx")).otherwise(F.col("bx")).alias("bx"),
+                            F.when(left, F.col("my")).otherwise(F.col("by")).alias("by")))
         if rounds % checkpoint_every == 0:
             work = work.checkpoint()
     keep = kept_parts[0]
