@@ -85,6 +85,21 @@ def read_by_day(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.schema(full).option("basePath", path).parquet(path)
 
 
+TARGET_SLICE_BYTES = 256 * 1024 * 1024
+
+
+def layout_partitions(df: DataFrame, target_bytes: int = TARGET_SLICE_BYTES) -> int:
+    """Number of sorted slices for a rewrite: enough that each holds about
+    ``target_bytes`` of input by the optimizer's size estimate, and never
+    fewer than the session's shuffle partitions."""
+    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return base
+    return max(base, -(-size // int(target_bytes)))
+
+
 def write_time_clustered(df: DataFrame, path: str, key: str = "drone_id",
                          time_col: str = "time", partitions: int | None = None) -> None:
     """Rewrite a table by UTC day, each day's files sorted by key then time.
@@ -96,7 +111,7 @@ def write_time_clustered(df: DataFrame, path: str, key: str = "drone_id",
     """
     spark = df.sparkSession
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or layout_partitions(df)
     out = (
         df.withColumn("day", utc_day(F.col(time_col)))
         .repartitionByRange(n, "day", key, time_col)
