@@ -71,12 +71,11 @@ def append_by_day(df: DataFrame, path: str, batch_id: str | None = None,
     if batch_id is None:
         out.write.mode("append").partitionBy("day").parquet(path)
         return
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (out.withColumn("batch", F.lit(str(batch_id)))
-            .write.mode("overwrite").partitionBy("day", "batch").parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    # Dynamic overwrite as a write option (not a session setting), so
+    # concurrent writers never fall back to replacing the whole table.
+    (out.withColumn("batch", F.lit(str(batch_id)))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day", "batch").parquet(path))
 
 
 def read_by_day(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -137,6 +136,21 @@ def read_time_range(spark: SparkSession, path: str, schema: T.StructType, start,
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the cluster file system (any Hadoop scheme)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table read with ``schema``, or an empty DataFrame of that
+    schema when nothing has been written to ``path`` yet."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 

@@ -64,38 +64,65 @@ def upsert_batch(batch: DataFrame, epoch_id: int, path: str, keys: Sequence[str]
 
 # ---------------------------------------------------------------- ingest
 
+def ingest_micro_batch(batch: DataFrame, epoch_id: int, topic: str | None, name: str, columns,
+                       root: str) -> None:
+    """Store one micro-batch of one topic: decode it once, then write its
+    accepted rows to the topic's table, its rejects to ``rejects`` and every
+    message's outcome to ``ledger``, all partitioned by day and by the
+    micro-batch.  Writes replace only this micro-batch's partitions, so a
+    replay after a failure rewrites the same rows instead of adding them."""
+    from pyspark import StorageLevel
+
+    from aerolith.sources import tables
+
+    decoded = ingest.decode(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        batch_id = f"{name}-{epoch_id:010d}"
+        if columns:
+            ok = decoded.filter(F.col("outcome") == "ok").select(*columns)
+            tables.append_by_day(ok, os.path.join(root, name), batch_id)
+        rejects = decoded.filter(F.col("outcome") != "ok").select(
+            "msg_id", "topic", "value", F.col("outcome").alias("reason"), "broker_time")
+        tables.append_by_day(rejects, os.path.join(root, "rejects"), batch_id, time_col="broker_time")
+        led = decoded.select("msg_id", "topic", "outcome", "time", "broker_time")
+        tables.append_by_day(led, os.path.join(root, "ledger"), batch_id, time_col="broker_time")
+    finally:
+        decoded.unpersist()
+
+
 def stream_ingest(wire: DataFrame, root: str, checkpoint_root: str,
                   trigger: dict | None = None) -> list[StreamingQuery]:
     """Continuously decode a message stream into day-partitioned gps, state
     and events tables, a reject sink and a per-message ledger.
 
-    One checkpointed file sink per output; file sinks commit each micro-batch
-    exactly once, so a restart from the checkpoints neither loses nor
-    repeats rows.  There is no watermark: late messages are stored.  Each
-    table query decodes only its own topic's messages.
+    One checkpointed query per table, each reading only its topic's messages
+    and decoding each micro-batch once for all of its outputs.  Outputs are
+    keyed by the micro-batch, so a restart from the checkpoint neither loses
+    nor repeats rows.  There is no watermark: late messages are stored.
+    Messages posted to any other topic cannot be decoded; a fourth query
+    records them in the ledger and the reject sink.
     """
     trig = trigger or {"availableNow": True}
     queries = []
+    for topic, name, cols in [(TOPIC_GPS, "gps", GPS_COLUMNS), (TOPIC_STATE, "state", STATE_COLUMNS),
+                              (TOPIC_EVENTS, "events", EVENT_COLUMNS)]:
+        def write(df, epoch, topic=topic, name=name, cols=cols):
+            ingest_micro_batch(df, epoch, topic, name, cols, root)
 
-    def sink(df: DataFrame, name: str, partition: str = "day") -> None:
-        q = (df.writeStream.format("parquet").outputMode("append")
-               .option("path", os.path.join(root, name))
-               .option("checkpointLocation", os.path.join(checkpoint_root, name))
-               .partitionBy(partition).trigger(**trig).start())
+        q = (wire.filter(F.col("topic") == topic).writeStream
+                 .foreachBatch(write)
+                 .option("checkpointLocation", os.path.join(checkpoint_root, name))
+                 .trigger(**trig).start())
         queries.append(q)
 
-    for topic, name, cols in [(TOPIC_GPS, "gps", GPS_COLUMNS), (TOPIC_STATE, "state", STATE_COLUMNS),
-                              (TOPIC_EVENTS, "events", EVENT_COLUMNS)]:
-        d = ingest.decode(wire.filter(F.col("topic") == topic)).filter(F.col("outcome") == "ok")
-        sink(d.select(*cols).withColumn("day", utc_day(F.col("time"))), name)
-    all_decoded = ingest.decode(wire)
-    rejects = (all_decoded.filter(F.col("outcome") != "ok")
-               .select("msg_id", "topic", "value", F.col("outcome").alias("reason"), "broker_time")
-               .withColumn("day", utc_day(F.col("broker_time"))))
-    sink(rejects, "rejects")
-    led = ingest.decode(wire).select("msg_id", "topic", "outcome", "time", "broker_time").withColumn(
-        "day", utc_day(F.col("broker_time")))
-    sink(led, "ledger")
+    def write_other(df, epoch):
+        ingest_micro_batch(df, epoch, None, "other", None, root)
+
+    known = [TOPIC_GPS, TOPIC_STATE, TOPIC_EVENTS]
+    queries.append(wire.filter(~F.col("topic").isin(*known)).writeStream
+                       .foreachBatch(write_other)
+                       .option("checkpointLocation", os.path.join(checkpoint_root, "other"))
+                       .trigger(**trig).start())
     return queries
 
 
@@ -288,8 +315,14 @@ def run_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     from aerolith.streaming.sources import table_stream
 
     root, ck = _paths(spark, "stream_ingest")
+    from aerolith.sources.tables import read_parquet_or_empty
+
     _await(stream_ingest(table_stream(spark, folder, "wire_messages"), root, ck))
-    return spark.read.parquet(os.path.join(root, "ledger")).select("msg_id", "topic", "outcome", "time")
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("topic", T.StringType()),
+                           T.StructField("outcome", T.StringType()), T.StructField("time", T.TimestampType())])
+    return read_parquet_or_empty(spark, os.path.join(root, "ledger"), schema)
 
 
 def run_stream_fleet_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,7 +58,7 @@ def test_stream_ingest_restart_equals_batch(spark, sf001, tmp_path):
     wire = tables.read_wire(spark, sf001)
     led = spark.read.parquet(os.path.join(root, "ledger")).select("msg_id", "topic", "outcome", "time")
     assert rows(led) == rows(ingest.ledger(ingest.decode(wire)))
-    gps = spark.read.parquet(os.path.join(root, "gps")).drop("day")
+    gps = spark.read.parquet(os.path.join(root, "gps")).drop("day", "batch")
     assert rows(gps) == rows(ingest.decode_gps(wire).drop("msg_id"))
     rej = spark.read.parquet(os.path.join(root, "rejects")).select("msg_id", "topic", "value", "reason")
     assert rows(rej) == rows(ingest.ingest_rejects(wire))
