@@ -147,7 +147,7 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType)
     """A Parquet table read with ``schema``, or an empty DataFrame of that
     schema when nothing has been written to ``path`` yet."""
     if path_exists(spark, path):
-        return spark.read.schema(schema).option("basePath", path).parquet(path)
+        return spark.read.schema(schema).option("basePath", path).parquet(path).select(*schema.fieldNames())
     return spark.createDataFrame([], schema)
 
 
