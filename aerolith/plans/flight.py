@@ -282,10 +282,14 @@ def connection_uptime(state: DataFrame, max_hold_seconds: float = 600.0) -> Data
                     F.explode(F.sequence(d0, d1)).alias("_d"))
     lo = F.greatest(F.col("_s"), F.col("_d") * F.lit(MICROS_PER_DAY))
     hi = F.least(F.col("_e"), (F.col("_d") + 1) * F.lit(MICROS_PER_DAY))
-    part = (hi - lo) / F.lit(float(MICROS_PER_SECOND))
+    # Whole microseconds are summed exactly, so the totals do not depend on
+    # the order in which partial sums meet; seconds are taken once at the end.
+    part = hi - lo
+    secs = F.lit(float(MICROS_PER_SECOND))
     agg = (days.groupBy("drone_id", F.date_from_unix_date(F.col("_d").cast("int")).alias("day"))
-               .agg(F.sum(part).alias("held_seconds"),
-                    F.sum(F.when(F.col("connected"), part).otherwise(F.lit(0.0))).alias("connected_seconds")))
+               .agg((F.sum(part) / secs).alias("held_seconds"),
+                    (F.sum(F.when(F.col("connected"), part).otherwise(F.lit(0))) / secs)
+                    .alias("connected_seconds")))
     return agg.withColumn("uptime", F.col("connected_seconds") / F.col("held_seconds")).filter(
         F.col("held_seconds") > 0)
 
