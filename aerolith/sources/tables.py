@@ -67,7 +67,11 @@ def append_by_day(df: DataFrame, path: str, batch_id: str | None = None,
     """
     spark = df.sparkSession
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    out = df.withColumn("day", utc_day(F.col(time_col)))
+    # Rebalance on the day before writing: without it every task writes one
+    # small file per day it touches (tasks x days files).  Adaptive execution
+    # splits a day larger than the advisory partition size over several tasks
+    # and merges small days, so a hot day never lands on one task.
+    out = df.withColumn("day", utc_day(F.col(time_col))).hint("rebalance", F.col("day"))
     if batch_id is None:
         out.write.mode("append").partitionBy("day").parquet(path)
         return
