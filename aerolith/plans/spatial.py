@@ -28,16 +28,22 @@ def track_downsample(gps: DataFrame, slot_seconds: float = 10.0) -> DataFrame:
               .select("drone_id", "slot_start", *GPS_COLUMNS[1:]))
 
 
-def _grid(lat: Column, lon: Column, band: Column, band_deg: float) -> tuple[Column, Column]:
-    """Longitude cell index and cell count of ``band``'s grid.  A band's cells
-    are at least one band wide in metres across the band and both its
-    neighbours, so points within the radius are in the same or adjacent
-    cells."""
-    far = F.least(F.lit(89.999), (F.abs(band) + F.lit(2)) * F.lit(band_deg))
-    width = F.least(F.lit(360.0), F.lit(band_deg) / F.cos(F.radians(far)))
-    n = F.greatest(F.lit(1), F.floor(F.lit(360.0) / width)).cast("long")
-    cell = F.pmod(F.floor((lon + F.lit(180.0)) / (F.lit(360.0) / n)).cast("long"), n)
-    return cell, n
+def _band_grid(band: Column, band_deg: float, rho_deg: float) -> tuple[Column, Column, Column]:
+    """Longitude grid of latitude ``band``: cell count, cell width and the
+    widest longitude gap (degrees) between two points within the angular
+    radius ``rho_deg`` whose latitudes lie in the band widened by the radius.
+
+    From the haversine formula, hav(dlon) <= hav(rho) / cos(lat1) cos(lat2),
+    so with both |lat| <= far the gap is at most 2 asin(sin(rho/2) / cos(far)).
+    Cells are at least twice that wide, so such points are in the same or
+    adjacent cells.  Where the bound reaches the pole the band is one cell.
+    """
+    far = (F.abs(band) + F.lit(1)) * F.lit(band_deg) + F.lit(rho_deg)
+    ratio = F.lit(math.sin(math.radians(rho_deg) / 2)) / F.cos(F.radians(F.least(far, F.lit(90.0))))
+    bounded = (far < F.lit(90.0)) & (ratio < F.lit(1.0))
+    gap = F.when(bounded, F.degrees(F.lit(2.0) * F.asin(F.least(ratio, F.lit(1.0))))).otherwise(F.lit(360.0))
+    n = F.greatest(F.lit(1), F.floor(F.lit(360.0) / (F.lit(2.0) * gap))).cast("long")
+    return n, F.lit(360.0) / n, gap
 
 
 def close_approach_pairs(gps: DataFrame, radius_m: float = 50.0, window_seconds: float = 2.0) -> DataFrame:
@@ -45,37 +51,61 @@ def close_approach_pairs(gps: DataFrame, radius_m: float = 50.0, window_seconds:
     and ``window_seconds`` of each other: min distance per pair and UTC
     second of the earlier fix.
 
-    A space-time grid join: latitude bands and per-band longitude cells at
-    least the radius wide, and time slots of the window.  Each fix probes
-    with its own cell; each fix is also indexed under the 3 x 3 neighbouring
-    cells of the neighbouring bands' grids and under its own and the next
-    time slot.  Every pair within the limits meets in at least one probe, so
-    the result is exact; only nearby fixes are ever compared.
+    A space-time grid join.  Latitude bands are twice the angular radius
+    tall, each band's longitude cells twice the widest longitude gap two
+    close points in it can have, and time slots twice the window long.
+    Each fix probes with its own band, cell and slot.  It is also indexed
+    under them and, only when it lies within the radius (or window) of a
+    border, under the cell across that border (and the next slot).  A close
+    pair lies in the same or adjacent cells and slots, and the fix nearer
+    the shared border is indexed across it, so every pair meets in at least
+    one probe and the result is exact.  A fix is indexed about 6 times
+    (2 bands x 2 cells x 1.5 slots on average), and only fixes in
+    neighbouring cells are ever compared.
     """
     w_us = duration_micros(window_seconds)
-    band_deg = math.degrees(radius_m / EARTH_RADIUS_M) * 1.0001
+    slot_us = max(2 * w_us, 1)
+    rho_deg = math.degrees(radius_m / EARTH_RADIUS_M) * 1.0001
+    band_deg = 2.0 * rho_deg
+    u = F.unix_micros("time")
     pts = (gps.filter(~((F.col("latitude") == 0) & (F.col("longitude") == 0)))
               .select("drone_id", "time", "latitude", "longitude")
-              .withColumn("_slot", F.floor(F.unix_micros("time") / F.lit(w_us)))
-              .withColumn("_band", F.floor(F.col("latitude") / F.lit(band_deg)).cast("long")))
+              .withColumn("_slot", F.floor(u / F.lit(slot_us)))
+              .withColumn("_band", F.floor(F.col("latitude") / F.lit(band_deg)).cast("long"))
+              .withColumn("_x", F.pmod(F.col("longitude") + F.lit(180.0), F.lit(360.0))))
+
+    def cell_of(band: Column) -> tuple[Column, Column, Column, Column]:
+        n, width, gap = _band_grid(band, band_deg, rho_deg)
+        cell = F.least(F.floor(F.col("_x") / width).cast("long"), n - F.lit(1))
+        return cell, n, width, gap
 
-    probe_cell, _ = _grid(F.col("latitude"), F.col("longitude"), F.col("_band"), band_deg)
+    probe_cell, _, _, _ = cell_of(F.col("_band"))
     probe = pts.select(F.col("drone_id").alias("a_id"), F.col("time").alias("a_t"),
                        F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"),
                        F.col("_slot").alias("k_slot"), F.col("_band").alias("k_band"),
                        probe_cell.alias("k_cell"))
 
-    idx = (pts.withColumn("_db", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
-              .withColumn("k_band", F.col("_band") + F.col("_db")))
-    cell, n = _grid(F.col("latitude"), F.col("longitude"), F.col("k_band"), band_deg)
-    # Neighbouring cells, without repeats where a polar band has under 3 cells.
-    cells = F.array_distinct(F.array(*[F.pmod(F.col("_c") + F.lit(d), F.col("_n")) for d in (-1, 0, 1)]))
-    idx = (idx.withColumn("_c", cell).withColumn("_n", n)
-              .withColumn("k_cell", F.explode(cells))
-              .withColumn("_ds", F.explode(F.array(F.lit(0), F.lit(1))))
+    lat_in = F.col("latitude") - F.col("_band") * F.lit(band_deg)
+    bands = F.array_compact(F.array(
+        F.when(lat_in <= F.lit(rho_deg), F.col("_band") - 1), F.col("_band"),
+        F.when(F.lit(band_deg) - lat_in <= F.lit(rho_deg), F.col("_band") + 1)))
+    slots = F.array_compact(F.array(
+        F.col("_slot"), F.when(u >= (F.col("_slot") + 1) * F.lit(slot_us) - F.lit(w_us), F.col("_slot") + 1)))
+    idx = pts.withColumn("k_band", F.explode(bands))
+    cell, n, width, gap = cell_of(F.col("k_band"))
+    idx = idx.withColumn("_c", cell).withColumn("_n", n).withColumn("_w", width).withColumn("_g", gap)
+    west = F.col("_x") - F.col("_c") * F.col("_w")
+    east = (F.col("_c") + 1) * F.col("_w") - F.col("_x")
+    # Cells across a border the fix is close to; a band of one or two cells
+    # wraps onto itself, so repeats are removed.
+    cells = F.array_distinct(F.array_compact(F.array(
+        F.when(west <= F.col("_g"), F.pmod(F.col("_c") - 1, F.col("_n"))), F.col("_c"),
+        F.when(east <= F.col("_g"), F.pmod(F.col("_c") + 1, F.col("_n"))))))
+    idx = (idx.withColumn("k_cell", F.explode(cells))
+              .withColumn("k_slot", F.explode(slots))
               .select(F.col("drone_id").alias("b_id"), F.col("time").alias("b_t"),
                       F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"),
-                      (F.col("_slot") + F.col("_ds")).alias("k_slot"), "k_band", "k_cell"))
+                      "k_slot", "k_band", "k_cell"))
 
     cand = probe.join(idx, ["k_slot", "k_band", "k_cell"], "inner").filter(F.col("a_id") != F.col("b_id"))
     dt = F.abs(F.unix_micros("a_t") - F.unix_micros("b_t"))

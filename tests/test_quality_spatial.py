@@ -34,15 +34,17 @@ def test_matches_duckdb_statement(spark, data_root, folder_name, job, sql):
 
 
 def test_close_approach_grid_is_exact_on_dense_made_up_fleet(spark):
-    """Made-up fixes packed near the antimeridian, a pole and the equator so
-    that many pairs straddle grid cells; the grid join must equal brute force."""
+    """Made-up fixes packed near the antimeridian, both poles and the equator
+    so that many pairs straddle bands, cells and slots; the grid join must
+    equal brute force."""
     import random
 
     rnd = random.Random(7)
     rows = []
     t0 = dt.datetime(2026, 4, 6, tzinfo=dt.timezone.utc)
-    for i in range(1500):
-        lat0, lon0 = rnd.choice([(0.0, 179.9997), (89.9995, 10.0), (45.0, -120.0), (-33.0, 151.0)])
+    for i in range(2000):
+        lat0, lon0 = rnd.choice([(0.0, 179.9997), (89.9995, 10.0), (45.0, -120.0), (-33.0, 151.0),
+                                 (-89.9996, -60.0), (0.0, 0.0003)])
         rows.append((f"d{rnd.randrange(25)}", t0 + dt.timedelta(milliseconds=rnd.randrange(20000)),
                      lat0 + rnd.uniform(-0.0006, 0.0006),
                      ((lon0 + rnd.uniform(-0.0008, 0.0008) + 180) % 360) - 180) + (0.0,) * 7)
