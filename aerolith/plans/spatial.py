@@ -218,19 +218,65 @@ def _segment_distance(px, py, ax, ay, bx, by) -> Column:
     return F.sqrt(F.pow(px - (ax + t * dx), 2) + F.pow(py - (ay + t * dy), 2))
 
 
+def _simplify_segments(eps: float):
+    """Grouped-map function finishing one open segment: its interior fixes
+    (``seq``, ``x``, ``y``) and its ends, with the recursive algorithm on
+    numpy arrays.  Returns the kept interior fixes as (``_d``, ``_f``, ``seq``)."""
+    import numpy as np
+    import pandas as pd
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("seq")
+        seq = pdf["seq"].to_numpy()
+        x = pdf["x"].to_numpy(dtype="float64")
+        y = pdf["y"].to_numpy(dtype="float64")
+        first = pdf.iloc[0]
+        stack = [(0, len(seq), first["ax"], first["ay"], first["bx"], first["by"])]
+        kept = []
+        while stack:
+            lo, hi, ax, ay, bx, by = stack.pop()
+            if lo >= hi:
+                continue
+            px, py = x[lo:hi], y[lo:hi]
+            dx, dy = bx - ax, by - ay
+            l2 = dx * dx + dy * dy
+            # As in Spark SQL, NaN orders above every number: a NaN length
+            # still divides, and a NaN position clamps to the segment's end.
+            t = ((px - ax) * dx + (py - ay) * dy) / l2 if (l2 > 0 or np.isnan(l2)) else np.zeros(hi - lo)
+            t = np.where(np.isnan(t), 1.0, np.minimum(1.0, np.maximum(0.0, t)))
+            ex, ey = px - (ax + t * dx), py - (ay + t * dy)
+            d = np.sqrt(ex * ex + ey * ey)
+            k = int(np.argmax(d))   # first maximum: ties go to the earliest fix; NaN counts as largest
+            if np.isnan(d[k]) or d[k] > eps:
+                m = lo + k
+                kept.append(seq[m])
+                stack.append((lo, m, ax, ay, x[m], y[m]))
+                stack.append((m + 1, hi, x[m], y[m], bx, by))
+        kept = np.asarray(kept, dtype="int64")
+        # Typed columns, so that a segment keeping nothing still converts to Arrow.
+        return pd.DataFrame({"_d": pd.Series([first["_d"]] * len(kept), dtype=object),
+                             "_f": np.full(len(kept), first["_f"], dtype="int64"), "seq": kept})
+
+    return run
+
+
 def track_simplify(gps: DataFrame, epsilon_m: float = 5.0, gap_seconds: float = 300.0,
-                   checkpoint_every: int = 3) -> DataFrame:
-    """Douglas-Peucker simplification of every flight, evaluated level by level.
-
-    Every undecided fix carries the ends of its open segment.  Each round
-    finds every open segment's farthest fix (ties to the earliest) with one
-    aggregation, keeps it when it is more than ``epsilon_m`` from the
-    segment, and joins the fixes with those split points to narrow each
-    fix's segment to the half it falls in; fixes of segments that were not
-    split are done and leave the working set.  The kept set equals the
-    recursive algorithm's, since the halves of a split are independent.
-    Distances use x = lon * 111320 * cos(lat of the flight's first fix),
-    y = lat * 111320, to the segment (not the infinite line).
+                   checkpoint_every: int = 3, block: int = 10_000) -> DataFrame:
+    """Douglas-Peucker simplification of every flight.
+
+    Every undecided fix carries the ends of its open segment.  A segment with
+    at most ``block`` interior fixes (fixes are numbered densely, so the
+    count is known without counting) is finished in one grouped pandas call
+    running the recursive algorithm; groups are bounded by ``block`` however
+    long the flight.  Longer segments are split on the cluster level by
+    level: each round finds every such segment's farthest fix (ties to the
+    earliest) with one aggregation, keeps it when it is more than
+    ``epsilon_m`` from the segment, and joins the fixes with those split
+    points to narrow each fix's segment to the half it falls in; segments
+    that were not split are done.  The kept set equals the recursive
+    algorithm's, since the halves of a split are independent.  Distances use
+    x = lon * 111320 * cos(lat of the flight's first fix), y = lat * 111320,
+    to the segment (not the infinite line).
     """
     from aerolith.functions.geo import METERS_PER_DEGREE
     from aerolith.operators.sequence import sequence_numbers
@@ -257,9 +303,20 @@ def track_simplify(gps: DataFrame, epsilon_m: float = 5.0, gap_seconds: float =
     work = (pts.join(ends, "_fk").select("_fk", "seq", "x", "y", *seg)
                .filter((F.col("seq") > F.col("a")) & (F.col("seq") < F.col("b"))))
     kept_parts = [kept]
+    small = (F.col("b") - F.col("a") - 1) <= F.lit(int(block))
     rounds = 0
     while True:
         rounds += 1
+        done = (work.filter(small)
+                    .select(F.col("_fk")["drone_id"].alias("_d"),
+                            F.unix_micros(F.col("_fk")["flight_start"]).alias("_f"),
+                            "a", "seq", "x", "y", "ax", "ay", "bx", "by")
+                    .groupBy("_d", "_f", "a")
+                    .applyInPandas(_simplify_segments(float(epsilon_m)), "_d string, _f long, seq long"))
+        kept_parts.append(done.select(
+            F.struct(F.col("_d").alias("drone_id"), F.timestamp_micros("_f").alias("flight_start")).alias("_fk"),
+            "seq"))
+        work = work.filter(~small)
         d = _segment_distance(F.col("x"), F.col("y"), F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
         far = (work.groupBy("_fk", "a")
                    .agg(F.max(F.struct(d.alias("d"), (-F.col("seq")).alias("ns"), "x", "y")).alias("f"))

@@ -213,8 +213,21 @@ def test_track_simplify_matches_recursive_version(spark, sf001):
         pts = [(i, r[3] * 111320.0 * math.cos(math.radians(lat0)), r[2] * 111320.0) for i, r in enumerate(fx)]
         for i in _dp(pts, 5.0):
             want.add((drone, start, fx[i][0], fx[i][2], fx[i][3]))
-    got = {tuple(r) for r in spatial.run_track_simplify(spark, sf001).collect()}
-    assert got == want and len(got) < len(uniq)
+    gps = spark.read.parquet(f"{sf001}/gps.parquet")
+    # Default block: every flight is finished in the grouped pass; a block of
+    # 25 fixes makes long segments split on the cluster first.
+    for block in (10_000, 25):
+        got = {tuple(r) for r in spatial.track_simplify(gps, block=block).collect()}
+        assert got == want and len(got) < len(uniq)
+
+
+def test_track_simplify_paths_agree_on_odd_rows(spark, odd):
+    """Split only on the cluster (block 0) or only in the grouped pass: the
+    kept fixes are the same, repeats and null or odd values included."""
+    gps = spark.read.parquet(f"{odd}/gps.parquet")
+    distributed = sorted(tuple(r) for r in spatial.track_simplify(gps, block=0).collect())
+    grouped = sorted(tuple(r) for r in spatial.track_simplify(gps).collect())
+    assert distributed == grouped and len(grouped) > 0
 
 
 def test_landing_sites_match_cell_linkage(spark, sf001):
