@@ -334,9 +334,13 @@ def battery_empty_forecast(state: DataFrame, low: float = 20.0, n: int = 30,
     sums = pts.groupBy("drone_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.count_distinct("x").alias("nx"))
+        F.count_distinct("x").alias("nx"), F.min("y").alias("y0"), F.max("y").alias("y1"))
     den = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when((F.col("nx") >= 2) & (den != 0), (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / den)
+    # A flat series has slope exactly 0; the one-pass sums would leave
+    # rounding noise whose sign decides whether a forecast appears.
+    fitted = F.when(F.col("y0") == F.col("y1"), F.lit(0.0)).otherwise(
+        (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / den)
+    slope = F.when((F.col("nx") >= 2) & (den != 0), fitted)
     out = fit.join(sums, "drone_id").select(
         "drone_id", F.col("_last")["time"].alias("last_time"),
         F.col("_last")["battery_pct"].alias("last_pct"), slope.alias("slope"))
@@ -450,6 +454,30 @@ SELECT drone_id, time, pred_latitude, pred_longitude, pred_altitude, pred_headin
 FROM q
 """
 
+BATTERY_EMPTY_FORECAST_SQL = f"""
+WITH nz AS (
+  SELECT *, lag(time) OVER w AS pt, row_number() OVER w AS rn
+  FROM drone_state WHERE battery_pct <> 0
+  WINDOW w AS (PARTITION BY drone_id ORDER BY {_STATE_ASC})
+), runs AS (
+  SELECT drone_id, max(CASE WHEN pt IS NULL OR epoch_us(time) - epoch_us(pt) > 600000000 THEN time END) AS run_start
+  FROM nz GROUP BY drone_id
+), tail AS (
+  SELECT * FROM (
+    SELECT nz.*, row_number() OVER (PARTITION BY nz.drone_id ORDER BY rn DESC) AS k
+    FROM nz JOIN runs ON nz.drone_id IS NOT DISTINCT FROM runs.drone_id WHERE nz.time >= runs.run_start)
+  WHERE k <= 30
+), fit AS (
+  SELECT drone_id, arg_max(time, rn) AS last_time, arg_max(battery_pct, rn) AS last_pct,
+    CASE WHEN count(DISTINCT time) >= 2 THEN
+      regr_slope(battery_pct, (epoch_us(time) - epoch_us(t0)) / 60000000.0) END AS slope
+  FROM (SELECT *, min(time) OVER (PARTITION BY drone_id) AS t0 FROM tail) GROUP BY drone_id
+)
+SELECT drone_id, last_time, last_pct, slope,
+  CASE WHEN last_pct <= 20 THEN 0.0 WHEN slope < 0 THEN (last_pct - 20) / (-slope) END AS minutes_to_low
+FROM fit
+"""
+
 ENVELOPE_VIOLATIONS_SQL = """
 SELECT drone_id, time, field, value FROM (
   SELECT drone_id, time, 'latitude' AS field, latitude AS value FROM gps WHERE latitude < -90 OR latitude > 90
