@@ -375,3 +375,19 @@ def run_stream_flight_sessions(spark: SparkSession, folder: str) -> DataFrame:
     path, ck = _paths(spark, "stream_flight_sessions")
     _await(run_flight_sessions_stream(table_stream(spark, folder, "gps"), path, ck))
     return read_latest(spark, path, "drone_id string, flight_start timestamp, flight_end timestamp, fixes bigint")
+
+
+# ---------------------------------------------------------------- DuckDB statements
+# Final results of the running views above, stated over the whole stored
+# table (views drone_state and drone_events): the stream must end equal to them.
+
+STREAM_BATTERY_STATS_SQL = """
+SELECT drone_id, count(*) AS reports, min(battery_pct) AS min_pct, avg(battery_pct) AS avg_pct,
+  max(battery_pct) AS max_pct
+FROM drone_state GROUP BY drone_id
+"""
+
+STREAM_EVENT_COUNTS_BY_TYPE_SQL = """
+SELECT date_trunc('hour', time) AS hour, event_type, count(*) AS count
+FROM drone_events GROUP BY 1, 2
+"""

@@ -15,6 +15,7 @@ from aerolith.schemas import GPS, STATE
 from aerolith.sources import tables
 from aerolith.streaming import jobs
 from aerolith.streaming.sources import folder_stream
+from conftest import assert_same, duck
 
 
 def split_table(src: str, dest: str, parts: int, order: str | None = None) -> list[str]:
@@ -96,6 +97,14 @@ def test_stream_views_equal_batch(spark, data_root, folder_name):
     assert rows(jobs.run_stream_event_counts_by_type(spark, folder)) == rows(jobs.event_counts_updates(ev))
 
 
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_running_aggregates_end_at_whole_table_statements(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    con = duck(folder)
+    assert_same(jobs.run_stream_battery_stats(spark, folder), con, jobs.STREAM_BATTERY_STATS_SQL)
+    assert_same(jobs.run_stream_event_counts_by_type(spark, folder), con, jobs.STREAM_EVENT_COUNTS_BY_TYPE_SQL)
+
+
 def test_flight_sessions_stream_merges_late_fixes(spark, sf001, tmp_path):
     parts = split_table(f"{sf001}/gps.parquet", str(tmp_path / "parts"), 6)
     src, path, ck = str(tmp_path / "src"), str(tmp_path / "fl"), str(tmp_path / "ck")
