@@ -21,6 +21,7 @@ CASES = [
     (quality.run_waypoint_position_check, quality.WAYPOINT_POSITION_CHECK_SQL),
     (quality.run_mission_progress, quality.MISSION_PROGRESS_SQL),
     (quality.run_drone_daily_summary, quality.DRONE_DAILY_SUMMARY_SQL),
+    (quality.run_drone_id_variants, quality.DRONE_ID_VARIANTS_SQL),
     (spatial.run_track_downsample, spatial.TRACK_DOWNSAMPLE_SQL),
     (spatial.run_close_approach_pairs, spatial.CLOSE_APPROACH_PAIRS_SQL),
 ]
@@ -110,6 +111,25 @@ def test_id_variants(spark, data_root, folder_name):
     assert got == want and len(got) > 0
 
 
+def test_id_variants_trim_unicode_space(spark):
+    """Made-up ids padded with tabs, no-break and ideographic spaces, and
+    written in other letter cases, against the DuckDB statement."""
+    import duckdb
+    import pandas as pd
+
+    ids = ["Drone-7", "\u00a0drone-7\u3000", "\tDRONE-7 ", "drone-7", "x", "X\u2003", "\u2028", " ", "", "solo"]
+    frames = {}
+    for i, name in enumerate(["gps", "drone_state", "drone_events"]):
+        frames[name] = pd.DataFrame({"drone_id": ids[i:] + ids[:i] * 2})
+    con = duckdb.connect()
+    for name, pdf in frames.items():
+        con.register(f"{name}_df", pdf)
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM {name}_df")
+    dfs = [spark.createDataFrame(frames[n]) for n in ["gps", "drone_state", "drone_events"]]
+    n = assert_same(quality.drone_id_variants(*dfs), con, quality.DRONE_ID_VARIANTS_SQL)
+    assert n == 3
+
+
 def test_track_requests_match_brute_force(spark, sf001):
     from urllib.parse import unquote_plus
 
