@@ -119,9 +119,10 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 
 
 # RFC 3339 date-time with a zone: date, upper-case T, time, optional fraction of
-# any length, then Z or a +hh:mm / -hh:mm offset.
+# any length, then Z or a +hh:mm / -hh:mm offset.  The whole text must match:
+# \z is the end of input, where ``$`` would also accept a final line break.
 RFC3339_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.(\d+))?(Z|([+-])(\d{2}):(\d{2}))$"
+    r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.(\d+))?(Z|([+-])(\d{2}):(\d{2}))\z"
 )
 
 
@@ -131,23 +132,31 @@ def rfc3339_to_utc(text: Column) -> Column:
     The calendar date must exist, hours 0-23, minutes and seconds 0-59, the
     offset within 18:00.  Fraction digits past microseconds are truncated.
     """
-    p = RFC3339_PATTERN
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, p, i)
-
-    ok = text.rlike(p)
-    year, month, day = part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int")
-    hour, minute, second = part(4).try_cast("int"), part(5).try_cast("int"), part(6).try_cast("int")
-    frac = F.rpad(F.substring(part(8), 1, 6), 6, "0").try_cast("long")
-    zone = part(9)
-    off_sign = F.when(part(10) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_h, off_m = part(11).try_cast("int"), part(12).try_cast("int")
-    off_minutes = F.when(zone == "Z", F.lit(0)).otherwise(off_sign * (off_h * 60 + off_m))
+    # One regular-expression match validates the shape; every part then sits
+    # at a known position (date and time are fixed width, the zone is "Z" or
+    # "+hh:mm" at the end, the fraction lies between), so the parts are
+    # substrings instead of one match per captured group.
+    ok = F.coalesce(text.rlike(RFC3339_PATTERN), F.lit(False))
+    n = F.length(text)
+
+    def num(pos, length=2) -> Column:
+        return F.when(ok, F.substring(text, pos, length)).try_cast("int")
+
+    year, month, day = num(1, 4), num(6), num(9)
+    hour, minute, second = num(12), num(15), num(18)
+    zulu = F.endswith(text, F.lit("Z"))
+    zone_len = F.when(zulu, F.lit(1)).otherwise(F.lit(6))
+    # Fraction digits run from position 21 (after the dot) to the zone.
+    frac_text = F.when(ok & (n > F.lit(19) + zone_len), F.substring(text, F.lit(21), n - zone_len - F.lit(20)))
+    frac = F.coalesce(F.rpad(F.substring(frac_text, 1, 6), 6, "0").try_cast("long"), F.lit(0).cast("long"))
+    off_sign = F.when(F.substring(text, n - F.lit(5), F.lit(1)) == "-", F.lit(-1)).otherwise(F.lit(1))
+    off_h = F.when(ok & ~zulu, F.substring(text, n - F.lit(4), F.lit(2))).try_cast("int")
+    off_m = F.when(ok & ~zulu, F.substring(text, n - F.lit(1), F.lit(2))).try_cast("int")
+    off_minutes = F.when(zulu, F.lit(0)).otherwise(off_sign * (off_h * 60 + off_m))
     valid = (
         ok
         & (hour <= 23) & (minute <= 59) & (second <= 59)
-        & ((zone == "Z") | ((off_m <= 59) & (off_h * 60 + off_m <= 18 * 60)))
+        & (zulu | ((off_m <= 59) & (off_h * 60 + off_m <= 18 * 60)))
     )
     base = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
     micros = F.unix_micros(base) + frac - off_minutes.try_cast("long") * F.lit(60 * MICROS_PER_SECOND)

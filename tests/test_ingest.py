@@ -298,3 +298,18 @@ def test_topic_publish_and_source_round_trip(spark, sf001):
     assert sorted(tuple(r) for r in ingest.run_topic_source(spark, sf001).collect()) == want
     # The consumed messages decode exactly like the posted bodies that passed the gateway.
     assert len(want) > 0
+
+
+def test_timestamp_text_edge_cases_match_model(spark):
+    from aerolith.functions.timefn import rfc3339_to_utc
+
+    cases = ["2026-04-06T10:00:00Z\n", "2026-04-06T10:00:00+02:00\n", "2026-04-06T10:00:00.123456789-05:30",
+             "2026-04-06T10:00:00.5Z", "2026-04-06T10:00:00+18:00", "2026-04-06T10:00:00+18:01",
+             "2026-04-06T10:00:00-00:59", "2026-02-30T10:00:00Z", "2024-02-29T23:59:59.999999Z",
+             "2026-04-06T10:00:00z", "2026-04-06 10:00:00Z", "2026-04-06T10:00:00", "2026-04-06", "",
+             "2026-04-06T10:00:00.Z", "2026-04-06T24:00:00Z", "2026-04-06T10:00:60Z", " 2026-04-06T10:00:00Z"]
+    df = spark.createDataFrame([(c,) for c in cases], "t string")
+    got = [r.u for r in df.select(rfc3339_to_utc(df.t).alias("u")).collect()]
+    for text, u in zip(cases, got):
+        want = wire_model.parse_rfc3339(text)
+        assert (u.astimezone(dt.timezone.utc).replace(tzinfo=None) if u else None) == want, text

@@ -11,7 +11,7 @@ import re
 from aerolith.schemas import WIRE_FIELDS
 
 _WS = " \t\n\r"
-_RFC = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.(\d+))?(Z|([+-])(\d{2}):(\d{2}))$")
+_RFC = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.(\d+))?(Z|([+-])(\d{2}):(\d{2}))\Z")
 
 
 def _reject_constant(name):
