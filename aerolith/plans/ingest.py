@@ -86,6 +86,9 @@ def decode(wire: DataFrame) -> DataFrame:
     """
     stage, outcome, final = _decode_exprs()
     staged = jsonfn.with_parsed(wire).select("*", *stage).withColumn("outcome", outcome)
+    # The outcome feeds every typed field; computing it behind its own
+    # generator keeps Catalyst from merging it into each of them.
+    staged = jsonfn.materialize(staged, [F.col(c) for c in staged.columns])
     return jsonfn.materialize(staged, [*[F.col(c) for c in wire.columns], *final])
 
 
