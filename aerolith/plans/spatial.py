@@ -105,9 +105,14 @@ def close_approach_pairs(gps: DataFrame, radius_m: float = 50.0, window_seconds:
               .withColumn("k_slot", F.explode(slots))
               .select(F.col("drone_id").alias("b_id"), F.col("time").alias("b_t"),
                       F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"),
-                      "k_slot", "k_band", "k_cell"))
-
-    cand = probe.join(idx, ["k_slot", "k_band", "k_cell"], "inner").filter(F.col("a_id") != F.col("b_id"))
+                      "k_slot", "k_band", "k_cell",
+                      ((F.col("k_band") == F.col("_band")) & (F.col("k_cell") == F.col("_c"))
+                       & (F.col("k_slot") == F.col("_slot"))).alias("b_home")))
+
+    # Two fixes with the same home key find each other from both probes;
+    # such a pair is kept only from the probe with the smaller drone id.
+    cand = (probe.join(idx, ["k_slot", "k_band", "k_cell"], "inner")
+                 .filter((F.col("a_id") != F.col("b_id")) & (~F.col("b_home") | (F.col("a_id") < F.col("b_id")))))
     dt = F.abs(F.unix_micros("a_t") - F.unix_micros("b_t"))
     dist = haversine_m(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon"))
     near = cand.filter(dt <= F.lit(w_us)).withColumn("_d", dist).filter(F.col("_d") <= F.lit(float(radius_m)))
