@@ -47,6 +47,16 @@ def word_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return word_codes(data, starts, ends), firsts, starts, ends
 
 
+def keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``docs`` as (id, key, text), where key is the id and never null.
+
+    Two joins need the texts by id.  With a key that can't be null both have the
+    same plan below them (the same columns too), so Spark shuffles the texts once and reads them twice.
+    """
+    key = F.col(id_column).cast("long")
+    return docs.select(key.alias("id"), F.coalesce(key, F.lit(-(2**63))).alias("key"), F.col(text_column).alias("text"))
+
+
 def window_runs(texts: DataFrame, tokens: Callable, window: int, k: int) -> DataFrame:
     """One row for each run of windows: minimiser, id, first token, first byte and bytes of the run's string."""
 
@@ -99,18 +109,19 @@ def marked_spans(starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarra
 
 
 def repeated_spans(texts: DataFrame, tokens: Callable, window: int, k: int, finder: Finder, earlier_only: bool, bucket_strings: int = 10_000) -> DataFrame:
-    """Token spans of ``texts`` (id, text) covered by repeated windows: one row (id, begin, end) for each.
+    """Token spans of ``texts`` (see ``keyed_texts``) covered by repeated windows: one row (id, begin, end) for each.
 
     With ``earlier_only`` a window counts if it also starts in a text with a
     smaller id, else if it starts anywhere else at all.  Spans may overlap.
+    Texts without an id take no part.
     """
-    runs = window_runs(texts, tokens, window, k)
+    runs = window_runs(texts.where("id is not null").select("id", "text"), tokens, window, k)
     totals = runs.groupBy("minimizer").agg(
         F.sum(F.col("several") + 1).alias("strings"), F.min("id").alias("low"), F.max("id").alias("high")
     )
     totals = totals.where("low < high" if earlier_only else "strings > 1").select("minimizer", (F.col("strings") > bucket_strings).alias("crowded"))
-    marks = runs.join(totals, "minimizer").groupBy("id").agg(F.collect_list(F.struct("minimizer", "crowded", "first", "at", "size")).alias("marks"))
-    pieces = texts.join(marks, "id").select(
+    marks = runs.join(totals, "minimizer").groupBy(F.col("id").alias("key")).agg(F.collect_list(F.struct("minimizer", "crowded", "first", "at", "size")).alias("marks"))
+    pieces = texts.join(marks, "key").select(
         "id",
         F.inline(F.expr("transform(marks, m -> struct(m.minimizer, m.crowded, m.first, substring(cast(text as binary), cast(m.at as int) + 1, cast(m.size as int)) as piece))")),
     )
@@ -167,8 +178,8 @@ def crowded_spans(pieces: DataFrame, tokens: Callable, window: int, earlier_only
 
 def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """Each text with ``spans``, the list of its [begin, end] pairs (null: none)."""
-    lists = spans.groupBy("id").agg(F.collect_list(F.array("begin", "end")).alias("spans"))
-    return texts.join(lists, "id", "left")
+    lists = spans.groupBy(F.col("id").alias("key")).agg(F.collect_list(F.array("begin", "end")).alias("spans"))
+    return texts.join(lists, "key", "left").select("id", "text", "spans")
 
 
 def covered(spans: list[list[int]] | None, n: int) -> np.ndarray:

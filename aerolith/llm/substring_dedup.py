@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.llm.arrow_text import small_batches, text_bytes, words
-from aerolith.llm.repeats import covered, repeated_spans, with_spans, word_tokens
+from aerolith.llm.repeats import covered, keyed_texts, repeated_spans, with_spans, word_tokens
 
 PART_WORDS = 8
 
@@ -62,9 +62,8 @@ def remove_repeated_windows(docs: DataFrame, id_column: str = "doc_id", text_col
     don't remove each other's words.  A row without an id is returned whole and
     removes nothing elsewhere.  Other columns of ``docs`` play no part.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    known = texts.where("id is not null")
-    spans = repeated_spans(known, word_tokens, window, min(PART_WORDS, window), windows_of_earlier(window), earlier_only=True)
+    texts = keyed_texts(docs, id_column, text_column)
+    spans = repeated_spans(texts, word_tokens, window, min(PART_WORDS, window), windows_of_earlier(window), earlier_only=True)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -77,8 +76,7 @@ def remove_repeated_windows(docs: DataFrame, id_column: str = "doc_id", text_col
             columns = batch["id"], np.diff(firsts), np.array([x.sum() for x in gone], np.int64), pa.array(kept, pa.string())
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["id", "n_words", "n_removed", "kept_text"])
 
-    every = with_spans(known, spans).unionByName(texts.where("id is null"), allowMissingColumns=True)
-    return every.mapInArrow(keep, "id long, n_words long, n_removed long, kept_text string").withColumnRenamed("id", id_column)
+    return with_spans(texts, spans).mapInArrow(keep, "id long, n_words long, n_removed long, kept_text string").withColumnRenamed("id", id_column)
 
 
 def run_substring_dedup(spark: SparkSession, folder: str) -> DataFrame:

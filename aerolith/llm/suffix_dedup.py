@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from aerolith.llm.arrow_text import small_batches, text_bytes
 from aerolith.llm.bwt import repeats_in_strings
-from aerolith.llm.repeats import byte_tokens, covered, repeated_spans, with_spans
+from aerolith.llm.repeats import byte_tokens, covered, keyed_texts, repeated_spans, with_spans
 
 PART_BYTES = 64
 
@@ -51,9 +51,8 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
     others.  A row without an id is returned whole and removes nothing
     elsewhere.  Other columns of ``docs`` play no part.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    known = texts.where("id is not null")
-    spans = repeated_spans(known, byte_tokens, length, min(PART_BYTES, length), repeated_bytes(length), earlier_only=False)
+    texts = keyed_texts(docs, id_column, text_column)
+    spans = repeated_spans(texts, byte_tokens, length, min(PART_BYTES, length), repeated_bytes(length), earlier_only=False)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -66,8 +65,7 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
             columns = batch["id"], *(pa.array(np.array(x, np.int64)) for x in (n_bytes, n_removed, n_spans)), pa.array(kept, pa.binary())
             yield pa.RecordBatch.from_arrays(list(columns), names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    every = with_spans(known, spans).unionByName(texts.where("id is null"), allowMissingColumns=True)
-    return every.mapInArrow(keep, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_column)
+    return with_spans(texts, spans).mapInArrow(keep, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_column)
 
 
 def run_suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
