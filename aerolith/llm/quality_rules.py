@@ -24,9 +24,8 @@ def count_of(text: Column, characters: str) -> Column:
     return F.length(text) - F.length(F.translate(text, characters, ""))
 
 
-def repeated_words(hashes: Column) -> Column:
+def repeated_words(pairs: Column) -> Column:
     """Words that lie in a 3-word window found twice or more, from (hash, place) pairs of all windows in hash order."""
-    pairs = hashes
     same = F.transform(
         pairs,
         lambda x, i: F.when((x["hash"] == F.get(pairs, i - 1)["hash"]) | (x["hash"] == F.get(pairs, i + 1)["hash"]), x["place"]),
@@ -35,20 +34,21 @@ def repeated_words(hashes: Column) -> Column:
     return F.size(F.array_distinct(F.concat(places, F.transform(places, lambda p: p + 1), F.transform(places, lambda p: p + 2))))
 
 
-def line_words_lost(line: Column) -> Column:
-    """Words of one line if a rule removes it, else 0.
+def line_words_lost(line: Column, has_symbols: Column) -> Column:
+    """Words of one line (struct of text and words) if a rule removes it, else 0.
 
-    * punctuation: over 60 words for each sentence end, or as many loud ends ("!") as half the words;
+    * punctuation: over 60 words for each sentence end, or a "!" for every two words or fewer;
     * navigation: a "|" for every 12 words or fewer;
     * boilerplate: symbols on more than a third of the words, or 20 words and more of which under a third differ.
+
+    Cheap tests stand first, since most lines need no character count.
     """
-    words = word_list(line)
+    text, words = line["text"], line["words"]
     n = F.size(words)
     failed = (
-        (n > 60 * (1 + count_of(line, SENTENCE_ENDS)))
-        | ((n >= 5) & (2 * count_of(line, "!") > n))
-        | ((n >= 5) & (12 * count_of(line, "|") >= n))
-        | ((n >= 5) & (3 * count_of(line, SYMBOLS) > n))
+        ((n > 60) & (n > 60 * (1 + count_of(text, SENTENCE_ENDS))))
+        | ((n >= 5) & F.contains(text, F.lit("!")) & (2 * count_of(text, "!") > n))
+        | ((n >= 5) & has_symbols & ((12 * count_of(text, "|") >= n) | (3 * count_of(text, SYMBOLS) > n)))
         | ((n >= 20) & (3 * F.size(F.array_distinct(words)) < n))
     )
     return F.when(failed, n).otherwise(0)
@@ -63,25 +63,29 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``kept``: not failed, and at most the share ``most_lost`` of its words lost.
     Null and empty texts have no words and fail.  Repeated rows are judged alike.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    words = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).select(
-        "id", text.alias("text"), word_list(text).alias("words"), F.split(text, "\n").alias("lines")
-    )
-    three = F.arrays_zip(F.col("words").alias("a"), F.expr("slice(words, 2, size(words))").alias("b"), F.expr("slice(words, 3, size(words))").alias("c"))
-    windows = F.slice(three, 1, F.greatest(F.size("words") - 2, F.lit(0)))
-    hashed = words.select(
-        "*",
-        F.sort_array(F.transform(windows, lambda w, i: F.struct(F.xxhash64(w["a"], w["b"], w["c"]).alias("hash"), i.alias("place")))).alias("pairs"),
-        F.filter("lines", lambda line: F.length(F.translate(line, " \t\x0b\x0c\r", "")) > 0).alias("full_lines"),
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    lines = docs.select(
+        F.col(id_column).alias("id"),
+        F.filter(
+            F.transform(F.split(text, "\n"), lambda line: F.struct(line.alias("text"), word_list(line).alias("words"))),
+            lambda line: F.size(line["words"]) > 0,
+        ).alias("lines"),
+        count_of(text, SYMBOLS).cast("long").alias("n_symbols"),
     )
-    counted = hashed.select(
+    words = lines.select("*", F.flatten("lines.words").alias("words"))
+    following = [F.expr(f"slice(words, {k}, size(words))").alias(f"w{k}") for k in (1, 2, 3)]
+    windows = F.slice(F.arrays_zip(*following), 1, F.greatest(F.size("words") - 2, F.lit(0)))
+    pairs = F.transform(windows, lambda w, i: F.struct(F.xxhash64(w["w1"], w["w2"], w["w3"]).alias("hash"), i.alias("place")))
+    counted = words.select("*", F.sort_array(pairs).alias("pairs")).select(
         "id",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        count_of(F.col("text"), SYMBOLS).cast("long").alias("n_symbols"),
-        (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("long").alias("n_dup_lines"),
+        "n_symbols",
+        (F.size("lines") - F.size(F.array_distinct("lines.text"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("pairs")).cast("long").alias("n_repeat_words"),
-        F.aggregate(F.transform("full_lines", line_words_lost), F.lit(0).cast("long"), lambda total, n: total + n).alias("n_lost_words"),
+        F.aggregate(
+            "lines", F.lit(0).cast("long"), lambda total, line: total + line_words_lost(line, F.col("n_symbols") > 0)
+        ).alias("n_lost_words"),
     )
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     kept = ~failed & (F.col("n_lost_words") <= most_lost * F.col("n_words"))
