@@ -77,6 +77,7 @@ class PassageIndex:
     passages: np.ndarray
     item_of: np.ndarray
     items: dict[int, list[bytes]]
+    item_slots: dict[int, list[int]]
 
 
 def passages_of(slots: np.ndarray) -> list[np.ndarray]:
@@ -128,7 +129,10 @@ def index_passages(benchmark: DataFrame, weights: np.ndarray) -> PassageIndex:
     vectors = [(weights[r.slots][:, None] * directions[place[r.slots]]).sum(0) for r in rows]
     vectors = np.array(vectors, np.float32).reshape(len(rows), directions.shape[1])
     texts = {r.item: (r.text or "").encode().split() for r in benchmark.where("item is not null").collect()}
-    return PassageIndex(weights, place, directions, unit(vectors), np.array([r.item for r in rows], np.int64), texts)
+    slots_of: dict[int, list[int]] = {}
+    for item, text in texts.items():
+        slots_of[item] = word_slots(pa.array([b" ".join(text)]))[0].tolist()
+    return PassageIndex(weights, place, directions, unit(vectors), np.array([r.item for r in rows], np.int64), texts, slots_of)
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -198,6 +202,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                     if found.get((text, item), 0) == 1:
                         continue
                     a, b = max(firsts[text], begin[window] - len(target)), min(firsts[text + 1], end[window] + len(target))
+                    there = set(slots[a:b].tolist())
+                    if sum(slot in there for slot in known.item_slots[item]) < least_common * len(target):
+                        continue  # too few of the item's words in any order
                     stretch = [data[x:y].tobytes() for x, y in zip(starts[a:b], ends[a:b], strict=True)]
                     common = common_subsequence(target, stretch) / len(target)
                     answer = answer_words(target)

@@ -6,7 +6,7 @@
    soon as the posterior probability of reaching the threshold falls below
    ``TOLERANCE``.  Texts close to the leader leave the bucket with it.  What they are
    similar to is not far from the leader either (Jaccard distance is a metric),
-   so one edge to the leader keeps them together and no bucket emits its pairs.
+   so the leader's group holds them too, and a bucket emits one edge a text, not its pairs.
 3. The texts of each connected group meet once, in blocks, where the pairs that
    survive the same pruning are verified exactly.
 """
@@ -115,7 +115,7 @@ def groups_of(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa
 
 
 def leader_edges(rows: DataFrame, keys: list[str], threshold: float, reach: float) -> DataFrame:
-    """Edges (a, b) from the leaders of each group to what may be linked with them or their close texts.
+    """Edges (a, b) that connect what may be linked in each group, one for each text at most.
 
     Every leader also has an edge to itself, by which a later round finds it.
     ``reach`` is the least similarity between leaders whose texts may be linked.
@@ -127,17 +127,20 @@ def leader_edges(rows: DataFrame, keys: list[str], threshold: float, reach: floa
             values = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint16).reshape(-1, VALUES)
             order = np.argsort(ids)
             ids, values = ids[order], values[order]
-            a, b = [], []
-            while len(ids):
-                near, equal = survivors(values[0], values, reach)
+            least = np.arange(len(ids))  # least member of each text's part of the group, as known so far
+            leads = np.zeros(len(ids), bool)
+            rest = least.copy()
+            while len(rest):
+                leads[rest[0]] = True
+                near, equal = survivors(values[rest[0]], values[rest], reach)
                 close = equal >= (1 + threshold) / 2 * VALUES
                 linked = near if close.sum() > 1 or reach < 2 * threshold - 1 else near[equal >= least_matches(threshold, VALUES)]
-                a.append(np.full(len(linked), ids[0]))
-                b.append(ids[linked])
-                stays = np.ones(len(ids), bool)
-                stays[near[close]] = False
-                ids, values = ids[stays], values[stays]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
+                parts = np.unique(least[rest[linked]])
+                least[np.isin(least, parts)] = parts[0]
+                rest = np.delete(rest, near[close])
+            member = least != np.arange(len(ids))
+            a, b = (np.concatenate(x) for x in ((ids[leads], ids[least[member]]), (ids[leads], ids[member])))
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
     return rows.repartition(*keys).sortWithinPartitions(*keys).select(*keys, "id", "signature").mapInArrow(lead, "a long, b long")
 
