@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -51,11 +52,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this setting must name shared storage (HDFS, S3, ...), since
     executors write there and lineage is cut there.  Where it is unset, as in
-    a local test session, a fresh local folder is made and set.
+    a local test session, a fresh local folder is made and set; on a cluster
+    that is an error, since each executor would write to its own disk.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="aerolith-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)

@@ -18,30 +18,46 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _marker(path: str, version: int) -> str:
+    return f"{path}/_commits/v={version:08d}"
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers whose write completed (they hold a ``_SUCCESS`` marker)."""
-    fs, root = _fs(spark, path)
+    """Version numbers whose write completed.
+
+    Each has a marker under ``_commits``, which does not depend on the session's
+    setting for success files.
+    """
+    fs, root = _fs(spark, f"{path}/_commits")
     if not fs.exists(root):
         return []
-    found = []
-    for status in fs.listStatus(root):
-        m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
+    names = (_VERSION.match(status.getPath().getName()) for status in fs.listStatus(root))
+    return sorted(int(m.group(1)) for m in names if m)
+
+
+def read_version(spark: SparkSession, path: str, version: int, schema: T.StructType) -> DataFrame:
+    """One committed version; an error when it is missing, since what follows it would lose its rows."""
+    if version not in committed_versions(spark, path):
+        raise ValueError(f"version {version} of {path} is missing")
+    return spark.read.schema(schema).parquet(f"{path}/v={version:08d}")
 
 
 def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """The newest committed version, or None when the table has none."""
     versions = committed_versions(spark, path)
-    if not versions:
-        return None
-    return spark.read.schema(schema).parquet(f"{path}/v={versions[-1]:08d}")
+    return read_version(spark, path, versions[-1], schema) if versions else None
+
+
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    """Write ``df`` as one version and mark it committed; a repeated write replaces it."""
+    df.write.mode("overwrite").parquet(f"{path}/v={version:08d}")
+    fs, marker = _fs(df.sparkSession, _marker(path, version))
+    fs.create(marker, True).close()
 
 
 def write_next(df: DataFrame, path: str) -> int:
     """Write ``df`` as the next version and return its number."""
     versions = committed_versions(df.sparkSession, path)
-    nxt = (versions[-1] + 1) if versions else 1
-    df.write.mode("overwrite").parquet(f"{path}/v={nxt:08d}")
-    return nxt
+    version = versions[-1] + 1 if versions else 1
+    write_version(df, path, version)
+    return version

@@ -15,6 +15,7 @@ from aerolith.functions.timefn import (
 from aerolith.plans import ingest
 from aerolith.plans.fleet import SNAPSHOT_COLUMNS
 from aerolith.plans.flight import state_alerts
+from aerolith.sources.versioned import write_version
 from aerolith.schemas import (
     EVENT_COLUMNS, GPS_COLUMNS, STATE_COLUMNS, TOPIC_EVENTS, TOPIC_GPS, TOPIC_STATE,
 )
@@ -25,17 +26,11 @@ FULL_END = "2026-05-04T00:00:00Z"
 
 # ---------------------------------------------------------------- versioned upserts
 
-def version_path(path: str, version: int) -> str:
-    return os.path.join(path, f"v={version:08d}")
+def read_previous(spark: SparkSession, path: str, epoch_id: int, schema) -> DataFrame | None:
+    """The version that the last micro-batch wrote; None before the first one, an error if it is missing."""
+    from aerolith.sources.versioned import read_version
 
-
-def read_version(spark: SparkSession, path: str, version: int, schema) -> DataFrame | None:
-    """One version of a per-micro-batch versioned table, or None."""
-    from aerolith.sources.versioned import committed_versions
-
-    if version not in committed_versions(spark, path):
-        return None
-    return spark.read.schema(schema).parquet(version_path(path, version))
+    return read_version(spark, path, epoch_id, schema) if epoch_id else None
 
 
 def read_latest(spark: SparkSession, path: str, schema) -> DataFrame | None:
@@ -57,9 +52,9 @@ def upsert_batch(batch: DataFrame, epoch_id: int, path: str, keys: Sequence[str]
     stage = os.path.join(path, "_updates", f"epoch={epoch_id:08d}")
     batch.write.mode("overwrite").parquet(stage)
     upd = spark.read.schema(batch.schema).parquet(stage)
-    prev = read_version(spark, path, epoch_id, batch.schema)
+    prev = read_previous(spark, path, epoch_id, batch.schema)
     merged = upd if prev is None else prev.join(upd.select(*keys), list(keys), "left_anti").unionByName(upd)
-    merged.write.mode("overwrite").parquet(version_path(path, epoch_id + 1))
+    write_version(merged, path, epoch_id + 1)
 
 
 # ---------------------------------------------------------------- ingest
@@ -269,10 +264,10 @@ def sessions_batch(batch: DataFrame, epoch_id: int, path: str, gap_us: int) -> N
     spark = batch.sparkSession
     fresh = flight_sessions(batch, gap_us / MICROS_PER_SECOND)
     schema = "drone_id string, flight_start timestamp, flight_end timestamp, fixes bigint"
-    prev = read_version(spark, path, epoch_id, schema)
+    prev = read_previous(spark, path, epoch_id, schema)
     rows = fresh if prev is None else prev.unionByName(fresh)
-    merge_sessions(rows, gap_us).select("drone_id", "flight_start", "flight_end", "fixes") \
-        .write.mode("overwrite").parquet(version_path(path, epoch_id + 1))
+    flights = merge_sessions(rows, gap_us).select("drone_id", "flight_start", "flight_end", "fixes")
+    write_version(flights, path, epoch_id + 1)
 
 
 def run_flight_sessions_stream(gps: DataFrame, path: str, checkpoint: str, gap_seconds: float = 300.0,
