@@ -19,6 +19,7 @@ import os
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolith.functions import jsonfn
 from aerolith.functions.timefn import rfc3339_to_utc, seconds_between, utc_day
@@ -227,7 +228,10 @@ def ingest_batch(wire: DataFrame, root: str, batch_id: str) -> DataFrame:
     finally:
         decoded.unpersist()
     spark = wire.sparkSession
-    led = spark.read.option("basePath", os.path.join(root, "ledger")).parquet(os.path.join(root, "ledger"))
+    schema = T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("topic", T.StringType()),
+                           T.StructField("outcome", T.StringType()), T.StructField("time", T.TimestampType()),
+                           T.StructField("batch", T.StringType())])
+    led = tables.read_parquet_or_empty(spark, os.path.join(root, "ledger"), schema)
     return led.filter(F.col("batch") == F.lit(batch_id)).select("msg_id", "topic", "outcome", "time")
 
 

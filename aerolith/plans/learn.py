@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from aerolith.functions.timefn import duration_micros, seconds_between, ts_lit
 from aerolith.operators.sequence import asof_attach, carry_forward, neighbor_rows
-from aerolith.schemas import GPS_COLUMNS, STATE_COLUMNS
+from aerolith.schemas import STATE_COLUMNS
 from aerolith.sources import tables
 
 SPLIT_AT = "2026-04-27T00:00:00Z"
@@ -111,69 +111,62 @@ def run_connection_loss_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- flight mode
 
-MOTION_FEATURES = ["speed", "climb_rate", "angular_rate", "altitude", "abs_pitch", "abs_roll", "fix_age_s",
-                   "fl_alt_mean", "fl_alt_max", "fl_speed_mean", "fl_turn_mean", "fl_climb_mean", "fl_minutes"]
 KNOWN_MODES = ["manual", "auto", "loiter"]
-
-
-def motion_at_reports(state: DataFrame, gps: DataFrame) -> DataFrame:
-    """Each state report with GPS motion around it: the drone's newest fix at
-    or before the report, and the profile of that fix's whole flight (mean
-    and peak altitude, mean speed, turn and climb rates, duration).  Reports
-    without a preceding fix are left out."""
-    from aerolith.plans.flight import tag_flights
-
-    tagged = tag_flights(gps)
-    profile = tagged.groupBy("drone_id", "flight_start").agg(
-        F.avg("altitude").alias("fl_alt_mean"), F.max("altitude").alias("fl_alt_max"),
-        F.avg("speed").alias("fl_speed_mean"), F.avg(F.abs("angular_rate")).alias("fl_turn_mean"),
-        F.avg(F.abs("climb_rate")).alias("fl_climb_mean"),
-        (seconds_between(F.max("time"), F.min("time")) / F.lit(60.0)).alias("fl_minutes"))
-    fixes = tagged.join(profile, ["drone_id", "flight_start"])
-    cols = GPS_COLUMNS[1:] + ["fl_alt_mean", "fl_alt_max", "fl_speed_mean", "fl_turn_mean", "fl_climb_mean",
-                              "fl_minutes"]
-    j = asof_attach(state, fixes.select("drone_id", *cols), "drone_id", cols, alias="g").filter(
-        F.col("g").isNotNull())
-
-    def g(c):
-        return F.col("g")[c]
-
-    return j.select(
-        "drone_id", "time", "flight_mode",
-        g("speed").alias("speed"), g("climb_rate").alias("climb_rate"), g("angular_rate").alias("angular_rate"),
-        g("altitude").alias("altitude"), F.abs(g("pitch")).alias("abs_pitch"), F.abs(g("roll")).alias("abs_roll"),
-        seconds_between(F.col("time"), g("time")).alias("fix_age_s"),
-        *[g(c).alias(c) for c in cols[len(GPS_COLUMNS) - 1:]])
-
-
-def flight_mode_classifier(state: DataFrame, gps: DataFrame, split_at=SPLIT_AT, seed: int = 7) -> DataFrame:
-    """Infer the reported flight mode from GPS motion: a random forest trained
-    on reports before ``split_at`` whose mode is one of the known modes, then
-    applied to every report at or after it that has a preceding fix.
-
-    Returns drone_id, time, the reported flight_mode, predicted_mode and the
-    model's confidence in it.
+MOTION_FEATURES = ["speed_mean", "speed_sd", "turn_mean", "turn_sd", "turn_net", "altitude_sd", "climb_mean",
+                   "north_sd", "east_sd", "jerk_mean", "fixes"]
+
+
+def recorded_motion(recordings: DataFrame) -> DataFrame:
+    """Each recorder excerpt's flying style as ``MOTION_FEATURES``: speeds,
+    turns, climbs and spread of its fixes.  Missing values inside fixes are
+    skipped; a feature without any value is 0, so empty excerpts get a row."""
+    from pyspark.sql import Window
+
+    fixes = recordings.select("recording_id", F.inline(F.array_distinct("fixes")))
+    order = Window.partitionBy("recording_id").orderBy("offset_ms")
+    seconds = F.greatest(F.col("offset_ms") - F.lag("offset_ms").over(order), F.lit(200)) / 1000
+    turn = F.pmod(F.col("heading") - F.lag("heading").over(order) + 540, F.lit(360.0)) - 180
+    steps = fixes.withColumns({
+        "turn": turn / seconds,
+        "climb": (F.col("altitude") - F.lag("altitude").over(order)) / seconds,
+        "jerk": F.abs(F.col("speed") - F.lag("speed").over(order)) / seconds})
+    style = steps.groupBy("recording_id").agg(
+        F.avg("speed").alias("speed_mean"), F.stddev_pop("speed").alias("speed_sd"),
+        F.avg(F.abs("turn")).alias("turn_mean"), F.stddev_pop("turn").alias("turn_sd"),
+        F.abs(F.avg("turn")).alias("turn_net"), F.stddev_pop("altitude").alias("altitude_sd"),
+        F.avg(F.abs("climb")).alias("climb_mean"), (F.stddev_pop("latitude") * 111320).alias("north_sd"),
+        (F.stddev_pop("longitude") * 111320 * F.cos(F.radians(F.avg("latitude")))).alias("east_sd"),
+        F.avg("jerk").alias("jerk_mean"), F.count(F.lit(1)).cast("double").alias("fixes"))
+    return recordings.drop("fixes").join(style, "recording_id", "left").fillna(0.0, MOTION_FEATURES)
+
+
+def flight_mode_classifier(recordings: DataFrame, split_at=SPLIT_AT, seed: int = 7) -> DataFrame:
+    """Infer the reported flight mode from the motion recorded around each
+    state report: a random forest trained on excerpts before ``split_at``
+    whose mode is a known one in any letter case, applied to every later one.
+
+    Returns recording_id, drone_id, reported_at, the reported flight_mode,
+    predicted_mode and the model's confidence in it.
     """
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import IndexToString, StringIndexer
 
-    rows = motion_at_reports(state, gps).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = recorded_motion(recordings).withColumn("mode", F.lower("flight_mode"))
     split = ts_lit(split_at)
-    train = rows.filter((F.col("time") < split) & F.col("flight_mode").isin(*KNOWN_MODES))
-    test = rows.filter(F.col("time") >= split)
-    indexer = StringIndexer(inputCol="flight_mode", outputCol="label", handleInvalid="keep").fit(train)
+    train = rows.filter((F.col("reported_at") < split) & F.col("mode").isin(*KNOWN_MODES))
+    indexer = StringIndexer(inputCol="mode", outputCol="label", handleInvalid="keep").fit(train)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=MOTION_FEATURES, outputCol="features"),
         RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=40, maxDepth=8, seed=seed),
     ]).fit(indexer.transform(train))
-    out = model.transform(test)
+    out = model.transform(rows.filter(F.col("reported_at") >= split))
     out = IndexToString(inputCol="prediction", outputCol="predicted_mode", labels=indexer.labels).transform(out)
-    return out.select("drone_id", "time", "flight_mode", "predicted_mode",
+    return out.select("recording_id", "drone_id", "reported_at", "flight_mode", "predicted_mode",
                       F.array_max(vector_to_array("probability")).alias("confidence"))
 
 
 def run_flight_mode_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    return flight_mode_classifier(tables.read_state(spark, folder), tables.read_gps(spark, folder))
+    return flight_mode_classifier(spark.read.parquet(f"{folder}/flight_recordings.parquet"))
 
 
 # ---------------------------------------------------------------- motion anomalies
@@ -195,12 +188,12 @@ def telemetry_anomaly_scores(gps: DataFrame, accuracy: int = 10_000) -> DataFram
     frame = dead_reckoning_frame(gps, keep_first=True)
     rows = frame.select("drone_id", "time", *ANOMALY_MEASURES)
     med = rows.agg(*[F.percentile_approx(m, 0.5, accuracy).alias(m) for m in ANOMALY_MEASURES]).collect()[0]
-    mad = rows.agg(*[F.percentile_approx(F.abs(F.col(m) - F.lit(med[m])), 0.5, accuracy).alias(m)
+    mad = rows.agg(*[F.percentile_approx(F.abs(F.col(m) - F.lit(float(med[m] or 0.0))), 0.5, accuracy).alias(m)
                      for m in ANOMALY_MEASURES]).collect()[0]
     zs = []
     for m in ANOMALY_MEASURES:
         scale = max(1.4826 * float(mad[m] or 0.0), 1e-9)
-        zs.append(F.struct((F.abs(F.col(m) - F.lit(float(med[m]))) / F.lit(scale)).alias("z"), F.lit(m).alias("field")))
+        zs.append(F.struct((F.abs(F.col(m) - F.lit(float(med[m] or 0.0))) / F.lit(scale)).alias("z"), F.lit(m).alias("field")))
     top = F.greatest(*zs)
     return rows.select("drone_id", "time", top["z"].alias("score"), top["field"].alias("top_field"), "error_m")
 

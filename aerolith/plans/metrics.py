@@ -84,26 +84,20 @@ def active_drones_by_bucket(gps: DataFrame, width, start, end) -> DataFrame:
                .orderBy("bucket"))
 
 
-def approx_active_drones_by_bucket(gps: DataFrame, width, start, end,
-                                   rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
-    """Distinct drones per bucket from HyperLogLog++ sketches.
-
-    Sketches merge map-side, so the shuffle carries one small sketch per
-    bucket and task instead of every ``(bucket, drone)`` pair.  Buckets whose
-    estimate is at most ``exact_below`` are recounted exactly from the
-    ``(bucket, drone)`` pairs of those buckets alone, so small buckets are
-    exact and large ones cost a sketch.
+def approx_active_drones_by_bucket(gps: DataFrame, width, start, end, lg_entries: int = 12) -> DataFrame:
+    """Distinct drones per bucket from theta sketches.
+
+    Sketches merge map-side, so the shuffle carries one sketch per bucket and
+    task instead of every ``(bucket, drone)`` pair.  A sketch keeps up to
+    ``2**lg_entries`` hashes: fewer drones are counted exactly, more with a
+    standard error of about ``2**(-lg_entries / 2)``.
     """
     w = parse_width(width)
-    rows = (gps.filter(in_range(F.col("time"), start, end))
-               .select(bucket_start(F.col("time"), w).alias("bucket"), "drone_id"))
-    approx = rows.groupBy("bucket").agg(F.approx_count_distinct("drone_id", rsd).alias("approx"))
-    small = approx.filter(F.col("approx") <= exact_below).select("bucket")
-    exact = (rows.join(small, "bucket", "left_semi")
-                 .groupBy("bucket").agg(F.count_distinct("drone_id").alias("exact")))
-    return (approx.join(exact, "bucket", "left")
-                  .select("bucket", F.coalesce("exact", "approx").cast("long").alias("drone_count"))
-                  .orderBy("bucket"))
+    drone = F.concat(F.lit("."), "drone_id")  # sketches skip empty text, which is an id here
+    return (gps.filter(in_range(F.col("time"), start, end))
+               .groupBy(bucket_start(F.col("time"), w).alias("bucket"))
+               .agg(F.theta_sketch_estimate(F.theta_sketch_agg(drone, lg_entries)).alias("drone_count"))
+               .orderBy("bucket"))
 
 
 def event_type_pivot_by_day(events: DataFrame) -> DataFrame:

@@ -373,6 +373,12 @@ def flight_end_positions(gps: DataFrame, gap_seconds: float = 300.0) -> DataFram
                           F.col("_e")["latitude"].alias("latitude"), F.col("_e")["longitude"].alias("longitude")))
 
 
+def mean_longitude(longitude: Column) -> Column:
+    """Mean direction of longitudes in degrees, right across the antimeridian."""
+    angle = F.radians(longitude)
+    return F.degrees(F.atan2(F.avg(F.sin(angle)), F.avg(F.cos(angle))))
+
+
 def landing_site_clusters(gps: DataFrame, cell_m: float = 200.0, gap_seconds: float = 300.0) -> DataFrame:
     """Landing sites: flight end positions grouped by grid-cell linkage.
 
@@ -404,7 +410,7 @@ def landing_site_clusters(gps: DataFrame, cell_m: float = 200.0, gap_seconds: fl
         .select("cell", F.coalesce("label", "cell").alias("site"))
     return (cells.join(site_of, "cell")
                  .groupBy("site")
-                 .agg(F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude"),
+                 .agg(F.avg("latitude").alias("latitude"), mean_longitude(F.col("longitude")).alias("longitude"),
                       F.count(F.lit(1)).alias("landings"), F.count_distinct("drone_id").alias("drones"),
                       F.min("flight_end").alias("first_landing"), F.max("flight_end").alias("last_landing")))
 

@@ -3,7 +3,10 @@ held-out ranking quality of the connection-loss forecast."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import functions as F
 
 from aerolith.plans import learn
 from aerolith.sources import tables
@@ -42,14 +45,23 @@ def test_anomaly_scores_cover_every_fix(spark, sf001):
     assert scores.count() == gps.count()
     assert scores.filter("score < 0 or score is null").count() == 0
     assert {r.top_field for r in scores.select("top_field").distinct().collect()} <= set(ANOMALY_MEASURES)
-    # The fix with the largest dead-reckoning miss scores at least as high as that miss's z-score ranks.
-    top = scores.orderBy(scores.score.desc()).first()
-    assert top.score >= scores.agg({"score": "avg"}).first()[0]
+    # A made-up steady track with one far jump: the jump or the fix after it ranks first.
+    start = dt.datetime(2026, 4, 8, tzinfo=dt.timezone.utc)
+    track = [("jumper", start + dt.timedelta(seconds=i), 10.0 + (5.0 if i == 50 else 0.0), 20.0, 100.0, *[0.0] * 6)
+             for i in range(100)]
+    mixed = learn.telemetry_anomaly_scores(gps.unionByName(spark.createDataFrame(track, gps.schema)))
+    top = mixed.filter("drone_id = 'jumper'").orderBy(F.col("score").desc()).first()
+    assert top.time.replace(tzinfo=None) in {(start + dt.timedelta(seconds=s)).replace(tzinfo=None) for s in (50, 51)}
+    assert top.score > 100
+
+
+def test_anomaly_scores_of_no_fixes(spark, sf001):
+    assert learn.telemetry_anomaly_scores(tables.read_gps(spark, sf001).limit(0)).count() == 0
 
 
-def test_flight_mode_classifier_scores_later_reports(spark, sf001):
-    out = learn.run_flight_mode_classifier(spark, sf001).cache()
-    assert out.filter("time < timestamp'2026-04-27 00:00:00'").count() == 0
-    assert {r.predicted_mode for r in out.select("predicted_mode").distinct().collect()} <= set(learn.KNOWN_MODES)
-    assert out.filter("confidence < 0 or confidence > 1").count() == 0
-    assert out.count() > 0
+def test_flight_mode_classifier_beats_the_most_common_mode(spark, data_root):
+    out = learn.run_flight_mode_classifier(spark, f"{data_root}/sf0.1").toPandas()
+    assert (out.reported_at >= "2026-04-27").all() and out.recording_id.is_unique
+    known = out[out.flight_mode.isin(learn.KNOWN_MODES)]
+    right = (known.flight_mode == known.predicted_mode).mean()
+    assert right > known.flight_mode.value_counts(normalize=True).max() + 0.2
