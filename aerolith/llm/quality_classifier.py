@@ -54,15 +54,18 @@ def document_statistics(column: pa.Array) -> np.ndarray:
     return np.stack(columns, 1)
 
 
-def fit_quality(labelled: DataFrame, max_rows: int = 20_000) -> BoostedTrees:
-    """Train on ``labelled`` (text, label 0 or 1), of which the caller bounds the rows by ``max_rows``."""
+def fit_quality(labelled: DataFrame) -> BoostedTrees:
+    """Train on ``labelled`` (text, label 0 or 1), a bounded sample such as ``training_rows`` gives.
+
+    The driver gets the rows' features, not their texts.
+    """
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             rows = pa.array(list(document_statistics(batch["text"])), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([batch["label"], rows], names=["label", "features"])
 
-    rows = labelled.limit(max_rows).mapInArrow(features, "label int, features array<double>").collect()
+    rows = labelled.mapInArrow(features, "label int, features array<double>").collect()
     x = np.array([r.features for r in rows]).reshape(-1, N_FEATURES)
     y = np.array([r.label for r in rows], float)
     order = np.lexsort((*x.T, y))  # the order of arrival must not change the model
