@@ -148,7 +148,7 @@ def run_result_json_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    return snapshot_as_of(tables.read_gps(spark, folder), tables.read_state(spark, folder))
+    return snapshot_as_of(tables.read_gps(spark, folder, end=DEFAULT_AS_OF), tables.read_state(spark, folder, end=DEFAULT_AS_OF))
 
 
 def run_stale_drones(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,19 +156,19 @@ def run_stale_drones(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_gps_range(spark: SparkSession, folder: str) -> DataFrame:
-    return gps_range(tables.read_gps(spark, folder), DEFAULT_DRONE, DEFAULT_START, DEFAULT_END)
+    return gps_range(tables.read_gps(spark, folder, DEFAULT_START, DEFAULT_END), DEFAULT_DRONE, DEFAULT_START, DEFAULT_END)
 
 
 def run_state_range(spark: SparkSession, folder: str) -> DataFrame:
-    return state_range(tables.read_state(spark, folder), DEFAULT_DRONE, DEFAULT_START, DEFAULT_END)
+    return state_range(tables.read_state(spark, folder, DEFAULT_START, DEFAULT_END), DEFAULT_DRONE, DEFAULT_START, DEFAULT_END)
 
 
 def run_drone_events_range(spark: SparkSession, folder: str) -> DataFrame:
-    return drone_events_range(tables.read_events(spark, folder), DEFAULT_DRONE, DEFAULT_START, DEFAULT_END)
+    return drone_events_range(tables.read_events(spark, folder, DEFAULT_START, DEFAULT_END), DEFAULT_DRONE, DEFAULT_START, DEFAULT_END)
 
 
 def run_fleet_events_range(spark: SparkSession, folder: str) -> DataFrame:
-    return fleet_events_range(tables.read_events(spark, folder), DEFAULT_START, DEFAULT_END)
+    return fleet_events_range(tables.read_events(spark, folder, DEFAULT_START, DEFAULT_END), DEFAULT_START, DEFAULT_END)
 
 
 def run_latest_gps_for_drone(spark: SparkSession, folder: str) -> DataFrame:

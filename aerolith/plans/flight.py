@@ -94,16 +94,20 @@ def _outside(c: Column, lo, lo_inc, hi, hi_inc) -> Column:
     return cond
 
 
-def envelope_violations(gps: DataFrame, limits: dict | None = None) -> DataFrame:
-    """One row per GPS measure outside its flight-envelope limits."""
+def measures_outside(limits: dict | None = None) -> Column:
+    """The GPS measures of a row outside their flight-envelope limits, as (field, value) structs."""
     lim = dict(DEFAULT_LIMITS)
     lim.update(limits or {})
     bad = [
         F.when(_outside(F.col(f), *lim[f]), F.struct(F.lit(f).alias("field"), F.col(f).alias("value")))
         for f in GPS_MEASURES if f in lim
     ]
-    arr = F.filter(F.array(*bad), lambda x: x.isNotNull())
-    return (gps.select("drone_id", "time", arr.alias("_bad"))
+    return F.filter(F.array(*bad), lambda x: x.isNotNull())
+
+
+def envelope_violations(gps: DataFrame, limits: dict | None = None) -> DataFrame:
+    """One row per GPS measure outside its flight-envelope limits."""
+    return (gps.select("drone_id", "time", measures_outside(limits).alias("_bad"))
                .filter(F.size("_bad") > 0)
                .select("drone_id", "time", F.inline("_bad")))
 
@@ -314,7 +318,8 @@ def battery_empty_forecast(state: DataFrame, low: float = 20.0, n: int = 30,
                            gap_seconds: float = 600.0) -> DataFrame:
     """Minutes until each drone's battery reaches ``low``, from a least-squares
     line over the last ``n`` reports of its current run (reports with no gap
-    above ``gap_seconds``).  Zero readings are absent values and skipped."""
+    above ``gap_seconds``).  Zero readings are absent values and skipped; a
+    drone with no other reading keeps a row of nulls."""
     from pyspark.sql import Window
 
     nz = state.filter(F.col("battery_pct") != 0)
@@ -347,7 +352,8 @@ def battery_empty_forecast(state: DataFrame, low: float = 20.0, n: int = 30,
     lp = F.col("last_pct")
     mins = (F.when(lp <= F.lit(float(low)), F.lit(0.0))
              .when(F.col("slope") < 0, (lp - F.lit(float(low))) / (-F.col("slope"))))
-    return out.withColumn("minutes_to_low", mins)
+    every = state.select("drone_id").distinct()
+    return every.join(out.withColumn("minutes_to_low", mins), "drone_id", "left")
 
 
 # ---------------------------------------------------------------- jobs
@@ -475,7 +481,7 @@ WITH nz AS (
 )
 SELECT drone_id, last_time, last_pct, slope,
   CASE WHEN last_pct <= 20 THEN 0.0 WHEN slope < 0 THEN (last_pct - 20) / (-slope) END AS minutes_to_low
-FROM fit
+FROM (SELECT DISTINCT drone_id FROM drone_state) LEFT JOIN fit USING (drone_id)
 """
 
 ENVELOPE_VIOLATIONS_SQL = """

@@ -28,7 +28,7 @@ from aerolith.schemas import (
     EVENT_COLUMNS, GPS_COLUMNS, STATE, STATE_COLUMNS,
     TOPIC_EVENTS, TOPIC_GPS, TOPIC_STATE, WIRE_FIELDS,
 )
-from aerolith.session import job_dir
+from aerolith.session import job_dir, shared_dir
 from aerolith.sources import tables, versioned
 
 OUTCOMES = ["ok", "bad_json", "bad_type", "bad_timestamp"]
@@ -202,39 +202,51 @@ def payload_field_extract(events: DataFrame) -> DataFrame:
     )
 
 
-def ingest_batch(wire: DataFrame, root: str, batch_id: str) -> DataFrame:
-    """Decode a batch of messages and store it.
+LEDGER = "msg_id long, topic string, outcome string, time timestamp, batch string"
+
+
+def store_messages(wire: DataFrame, root: str, batch_id: str) -> None:
+    """Decode messages once and store them under ``root``.
 
-    Writes ``gps``, ``state`` and ``events`` under ``root`` partitioned by UTC
-    day (and by batch, so that storing the same batch again replaces it and
-    adds no rows), and the rejects with their reason to ``quarantine``.
-    Returns the per-message ledger read back from ``ledger``.  The decoded
-    batch is persisted once and feeds all five writes.
+    ``gps``, ``state`` and ``events`` get the accepted rows, ``rejects`` the
+    others with their reason and ``ledger`` the outcome of every message, all
+    partitioned by UTC day and by batch.  Storing the same batch again replaces
+    it and adds no rows.
     """
     decoded = decode(wire).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ok = decoded.filter(F.col("outcome") == "ok")
-        tables.append_by_day(ok.filter(F.col("topic") == TOPIC_GPS).select(*GPS_COLUMNS),
-                             os.path.join(root, "gps"), batch_id)
-        tables.append_by_day(ok.filter(F.col("topic") == TOPIC_STATE).select(*STATE_COLUMNS),
-                             os.path.join(root, "state"), batch_id)
-        tables.append_by_day(ok.filter(F.col("topic") == TOPIC_EVENTS).select(*EVENT_COLUMNS),
-                             os.path.join(root, "events"), batch_id)
+        for topic, name, columns in [(TOPIC_GPS, "gps", GPS_COLUMNS), (TOPIC_STATE, "state", STATE_COLUMNS),
+                                     (TOPIC_EVENTS, "events", EVENT_COLUMNS)]:
+            tables.append_by_day(ok.filter(F.col("topic") == topic).select(*columns), os.path.join(root, name), batch_id)
         rejects = decoded.filter(F.col("outcome") != "ok").select(
             "msg_id", "topic", "value", F.col("outcome").alias("reason"), "broker_time")
-        tables.append_by_day(rejects, os.path.join(root, "quarantine"), batch_id, time_col="broker_time")
+        tables.append_by_day(rejects, os.path.join(root, "rejects"), batch_id, time_col="broker_time")
         tables.append_by_day(decoded.select("msg_id", "topic", "outcome", "time", "broker_time"),
                              os.path.join(root, "ledger"), batch_id, time_col="broker_time")
     finally:
         decoded.unpersist()
-    spark = wire.sparkSession
-    schema = T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("topic", T.StringType()),
-                           T.StructField("outcome", T.StringType()), T.StructField("time", T.TimestampType()),
-                           T.StructField("batch", T.StringType())])
-    led = tables.read_parquet_or_empty(spark, os.path.join(root, "ledger"), schema)
+
+
+def read_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The outcome of every stored message, with its batch."""
+    return tables.read_parquet_or_empty(spark, os.path.join(root, "ledger"), T.DataType.fromDDL(LEDGER))
+
+
+def ingest_batch(wire: DataFrame, root: str, batch_id: str) -> DataFrame:
+    """Store a batch of messages (see :func:`store_messages`) and return its part of the ledger."""
+    store_messages(wire, root, batch_id)
+    led = read_ledger(wire.sparkSession, root)
     return led.filter(F.col("batch") == F.lit(batch_id)).select("msg_id", "topic", "outcome", "time")
 
 
+def batch_name(wire: DataFrame) -> str:
+    """A name that depends on the messages alone, so a rerun over the same ones replaces their batch."""
+    total = F.sum(F.xxhash64(*wire.columns).cast("decimal(38,0)"))
+    row = wire.agg(F.count(F.lit(1)).alias("n"), total.alias("total")).first()
+    return f"{row.n}-{row.total or 0}"
+
+
 def ingest_reject_summary(wire: DataFrame) -> DataFrame:
     """Messages per UTC day of broker time, topic and outcome, with each
     outcome's share of that day and topic."""
@@ -329,7 +341,9 @@ def run_payload_field_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_topic_ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest_batch(tables.spread(tables.read_wire(spark, folder)), job_dir(spark, "topic_ingest_batch"), "wire_messages")
+    """Store all topic messages in the shared telemetry store; a rerun over the same messages adds no rows."""
+    wire = tables.read_wire(spark, folder)
+    return ingest_batch(tables.spread(wire), os.path.join(shared_dir(spark), "telemetry"), batch_name(wire))
 
 
 def run_ingest_reject_summary(spark: SparkSession, folder: str) -> DataFrame:

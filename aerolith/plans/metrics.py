@@ -169,11 +169,11 @@ def run_connected_drone_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_event_count_by_type(spark: SparkSession, folder: str) -> DataFrame:
-    return event_count_by_type(tables.read_events(spark, folder), DEFAULT_START, DEFAULT_END)
+    return event_count_by_type(tables.read_events(spark, folder, DEFAULT_START, DEFAULT_END), DEFAULT_START, DEFAULT_END)
 
 
 def run_battery_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return battery_stats(tables.read_state(spark, folder), DEFAULT_START, DEFAULT_END)
+    return battery_stats(tables.read_state(spark, folder, DEFAULT_START, DEFAULT_END), DEFAULT_START, DEFAULT_END)
 
 
 def run_time_bucket_assign(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,15 +181,15 @@ def run_time_bucket_assign(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_activity_by_bucket(spark: SparkSession, folder: str) -> DataFrame:
-    return activity_by_bucket(tables.read_gps(spark, folder), DEFAULT_WIDTH, DEFAULT_START, DEFAULT_END)
+    return activity_by_bucket(tables.read_gps(spark, folder, DEFAULT_START, DEFAULT_END), DEFAULT_WIDTH, DEFAULT_START, DEFAULT_END)
 
 
 def run_active_drones_by_bucket(spark: SparkSession, folder: str) -> DataFrame:
-    return active_drones_by_bucket(tables.read_gps(spark, folder), DEFAULT_WIDTH, DEFAULT_START, DEFAULT_END)
+    return active_drones_by_bucket(tables.read_gps(spark, folder, DEFAULT_START, DEFAULT_END), DEFAULT_WIDTH, DEFAULT_START, DEFAULT_END)
 
 
 def run_approx_active_drones_by_bucket(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_active_drones_by_bucket(tables.read_gps(spark, folder), DEFAULT_WIDTH,
+    return approx_active_drones_by_bucket(tables.read_gps(spark, folder, DEFAULT_START, DEFAULT_END), DEFAULT_WIDTH,
                                           DEFAULT_START, DEFAULT_END)
 
 

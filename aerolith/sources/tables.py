@@ -13,16 +13,31 @@ from aerolith.functions.timefn import parse_instant, ts_lit, utc_day
 from aerolith.schemas import TABLES
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One stored table (``<folder>/<name>.parquet``) with its declared schema.
+# Folder of each table in a store written by ingest, partitioned by UTC day.
+DAY_FOLDERS = {"gps": "gps", "drone_state": "state", "drone_events": "events"}
 
+
+def read_table(spark: SparkSession, folder: str, name: str, start=None, end=None) -> DataFrame:
+    """One stored table with its declared schema.
+
+    ``folder`` holds ``<name>.parquet``, or is a store that ingest wrote, with
+    one folder of day partitions for each table.  With ``start`` or ``end`` a
+    store lists and reads only the days between them; rows are not filtered.
     The schema is never inferred; filters and projections on the result are
     pushed into the Parquet scan.
     """
     from aerolith.functions.jsonfn import prepare
 
     prepare(spark)
-    return spark.read.schema(TABLES[name]).parquet(os.path.join(folder, f"{name}.parquet"))
+    flat, stored = (os.path.join(folder, x) for x in (f"{name}.parquet", DAY_FOLDERS.get(name, name)))
+    if name not in DAY_FOLDERS or not path_exists(spark, stored) or path_exists(spark, flat):
+        return spark.read.schema(TABLES[name]).parquet(flat)
+    df = read_by_day(spark, stored, TABLES[name])
+    if start is not None:
+        df = df.filter(F.col("day") >= F.lit(day_literal(start)))
+    if end is not None:
+        df = df.filter(F.col("day") <= F.lit(day_literal(end)))
+    return df.select(*TABLES[name].fieldNames())
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -36,16 +51,16 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_gps(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "gps")
+def read_gps(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    return read_table(spark, folder, "gps", start, end)
 
 
-def read_state(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "drone_state")
+def read_state(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    return read_table(spark, folder, "drone_state", start, end)
 
 
-def read_events(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "drone_events")
+def read_events(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    return read_table(spark, folder, "drone_events", start, end)
 
 
 def read_wire(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolith.functions.timefn import (
@@ -15,10 +18,9 @@ from aerolith.functions.timefn import (
 from aerolith.plans import ingest
 from aerolith.plans.fleet import SNAPSHOT_COLUMNS
 from aerolith.plans.flight import state_alerts
+from aerolith.schemas import EVENT_COLUMNS, GPS, GPS_COLUMNS, STATE_COLUMNS
+from aerolith.sources import tables
 from aerolith.sources.versioned import write_version
-from aerolith.schemas import (
-    EVENT_COLUMNS, GPS_COLUMNS, STATE_COLUMNS, TOPIC_EVENTS, TOPIC_GPS, TOPIC_STATE,
-)
 
 FULL_START = "2026-04-06T00:00:00Z"
 FULL_END = "2026-05-04T00:00:00Z"
@@ -59,66 +61,18 @@ def upsert_batch(batch: DataFrame, epoch_id: int, path: str, keys: Sequence[str]
 
 # ---------------------------------------------------------------- ingest
 
-def ingest_micro_batch(batch: DataFrame, epoch_id: int, topic: str | None, name: str, columns,
-                       root: str) -> None:
-    """Store one micro-batch of one topic: decode it once, then write its
-    accepted rows to the topic's table, its rejects to ``rejects`` and every
-    message's outcome to ``ledger``, all partitioned by day and by the
-    micro-batch.  Writes replace only this micro-batch's partitions, so a
-    replay after a failure rewrites the same rows instead of adding them."""
-    from pyspark import StorageLevel
-
-    from aerolith.sources import tables
-
-    decoded = ingest.decode(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        batch_id = f"{name}-{epoch_id:010d}"
-        if columns:
-            ok = decoded.filter(F.col("outcome") == "ok").select(*columns)
-            tables.append_by_day(ok, os.path.join(root, name), batch_id)
-        rejects = decoded.filter(F.col("outcome") != "ok").select(
-            "msg_id", "topic", "value", F.col("outcome").alias("reason"), "broker_time")
-        tables.append_by_day(rejects, os.path.join(root, "rejects"), batch_id, time_col="broker_time")
-        led = decoded.select("msg_id", "topic", "outcome", "time", "broker_time")
-        tables.append_by_day(led, os.path.join(root, "ledger"), batch_id, time_col="broker_time")
-    finally:
-        decoded.unpersist()
-
-
-def stream_ingest(wire: DataFrame, root: str, checkpoint_root: str,
-                  trigger: dict | None = None) -> list[StreamingQuery]:
+def stream_ingest(wire: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Continuously decode a message stream into day-partitioned gps, state
     and events tables, a reject sink and a per-message ledger.
 
-    One checkpointed query per table, each reading only its topic's messages
-    and decoding each micro-batch once for all of its outputs.  Outputs are
-    keyed by the micro-batch, so a restart from the checkpoint neither loses
-    nor repeats rows.  There is no watermark: late messages are stored.
-    Messages posted to any other topic cannot be decoded; a fourth query
-    records them in the ledger and the reject sink.
+    One query reads and decodes each micro-batch once for all sinks.  Outputs
+    are keyed by the micro-batch, so a restart from the checkpoint neither
+    loses nor repeats rows.  There is no watermark: late messages are stored.
     """
-    trig = trigger or {"availableNow": True}
-    queries = []
-    for topic, name, cols in [(TOPIC_GPS, "gps", GPS_COLUMNS), (TOPIC_STATE, "state", STATE_COLUMNS),
-                              (TOPIC_EVENTS, "events", EVENT_COLUMNS)]:
-        def write(df, epoch, topic=topic, name=name, cols=cols):
-            ingest_micro_batch(df, epoch, topic, name, cols, root)
-
-        q = (wire.filter(F.col("topic") == topic).writeStream
-                 .foreachBatch(write)
-                 .option("checkpointLocation", os.path.join(checkpoint_root, name))
-                 .trigger(**trig).start())
-        queries.append(q)
-
-    def write_other(df, epoch):
-        ingest_micro_batch(df, epoch, None, "other", None, root)
-
-    known = [TOPIC_GPS, TOPIC_STATE, TOPIC_EVENTS]
-    queries.append(wire.filter(~F.col("topic").isin(*known)).writeStream
-                       .foreachBatch(write_other)
-                       .option("checkpointLocation", os.path.join(checkpoint_root, "other"))
-                       .trigger(**trig).start())
-    return queries
+    return (wire.writeStream
+            .foreachBatch(lambda df, epoch: ingest.store_messages(df, root, f"stream-{epoch:010d}"))
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 # ---------------------------------------------------------------- live views
@@ -288,6 +242,32 @@ def dedup_stream(df: DataFrame, lateness="10m", time_col: str = "time") -> DataF
     return df.withWatermark(time_col, f"{lat_s} seconds").dropDuplicatesWithinWatermark()
 
 
+def store_new_rows(batch: DataFrame, epoch_id: int, path: str) -> None:
+    """Append the rows of a micro-batch that the day-partitioned table at ``path`` doesn't hold yet.
+
+    The table itself remembers what was seen, so copies are found however late
+    they come.  Only the batch's days are read, and a replayed batch replaces
+    its own rows.
+    """
+    spark, columns = batch.sparkSession, batch.columns
+    fresh, batch_id = batch.distinct(), f"{epoch_id:010d}"
+    if tables.path_exists(spark, path):
+        days = [r.day for r in batch.select(utc_day(F.col("time")).alias("day")).distinct().collect()]
+        schema = T.StructType([*batch.schema.fields, T.StructField("day", T.DateType()), T.StructField("batch", T.StringType())])
+        stored = spark.read.schema(schema).parquet(path).filter(F.col("day").isin(days) & (F.col("batch") < batch_id))
+        stored = stored.select(*[F.col(c).alias(f"stored_{c}") for c in columns])
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in columns])
+        fresh = fresh.join(stored, same, "left_anti")
+    tables.append_by_day(fresh, path, batch_id)
+
+
+def run_dedup_stream(rows: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Continuously append the first copy of every streamed row to the table at ``path``."""
+    return (rows.writeStream.foreachBatch(lambda df, epoch: store_new_rows(df, epoch, path))
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
 # ---------------------------------------------------------------- jobs
 
 def _await(queries) -> None:
@@ -310,14 +290,17 @@ def run_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     from aerolith.streaming.sources import table_stream
 
     root, ck = _paths(spark, "stream_ingest")
-    from aerolith.sources.tables import read_parquet_or_empty
-
     _await(stream_ingest(table_stream(spark, folder, "wire_messages"), root, ck))
-    from pyspark.sql import types as T
+    return ingest.read_ledger(spark, root).drop("batch")
 
-    schema = T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("topic", T.StringType()),
-                           T.StructField("outcome", T.StringType()), T.StructField("time", T.TimestampType())])
-    return read_parquet_or_empty(spark, os.path.join(root, "ledger"), schema)
+
+def run_stream_dedup_retries(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the stored fixes into a table without the identical copies that retried posts leave."""
+    from aerolith.streaming.sources import table_stream
+
+    path, ck = _paths(spark, "stream_dedup_retries")
+    _await(run_dedup_stream(table_stream(spark, folder, "gps"), path, ck))
+    return tables.read_parquet_or_empty(spark, path, GPS)
 
 
 def run_stream_fleet_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,6 +359,8 @@ def run_stream_flight_sessions(spark: SparkSession, folder: str) -> DataFrame:
 # Final results of the running views above, stated over the whole stored
 # table (views drone_state and drone_events): the stream must end equal to them.
 
+STREAM_DEDUP_RETRIES_SQL = "SELECT DISTINCT * FROM gps"
+
 STREAM_BATTERY_STATS_SQL = """
 SELECT drone_id, count(*) AS reports, min(battery_pct) AS min_pct, avg(battery_pct) AS avg_pct,
   max(battery_pct) AS max_pct

@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 from aerolith.schemas import TABLES
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A stored table read as a stream of its Parquet files, oldest first.
+def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = 1000) -> DataFrame:
+    """A stored table read as a stream of its Parquet files, oldest first, up to ``max_files`` in a micro-batch.
 
     ``folder`` may hold one ``<name>.parquet`` file or a ``<name>.parquet``
     folder that producers keep adding files to.

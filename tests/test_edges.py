@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolith import session
-from aerolith.plans import ingest, quality, requests, spatial
+from aerolith.plans import fleet, flight, ingest, quality, requests, spatial
 from aerolith.sources import tables, versioned
 from aerolith.streaming import jobs
 
@@ -62,3 +62,61 @@ def test_a_cluster_needs_a_shared_folder():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         session.shared_dir(Session())
+
+
+def test_queries_read_what_ingest_stores(spark, sf001, tmp_path):
+    root = str(tmp_path / "store")
+    wire = tables.read_wire(spark, sf001)
+    ingest.ingest_batch(wire, root, "one")
+    decoded = ingest.decode_events(wire).drop("msg_id")
+    got = fleet.run_fleet_events_range(spark, root)
+    want = fleet.fleet_events_range(decoded, fleet.DEFAULT_START, fleet.DEFAULT_END)
+    assert got.collect() == want.collect() and got.count() > 0
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+
+
+def test_the_same_messages_make_the_same_batch(spark, sf001):
+    wire = tables.read_wire(spark, sf001)
+    assert ingest.batch_name(wire) == ingest.batch_name(wire.repartition(3)) != ingest.batch_name(wire.limit(10))
+
+
+def test_a_drone_with_only_zero_batteries_keeps_a_row(spark, sf001):
+    state = tables.read_state(spark, sf001).limit(5).withColumns({"drone_id": F.lit("zero"), "battery_pct": F.lit(0.0)})
+    assert [tuple(r) for r in flight.battery_empty_forecast(state).collect()] == [("zero", None, None, None, None)]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_history_calls_get_the_rows_of_their_own_range_query(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    state, events = tables.read_state(spark, folder), tables.read_events(spark, folder)
+    found: dict = {}
+    for r in requests.run_history_requests_batch(spark, folder).collect():
+        found.setdefault((r.request_id, r.route), []).append(r)
+    calls = requests.parse_requests(tables.read_requests(spark, folder)).where("valid and from_time is not null").collect()
+    all_events, all_state = events.toPandas(), state.toPandas()
+    names = {"/api/drones/{id}/state": "state", "/api/drones/{id}/events": "events", "/api/events": "fleet_events"}
+    counted = 0
+    for c in (c for c in calls if c.route in names):
+        rows = all_state if names[c.route] == "state" else all_events
+        inside = (rows.time >= c.from_time) & (rows.time <= c.to_time)
+        if c.drone_id is not None:
+            inside &= rows.drone_id == c.drone_id
+        want = sorted(rows[inside][["drone_id", "time"]].itertuples(index=False, name=None))
+        assert sorted((r.drone_id, r.time) for r in found.pop((c.request_id, names[c.route]), [])) == want
+        counted += len(want)
+    assert not found and (counted > 0 or folder_name == "odd")
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_clean_store_splits_every_row_and_is_stable(spark, data_root, folder_name, tmp_path):
+    folder, one, two = f"{data_root}/{folder_name}", str(tmp_path / "one"), str(tmp_path / "two")
+    first = quality.clean_store(spark, folder, one)
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, quality.clean_store(spark, one, two).collect()))
+    for table, name in tables.DAY_FOLDERS.items():
+        rows = tables.read_table(spark, folder, table)
+        kept, aside = quality.clean_rows(rows)
+        copies = rows.join(aside, rows.columns, "left_anti").withColumn("drone_id", quality.canonical_id(F.col("drone_id")))
+        assert rows.count() == aside.count() + copies.count()
+        assert tables.read_table(spark, one, table).count() == kept.count() == copies.distinct().count()
+        assert tables.read_parquet_or_empty(spark, f"{one}/set_aside/{name}", aside.schema).count() == aside.count()

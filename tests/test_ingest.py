@@ -127,7 +127,7 @@ def test_batch_ingest_is_idempotent(spark, sf001, tmp_path):
     assert len(first) == wire.count()
     gps = spark.read.parquet(os.path.join(root, "gps"))
     assert gps.count() == ingest.decode_gps(wire).count()
-    q = spark.read.parquet(os.path.join(root, "quarantine"))
+    q = spark.read.parquet(os.path.join(root, "rejects"))
     assert q.count() == ingest.ingest_rejects(wire).count()
 
 

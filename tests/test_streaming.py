@@ -51,11 +51,9 @@ def test_stream_ingest_restart_equals_batch(spark, sf001, tmp_path):
     from aerolith.schemas import WIRE
 
     feed(parts[:2], src)
-    for q in jobs.stream_ingest(folder_stream(spark, src, WIRE, max_files=1), root, ck):
-        q.awaitTermination()
+    jobs.stream_ingest(folder_stream(spark, src, WIRE, max_files=1), root, ck).awaitTermination()
     feed(parts[2:], src)     # restart from the checkpoints with more input
-    for q in jobs.stream_ingest(folder_stream(spark, src, WIRE, max_files=1), root, ck):
-        q.awaitTermination()
+    jobs.stream_ingest(folder_stream(spark, src, WIRE, max_files=1), root, ck).awaitTermination()
     wire = tables.read_wire(spark, sf001)
     led = spark.read.parquet(os.path.join(root, "ledger")).select("msg_id", "topic", "outcome", "time")
     assert rows(led) == rows(ingest.ledger(ingest.decode(wire)))
@@ -184,3 +182,13 @@ def test_dedup_stream_removes_prompt_copies(spark, sf001, tmp_path):
     # Every distinct row survives; copies may remain only when they arrive late.
     assert rows(got.distinct()) == rows(distinct)
     assert got.count() <= tables.read_state(spark, sf001).count()
+
+
+def test_dedup_stream_keeps_every_reading_across_a_restart(spark, data_root, tmp_path):
+    parts = split_table(f"{data_root}/odd/gps.parquet", str(tmp_path / "parts"), 4)
+    src, path, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    for more in (parts[:2], parts[2:]):
+        feed(more, src)
+        jobs.run_dedup_stream(folder_stream(spark, src, GPS, max_files=1), path, ck).awaitTermination()
+    got = tables.read_parquet_or_empty(spark, path, GPS)
+    assert rows(got) == rows(tables.read_gps(spark, f"{data_root}/odd").distinct())
