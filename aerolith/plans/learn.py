@@ -5,7 +5,6 @@ GPS motion, motion anomaly scores and landing-site clusters."""
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from aerolith.functions.timefn import duration_micros, seconds_between, ts_lit
 from aerolith.operators.sequence import asof_attach, carry_forward, neighbor_rows
 from aerolith.schemas import STATE_COLUMNS
+from aerolith.session import shared_dir
 from aerolith.sources import tables
 
 SPLIT_AT = "2026-04-27T00:00:00Z"
@@ -36,13 +36,6 @@ def next_event_within(state: DataFrame, events: DataFrame, event_type: str, hori
     return j.drop("_rt").withColumn("label", F.coalesce(label, F.lit(0)).cast("int")).drop("_nx")
 
 
-def _category(c):
-    """Lower-cased category text; the empty text gets a visible name, since
-    feature metadata cannot hold an empty name."""
-    low = F.lower(c)
-    return F.when(low == "", F.lit("(empty)")).otherwise(low)
-
-
 def report_features(state: DataFrame) -> DataFrame:
     """Features from a report and the drone's earlier reports only: the
     previous report, and how long ago the drone last reported a live link."""
@@ -65,16 +58,14 @@ def report_features(state: DataFrame) -> DataFrame:
         (F.coalesce(F.col("p")["status"], F.lit("")) != F.col("status")).cast("double").alias("f_status_changed"),
         F.log1p(F.coalesce(since_up, F.lit(1e7))).alias("f_since_up"),
         F.log1p(F.coalesce(seconds_between(F.col("time"), F.col("_last_down")), F.lit(1e7))).alias("f_since_down"),
-        _category(F.col("status")).alias("_status_l"),
-        _category(F.col("flight_mode")).alias("_mode_l"),
     )
 
 
-# Model inputs.  Held-out checks (train before the split, score after) showed
-# that only link recency carries over between periods; battery, status, mode
-# and the previous report's values raised training fit and lowered held-out
-# AUC, so they are computed for inspection but left out of the model.
-FEATURES = ["f_since_down"]
+# Model inputs.  Six sets were compared on the two weeks before the default
+# split, each week scored by a model of the weeks before it: all inputs
+# together ranked best (areas under the ROC curve 0.75 and 0.98).
+FEATURES = ["f_connected", "f_battery", "f_vres", "f_prev_connected", "f_dt", "f_drop", "f_status_changed",
+            "f_since_up", "f_since_down"]
 
 
 def connection_loss_forecast(state: DataFrame, events: DataFrame, split_at=SPLIT_AT,
@@ -83,12 +74,13 @@ def connection_loss_forecast(state: DataFrame, events: DataFrame, split_at=SPLIT
     the drone reports a lost connection within the horizon, from a
     regularised logistic regression trained on the reports before it.
 
-    Features come from the report and the drone's earlier reports only; the
-    model uses the time since the drone last reported a dropped link.  The
-    feature table is computed once and persisted for training.
+    Features come from the report and the drone's earlier reports only.  They
+    carry over poorly between periods: on the weeks after the default split the
+    area under the ROC curve was 0.55, so don't act on single scores.
     """
+    shared_dir(state.sparkSession)
     labelled = report_features(next_event_within(state, events, "connection_lost", horizon_seconds))
-    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = labelled.select("drone_id", "time", "label", *FEATURES).checkpoint()
     split = ts_lit(split_at)
     train = labelled.filter(F.col("time") < split)
     test = labelled.filter(F.col("time") >= split)
@@ -103,9 +95,6 @@ def connection_loss_forecast(state: DataFrame, events: DataFrame, split_at=SPLIT
 
 
 def run_connection_loss_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    from aerolith.session import shared_dir
-
-    shared_dir(spark)
     return connection_loss_forecast(tables.read_state(spark, folder), tables.read_events(spark, folder))
 
 
