@@ -169,7 +169,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     of rows without an id have a null id.  Items that repeat an id must have one text.
     """
     shared_dir(docs.sparkSession)
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     items = benchmark.select(F.col(item_column).cast("long").alias("item"), F.col(item_text_column).alias("text"))
     index = texts.sparkSession.sparkContext.broadcast(index_passages(items, inverse_frequencies(texts)))
 
@@ -213,7 +213,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
             ids = batch["id"].take(pa.array([text for text, _ in found], pa.int64()))
             yield pa.RecordBatch.from_arrays([ids, pa.array([i for _, i in found], pa.int64()), pa.array(list(found.values()), pa.float64())], names=["id", "item", "common"])
 
-    return texts.mapInArrow(search, "id long, item long, common double").withColumnsRenamed({"id": id_column, "item": item_column})
+    return texts.mapInArrow(search, f"id {texts.schema['id'].dataType.simpleString()}, item long, common double").withColumnsRenamed({"id": id_column, "item": item_column})
 
 
 def run_decontamination(spark: SparkSession, folder: str) -> DataFrame:

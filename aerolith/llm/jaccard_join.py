@@ -19,7 +19,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.llm.arrow_text import small_batches, text_bytes, word_codes, words
@@ -71,6 +71,11 @@ def shingles(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[whole], np.append(0, np.cumsum(np.maximum(np.diff(firsts) - n + 1, 0)))
 
 
+def text_digest(text: str) -> Column:
+    """Names a text by its bytes; null counts as empty."""
+    return F.md5(F.coalesce(text, F.lit("")).cast("binary"))
+
+
 def signatures(texts: DataFrame, n: int) -> DataFrame:
     """The MinHash signature (16 bits a value) of each text; null for texts of under ``n`` words."""
     odd = mix(np.arange(1, VALUES + 1, dtype=U64)) | U64(1)
@@ -209,25 +214,32 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Returns one row for each document: the id column, ``class_id`` (the least id that it is
     linked to directly or through others, its own if none), ``links`` (how many
-    different texts reach the threshold with its text) and ``copies`` (documents with
-    exactly its text).  Words stand between ASCII white space and are compared
-    unchanged.
+    different texts reach the threshold with its text), ``copies`` (documents with
+    exactly its text) and ``class_text``, the digest of the text that has the class's least id.  Words
+    stand between ASCII white space and are compared unchanged.
 
     Null counts as empty.  Texts of under ``n`` words are linked to exact copies alone.
-    Rows without an id are left out; repeated ids give repeated rows.  ``threshold``
+    Ids may repeat or be null: texts are told apart by their digests.  ``class_id`` is null if no
+    document of the class has an id; ``class_text`` names every class.  ``threshold``
     must be over 2/3.
     """
     shared_dir(docs.sparkSession)
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text")).where("id is not null")
-    signed = signatures(texts.select("id", "text", F.md5(F.col("text").cast("binary")).alias("digest")), n).checkpoint()
-    different = signed.groupBy("digest").agg(F.min_by("signature", "id").alias("signature"), F.min("id").alias("first"), F.count("*").alias("copies")).checkpoint()
-    groups = components(candidate_edges(different.where("signature is not null").select(F.col("first").alias("id"), "signature"), threshold))
-    verified = verified_links(texts, groups, n, threshold).checkpoint()
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"), text_digest(text_column).alias("digest"))
+    signed = signatures(texts, n).checkpoint()
+    different = signed.groupBy("digest").agg(F.first("signature").alias("signature"), F.min("id").alias("first"), F.count("*").alias("copies"))
+    different = different.withColumn("node", F.monotonically_increasing_id()).checkpoint()
+    groups = components(candidate_edges(different.where("signature is not null").select(F.col("node").alias("id"), "signature"), threshold))
+    # One copy of each text is kept before the shuffle, so a text with many copies costs no more than any other.
+    grouped = different.join(groups.select("node"), "node", "left_semi").select("digest", F.col("node").alias("id"))
+    once = texts.select("digest", "text").dropDuplicates(["digest"]).join(grouped, "digest").select("id", "text")
+    verified = verified_links(once, groups, n, threshold).checkpoint()
     classes = components(verified.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    links = verified.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links"))
-    found = different.join(links, "first", "left").join(classes.withColumnRenamed("node", "first"), "first", "left")
-    found = found.select("digest", F.coalesce("component", "first").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"), "copies")
-    return signed.select("id", "digest").join(found, "digest").select(F.col("id").alias(id_column), "class_id", "links", "copies")
+    links = verified.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("links"))
+    found = different.join(links, "node", "left").join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = F.struct(F.col("first").isNull(), "first", "digest")
+    named = found.groupBy("component").agg(F.min("first").alias("class_id"), F.min(least)["digest"].alias("class_text"))
+    found = found.join(named, "component").select("digest", "class_id", F.coalesce("links", F.lit(0)).alias("links"), "copies", "class_text")
+    return signed.select("id", "digest").join(found, "digest").select(F.col("id").alias(id_column), "class_id", "links", "copies", "class_text")
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

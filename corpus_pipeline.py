@@ -8,15 +8,15 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolith.llm.decontamination import find_leaks
-from aerolith.llm.jaccard_join import near_duplicates
+from aerolith.llm.jaccard_join import near_duplicates, text_digest
 from aerolith.llm.mixing import copies_to_take, word_count
 from aerolith.llm.quality_classifier import fit_quality, score_quality, training_rows
 from aerolith.llm.sharding import assign_shards
-from aerolith.session import shared_dir
+from aerolith.session import job_dir, shared_dir
 
 LEAST_QUALITY = 0.3
 SOURCE_WEIGHTS, MIX_SHARE = (3, 1, 2), 1.5
@@ -31,22 +31,31 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the least id of each class of near-duplicates."""
-    firsts = near_duplicates(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    """One row of each class of near-duplicates: the least id that has the class's first text."""
+    firsts = near_duplicates(docs).select(F.col("class_text").alias("digest")).distinct()
+    copies = Window.partitionBy("digest").orderBy(F.col("doc_id").asc_nulls_last(), *(c for c in docs.columns if c not in ("doc_id", "text")))
+    one = docs.withColumn("digest", text_digest("text")).withColumn("nth", F.row_number().over(copies)).where("nth = 1")
+    return one.join(firsts, "digest", "left_semi").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark item; texts are told apart by their digests, since ids may repeat or be null."""
+    named = docs.withColumn("digest", text_digest("text"))
+    leaks = find_leaks(named, spark.read.parquet(f"{folder}/benchmark.parquet"), id_column="digest").select("digest").distinct()
+    return named.join(leaks, "digest", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as its source's target weight asks for; repeats are repeated rows."""
-    taken = copies_to_take(docs.select(F.col("doc_id").alias("id"), "source", word_count("text").alias("size")), SOURCE_WEIGHTS, MIX_SHARE)
-    repeats = taken.where("copies > 0").select(F.col("id").alias("doc_id"), F.expr("sequence(1, copies)").alias("repeats"))
-    return docs.join(repeats, "doc_id").withColumn("repeat", F.explode("repeats")).select(docs.columns)
+    """Each document as often as its source's target weight asks for; repeats are repeated rows.
+
+    The rows are stored with a number each, by which they get their copies: ids may repeat or be null.
+    """
+    stored = job_dir(spark, "numbered")
+    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    taken = copies_to_take(rows.select(F.col("row").alias("id"), "source", word_count("text").alias("size")), SOURCE_WEIGHTS, MIX_SHARE)
+    repeats = taken.where("copies > 0").select(F.col("id").alias("row"), F.expr("sequence(1, copies)").alias("repeats"))
+    return rows.join(repeats, "row").withColumn("repeat", F.explode("repeats")).select(docs.columns)
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -24,3 +24,17 @@ def test_stages(spark, sf001):
 def test_run(spark, sf001):
     rows = corpus_pipeline.run(spark, sf001).collect()
     assert set(Counter(r.shard for r in rows)) == set(range(24))
+
+
+def test_null_and_repeated_ids(spark, sf001):
+    """Made-up texts: rows without an id and repeated rows are neither lost nor multiplied."""
+    texts = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[2]), (7, texts[2]), (7, texts[3])]
+    docs = spark.createDataFrame([(i, t, "en", "web") for i, t in rows], "doc_id long, text string, lang string, source string")
+    once = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, sf001)
+    assert sorted(r.text for r in once.collect()) == texts[:4]
+    leak = spark.read.parquet(f"{sf001}/benchmark.parquet").first().text
+    leaky = docs.union(spark.createDataFrame([(None, leak, "en", "web"), (7, leak, "en", "web")], docs.schema))
+    assert sorted(r.text for r in corpus_pipeline.drop_leaks(spark, leaky, sf001).collect()) == sorted(t for _, t in rows)
+    mixed = Counter(r.text for r in corpus_pipeline.mix_sources(spark, docs, sf001).collect())
+    assert set(mixed) == set(texts[:4]) and sum(mixed.values()) == 9 and mixed[texts[2]] <= 6

@@ -58,6 +58,15 @@ def test_classes_and_links_match_all_pairs(spark, monkeypatch, small):
     assert got == all_pairs(rows)
 
 
+def test_null_and_repeated_ids(spark):
+    """Made-up texts: two without an id that are near-duplicates, and one id on two different texts."""
+    long = " ".join(f"w{i}" for i in range(100))
+    rows = [(None, long), (None, long + " end"), (5, "a b c d e f"), (5, "g h i j k l"), (5, "g h i j k l"), (None, "m n o p q r")]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.class_id or 0, r.links, r.copies) for r in got) == [(0, 0, 0, 1), (0, 0, 1, 1), (0, 0, 1, 1), (5, 5, 0, 1), (5, 5, 0, 2), (5, 5, 0, 2)]
+    assert len({r.class_text for r in got}) == 4
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
