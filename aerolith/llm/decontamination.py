@@ -14,17 +14,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.llm.arrow_text import small_batches, text_bytes, word_codes, words
-from aerolith.session import shared_dir
+from aerolith.session import job_dir
 
 SLOT_BITS = 17  # words are hashed to so many bits, which bounds every table of words
 SLOTS = 1 << SLOT_BITS
 WINDOW, STRIDE = 16, 4
 DIRECTIONS = 128
-MOST_PASSAGES = 200_000
+BLOCK_PASSAGES = 200_000
+COSINES = 1 << 24  # so many are held at once
 
 
 def word_slots(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -86,13 +88,8 @@ def passages_of(slots: np.ndarray) -> list[np.ndarray]:
     return [slots[a : a + WINDOW] for a in sorted({*range(0, last, STRIDE), last})] if len(slots) else []
 
 
-def index_passages(benchmark: DataFrame, weights: np.ndarray) -> PassageIndex:
-    """Index ``benchmark`` (item, text) by randomised singular value decomposition of its passages.
-
-    The passages stay on the cluster: each of three rounds sends the current
-    directions out and adds up the tasks' products.  The benchmark must have no more
-    than ``MOST_PASSAGES`` passages; a larger one is searched in parts.
-    """
+def cut_passages(benchmark: DataFrame) -> DataFrame:
+    """All passages (item, slots) of ``benchmark`` (item, text)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -100,9 +97,15 @@ def index_passages(benchmark: DataFrame, weights: np.ndarray) -> PassageIndex:
             rows = [(i, p.tolist()) for i, a, b in zip(batch["item"].to_pylist(), firsts[:-1], firsts[1:], strict=True) for p in passages_of(slots[a:b])]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.list_(pa.int64()))], names=["item", "slots"])
 
-    passages = benchmark.where("item is not null").mapInArrow(cut, "item long, slots array<long>").checkpoint()
-    if passages.count() > MOST_PASSAGES:
-        raise ValueError(f"over {MOST_PASSAGES} benchmark passages: search the benchmark in parts")
+    return benchmark.where("item is not null").mapInArrow(cut, "item long, slots array<long>").checkpoint()
+
+
+def index_passages(benchmark: DataFrame, passages: DataFrame, weights: np.ndarray) -> PassageIndex:
+    """Index ``benchmark`` (item, text) by randomised singular value decomposition of its ``passages``.
+
+    The passages stay on the cluster while directions are sought: each of three rounds sends the
+    current ones out and adds up the tasks' products.
+    """
     known = np.array([r.slot for r in passages.select(F.explode("slots").alias("slot")).distinct().orderBy("slot").collect()], np.int64)
     place = np.full(SLOTS, len(known))
     place[known] = np.arange(len(known))
@@ -158,20 +161,8 @@ def answer_words(item: list[bytes]) -> set[bytes]:
     return set(item[ends[-1] if ends else 2 * len(item) // 3 :])
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text", least_common: float = 0.6, cosine: float = 0.6) -> DataFrame:
-    """Documents that hold a benchmark item or a paraphrase of it: one row for each pair (id column, item column, ``common``).
-
-    ``common`` is the share of the item's words that stand in the document in the
-    item's order, within a stretch not much longer than the item; it reaches ``least_common``, and
-    half of the words of the item's answer stand there too.
-
-    Null and empty texts and items match nothing; repeated rows give repeated pairs; pairs
-    of rows without an id have a null id.  Items that repeat an id must have one text.
-    """
-    shared_dir(docs.sparkSession)
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    items = benchmark.select(F.col(item_column).cast("long").alias("item"), F.col(item_text_column).alias("text"))
-    index = texts.sparkSession.sparkContext.broadcast(index_passages(items, inverse_frequencies(texts)))
+def leaks_of_block(texts: DataFrame, index: Broadcast, least_common: float, cosine: float) -> DataFrame:
+    """Pairs (id, item, common) of ``texts`` (id, text) and the indexed items."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = index.value
@@ -189,8 +180,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
             # A window's cosine with any passage is bounded by the weight of the words it shares with the benchmark.
             near = np.flatnonzero(shared[end] - shared[begin] >= cosine**2 * (total[end] - total[begin]))
             found: dict[tuple[int, int], float] = {}
-            for at in range(0, len(near), 4096):
-                part = near[at : at + 4096]
+            step = max(1, min(4096, COSINES // max(1, len(known.passages))))
+            for at in range(0, len(near), step):
+                part = near[at : at + step]
                 word = begin[part, None] + np.arange(WINDOW)
                 real = word < end[part, None]
                 slot = slots[np.where(real, word, 0)]
@@ -213,7 +205,33 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
             ids = batch["id"].take(pa.array([text for text, _ in found], pa.int64()))
             yield pa.RecordBatch.from_arrays([ids, pa.array([i for _, i in found], pa.int64()), pa.array(list(found.values()), pa.float64())], names=["id", "item", "common"])
 
-    return texts.mapInArrow(search, f"id {texts.schema['id'].dataType.simpleString()}, item long, common double").withColumnsRenamed({"id": id_column, "item": item_column})
+    return texts.mapInArrow(search, f"id {texts.schema['id'].dataType.simpleString()}, item long, common double")
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text", least_common: float = 0.6, cosine: float = 0.6) -> DataFrame:
+    """Documents that hold a benchmark item or a paraphrase of it: one row for each pair (id column, item column, ``common``).
+
+    ``common`` is the share of the item's words that stand in the document in the
+    item's order, within a stretch not much longer than the item; it reaches ``least_common``, and
+    half of the words of the item's answer stand there too.
+
+    Items are searched for in blocks of about ``BLOCK_PASSAGES`` passages, with one pass over the
+    documents for each block, so a benchmark may have any size.
+
+    Null and empty texts and items match nothing; repeated rows give repeated pairs; pairs
+    of rows without an id have a null id.  Items that repeat an id must have one text.
+    """
+    spark, stored = docs.sparkSession, job_dir(docs.sparkSession, "leaks")
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    items = benchmark.select(F.col(item_column).cast("long").alias("item"), F.col(item_text_column).alias("text"))
+    weights, passages = inverse_frequencies(texts), cut_passages(items)
+    blocks = 1 + passages.count() // BLOCK_PASSAGES
+    for block in range(blocks):
+        mine = F.pmod(F.xxhash64("item"), F.lit(blocks)) == block
+        index = spark.sparkContext.broadcast(index_passages(items.where(mine), passages.where(mine), weights))
+        leaks_of_block(texts, index, least_common, cosine).write.mode("append").parquet(stored)
+        index.destroy()
+    return spark.read.parquet(stored).withColumnsRenamed({"id": id_column, "item": item_column})
 
 
 def run_decontamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Leaked benchmark items are found, whole and paraphrased, and other documents are left alone."""
 
 import numpy as np
+import pytest
 
+from aerolith.llm import decontamination
 from aerolith.llm.decontamination import common_subsequence, find_leaks
 
 
@@ -22,8 +24,11 @@ def test_common_subsequence():
         assert common_subsequence(a, b) == plain_lcs(a, b)
 
 
-def test_planted_leaks_and_paraphrases(spark):
+@pytest.mark.parametrize("blocks", [1, 5])
+def test_planted_leaks_and_paraphrases(spark, monkeypatch, blocks):
     """Made-up items, put whole, with every fifth word changed, or in small parts, into made-up texts."""
+    if blocks > 1:  # the items have about 280 passages
+        monkeypatch.setattr(decontamination, "BLOCK_PASSAGES", 60)
     rng = np.random.default_rng(1)
     rare, common = [f"r{i}" for i in range(3000)], [f"c{i}" for i in range(40)]
 
