@@ -55,9 +55,9 @@ def line_words_lost(line: Column, has_symbols: Column) -> Column:
 
 
 def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", most_lost: float = 0.5) -> DataFrame:
-    """Counts of each whole text, the words its failing lines hold, and whether the document is kept.
+    """Each text without its failing lines, counts of the whole text, and whether the document is kept.
 
-    Returns the id column, ``n_words``, ``word_chars``, ``n_symbols``,
+    Returns the id column, ``text`` (the lines that pass, blank ones included), ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``n_lost_words``, ``base_failed`` (under
     50 words, or more than half of them in repeated 3-word windows) and
     ``kept``: not failed, and at most the share ``most_lost`` of its words lost.
@@ -66,26 +66,27 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     text = F.coalesce(F.col(text_column), F.lit(""))
     lines = docs.select(
         F.col(id_column).alias("id"),
-        F.filter(
-            F.transform(F.split(text, "\n"), lambda line: F.struct(line.alias("text"), word_list(line).alias("words"))),
-            lambda line: F.size(line["words"]) > 0,
-        ).alias("lines"),
+        F.transform(F.split(text, "\n"), lambda line: F.struct(line.alias("text"), word_list(line).alias("words"))).alias("every"),
         count_of(text, SYMBOLS).cast("long").alias("n_symbols"),
     )
-    words = lines.select("*", F.flatten("lines.words").alias("words"))
+    words = lines.select(
+        "*",
+        F.flatten("every.words").alias("words"),
+        F.filter("every", lambda line: F.size(line["words"]) > 0).alias("lines"),
+        F.transform("every", lambda line: F.struct(line["text"].alias("text"), line_words_lost(line, F.col("n_symbols") > 0).alias("lost"))).alias("judged"),
+    )
     following = [F.expr(f"slice(words, {k}, size(words))").alias(f"w{k}") for k in (1, 2, 3)]
     windows = F.slice(F.arrays_zip(*following), 1, F.greatest(F.size("words") - 2, F.lit(0)))
     pairs = F.transform(windows, lambda w, i: F.struct(F.xxhash64(w["w1"], w["w2"], w["w3"]).alias("hash"), i.alias("place")))
     counted = words.select("*", F.sort_array(pairs).alias("pairs")).select(
         "id",
+        F.array_join(F.transform(F.filter("judged", lambda line: line["lost"] == 0), lambda line: line["text"]), "\n").alias("text"),
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines.text"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("pairs")).cast("long").alias("n_repeat_words"),
-        F.aggregate(
-            "lines", F.lit(0).cast("long"), lambda total, line: total + line_words_lost(line, F.col("n_symbols") > 0)
-        ).alias("n_lost_words"),
+        F.aggregate("judged", F.lit(0).cast("long"), lambda total, line: total + line["lost"]).alias("n_lost_words"),
     )
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     kept = ~failed & (F.col("n_lost_words") <= most_lost * F.col("n_words"))
@@ -93,5 +94,5 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge every document line by line."""
+    """Clean and judge every document line by line."""
     return judge_documents(spark.read.parquet(f"{folder}/documents.parquet"))

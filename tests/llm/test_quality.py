@@ -35,6 +35,13 @@ def test_rules_match_plain_counts(spark, odd):
         assert not (r.base_failed and r.kept)
 
 
+def test_failing_lines_are_removed(spark):
+    """Made-up page with a menu between two paragraphs."""
+    rows = [(1, "First words.\n\nHome | News | Sport | Video\nLast words.\n"), (2, None), (3, "All | is | lost | here")]
+    got = {r.doc_id: (r.text, r.n_lost_words) for r in judge_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: ("First words.\n\nLast words.\n", 7), 2: ("", 0), 3: ("", 7)}
+
+
 def test_rules_keep_good_documents(spark, sf001):
     judged = judge_documents(spark.read.parquet(f"{sf001}/documents.parquet"))
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
