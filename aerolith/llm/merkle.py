@@ -179,7 +179,8 @@ def manifest(leaves: DataFrame) -> DataFrame:
     id stand in order of their hashes.  No rows give no rows.
     """
     shared_dir(leaves.sparkSession)
-    rows = leaves.select("tree", "row", F.col("leaf").alias("hash"), F.coalesce("claim", "leaf").alias("claim"))
+    # Stored, since sorting by range reads its input twice and the texts should be hashed once.
+    rows = leaves.select("tree", "row", F.col("leaf").alias("hash"), F.coalesce("claim", "leaf").alias("claim")).checkpoint()
     groups = tiers(number(rows, ["row", "hash"]))
     subroots = groups[-1].select("tree", F.col("hash").alias("subroot"))
     named = subroots.select(F.lit(0).alias("tree"), F.col("tree").alias("name"), F.col("subroot").alias("hash"))
