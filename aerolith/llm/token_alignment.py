@@ -15,10 +15,13 @@ import os
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +31,11 @@ from aerolith.session import job_dir
 # Neither tokenizer joins anything over a single space between two other characters.
 WORD_EDGE = re.compile(r"(?<=\S) (?=\S)")
 SPACE = "▁"  # stands for a space in the second tokenizer's pieces
-STRETCH = 1 << 16  # most words that are aligned at a time
+ENCODED = 10_000  # words encoded at a time
 IDS = 1 << 32
 
+ALIGNED = {"n_a": "long", "n_b": "long", "n_groups": "long", "links_a": "array<int>", "links_b": "array<int>", "groups_sha256": "string"}
+
 
 def byte_alphabet() -> dict[str, int]:
     """The printable character that byte-level vocabularies write for each byte."""
@@ -39,20 +44,44 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def slices(data: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """``data`` cut at ``starts`` (len + 1) into binary values."""
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(data)])
+
+
+@dataclass
+class Tokens:
+    """Tokens of a list of words end to end: their ids and byte sizes, and where each word starts in them (len + 1)."""
+
+    ids: np.ndarray
+    sizes: np.ndarray
+    starts: np.ndarray
+
+    def of(self, words: np.ndarray) -> Tokens:
+        """The same with no tokens for words outside the mask ``words``."""
+        counts = np.diff(self.starts)
+        kept = np.repeat(words, counts)
+        return Tokens(self.ids[kept], self.sizes[kept], np.append(0, np.cumsum(counts * words)))
+
+
 class Encoder:
     """Token ids of words, each with a space before it, and every token's bytes."""
 
     def __init__(self, encode, token_bytes: list[bytes]):
         self.encode = encode
-        self.token_bytes = token_bytes
-        self.sizes = np.array([len(t) for t in token_bytes], np.int64)
+        self.tokens = pa.array(token_bytes, pa.large_binary())
 
-    def words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All ids end to end, the len + 1 offsets, and whether each word's tokens spell it unchanged."""
-        ids = self.encode(words)
-        spelled = [b"".join([self.token_bytes[i] for i in x]) == b" " + w.encode() for x, w in zip(ids, words, strict=True)]
-        offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids], dtype=np.int64)])
-        return np.array([i for x in ids for i in x], np.int64), offsets, np.array(spelled, bool)
+    def words(self, words: list[str]) -> tuple[Tokens, np.ndarray]:
+        """The words' tokens, and whether a word's tokens spell it unchanged."""
+        counts, ids = [0], [np.empty(0, np.int64)]
+        for i in range(0, len(words), ENCODED):
+            found = self.encode(words[i : i + ENCODED])
+            counts += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), np.int64))
+        ids, starts = np.concatenate(ids), np.cumsum(counts)
+        data, ends = text_bytes(self.tokens.take(pa.array(ids)))
+        wanted = pa.array([b" " + w.encode() for w in words], pa.large_binary())
+        return Tokens(ids, np.diff(ends), starts), pc.equal(slices(data, ends[starts]), wanted).to_numpy(zero_copy_only=False)
 
 
 @lru_cache(maxsize=2)
@@ -93,78 +122,72 @@ def common_ranks(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
     short, long = [], []
     at, last = 0, len(b)
     for rank, value in enumerate(a):
-        step = 1
-        while at + step < last and b[at + step] < value:
-            step *= 2
-        at = bisect_left(b, value, at + step // 2, min(at + step + 1, last))
+        if at < last and b[at] < value:
+            step = 1
+            while at + step < last and b[at + step] < value:
+                step *= 2
+            at = bisect_left(b, value, at + step // 2 + 1, min(at + step, last))
         if at == last:
             break
         if b[at] == value:
             short.append(rank)
             long.append(at)
+            at += 1
     return short, long
 
 
-def gathered(values: np.ndarray, offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The slices of ``values`` named by ``chosen``, end to end, and where each ends."""
-    sizes = np.diff(offsets)[chosen]
+def gathered(values: np.ndarray, starts: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The slices of ``values`` named by ``chosen``, end to end; slice i starts at ``starts[i]`` and ends where the next one starts."""
+    sizes = np.diff(starts)[chosen]
     ends = np.cumsum(sizes)
-    return values[np.repeat(offsets[chosen] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)], ends
-
-
-class Names:
-    """Ids in decimal behind the mark that stands before them, joined without a loop over tokens."""
+    return values[np.repeat(starts[chosen] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
-    MARKS = (",", ";", "|")
 
-    def __init__(self, most: int):
-        self.most = most
-        self.texts = pa.array([f"{mark}{i}" for mark in self.MARKS for i in range(most)], pa.large_string())
+@lru_cache(maxsize=2)
+def marked_ids(most: int) -> pa.Array:
+    """Ids up to ``most`` in decimal behind a comma, then behind a semicolon, then behind a bar."""
+    return pa.array([f"{mark}{i}" for mark in ",;|" for i in range(most)], pa.large_string())
 
-    def joined(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> bytes:
-        """``;a1,a2|b1;a3|b2,b3``: each group's ids, from the ranks at which the groups end in both lists."""
-        first_a, first_b = np.append(0, ends_a[:-1] + 1), np.append(0, ends_b[:-1] + 1)
-        marked_a, marked_b = a.copy(), b.copy()
-        marked_a[first_a] += self.most
-        marked_b[first_b] += 2 * self.most
-        out = np.empty(len(a) + len(b), np.int64)
-        out[np.arange(len(a)) + np.repeat(first_b, ends_a - first_a + 1)] = marked_a
-        out[np.arange(len(b)) + np.repeat(ends_a + 1, ends_b - first_b + 1)] = marked_b
-        return text_bytes(self.texts.take(pa.array(out)))[0].tobytes()
 
+def written_groups(a: Tokens, b: Tokens, ends_a: np.ndarray, ends_b: np.ndarray) -> pa.Array:
+    """``;a1,a2|b1;a3|b2,b3`` for each word, from the ranks at which the groups end in both lists."""
+    most = 1 << int(max(a.ids.max(initial=0), b.ids.max(initial=0))).bit_length()
+    first_a, first_b = np.append(0, ends_a + 1)[:-1], np.append(0, ends_b + 1)[:-1]
+    marked_a, marked_b = a.ids.copy(), b.ids.copy()
+    marked_a[first_a] += most
+    marked_b[first_b] += 2 * most
+    out = np.empty(len(marked_a) + len(marked_b), np.int64)
+    out[np.arange(len(marked_a)) + np.repeat(first_b, ends_a - first_a + 1)] = marked_a
+    out[np.arange(len(marked_b)) + np.repeat(ends_a + 1, ends_b - first_b + 1)] = marked_b
+    data, ends = text_bytes(marked_ids(most).take(pa.array(out)))
+    return slices(data, ends[a.starts + b.starts])
 
-@lru_cache(maxsize=2)
-def names(most: int) -> Names:
-    return Names(most)
 
+def align_batch(texts: pa.Array, first: Encoder, second: Encoder) -> list[pa.Array]:
+    """The columns of ``ALIGNED`` for each text.
 
-def align_batch(texts: list[str | None], first: Encoder, second: Encoder) -> list[dict]:
-    """Counts, links (ids that end together) and a digest of the groups for each text."""
-    words = [WORD_EDGE.split(t) if t else [] for t in texts]
-    coded = pa.array([w for x in words for w in x], pa.string()).dictionary_encode()
+    A word's last byte is a common end, so each distinct word is aligned once.
+    """
+    words = [WORD_EDGE.split(t) if t else [] for t in texts.to_pylist()]
+    coded = pa.array(chain.from_iterable(words), pa.string()).dictionary_encode()
     codes, distinct = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-    (ids_a, at_a, good_a), (ids_b, at_b, good_b) = first.words(distinct), second.words(distinct)
+    (a, good_a), (b, good_b) = first.words(distinct), second.words(distinct)
     good = good_a & good_b
-    written = names(max(len(first.sizes), len(second.sizes)))
-    out, start = [], 0
-    for text in words:
-        every = codes[start : start + len(text)]
-        start += len(text)
-        row = {"n_a": 0, "n_b": 0, "n_groups": 0, "links_a": [], "links_b": [], "groups_sha256": ""}
-        if len(every) and good[every].all():
-            digest, links = hashlib.sha256(), []
-            for i in range(0, len(every), STRETCH):
-                (a, _), (b, _) = gathered(ids_a, at_a, every[i : i + STRETCH]), gathered(ids_b, at_b, every[i : i + STRETCH])
-                ranks = common_ranks(first.sizes[a].cumsum().tolist(), second.sizes[b].cumsum().tolist())
-                ends_a, ends_b = (np.array(r, np.int64) for r in ranks)
-                digest.update(written.joined(a, b, ends_a, ends_b)[0 if i else 1 :])
-                links.append((a[ends_a], b[ends_b]))
-                row["n_a"] += len(a)
-                row["n_b"] += len(b)
-            row["links_a"], row["links_b"] = (np.concatenate(x).astype(np.int32) for x in zip(*links, strict=True))
-            row |= {"n_groups": len(row["links_a"]), "groups_sha256": digest.hexdigest()}
-        out.append(row)
-    return out
+    a, b = a.of(good), b.of(good)
+    ends_a, ends_b = (np.array(r, np.int64) for r in common_ranks(a.sizes.cumsum().tolist(), b.sizes.cumsum().tolist()))
+    groups, links = written_groups(a, b, ends_a, ends_b), np.searchsorted(ends_a, a.starts)
+
+    counts = np.array([len(x) for x in words], np.int64)
+    text = np.repeat(np.arange(len(words)), counts)
+    whole = np.bincount(text[~good[codes]], minlength=len(words)) == 0
+    codes, text = codes[whole[text]], text[whole[text]]
+    n_a, n_b, n_groups = (np.bincount(text, np.diff(x)[codes], len(words)).astype(np.int64) for x in (a.starts, b.starts, links))
+    offsets = pa.array(np.append(0, n_groups.cumsum()), pa.int32())
+    linked = [pa.ListArray.from_arrays(offsets, pa.array(gathered(ids, links, codes), pa.int32())) for ids in (a.ids[ends_a], b.ids[ends_b])]
+    data, ends = text_bytes(groups.take(pa.array(codes)))
+    at = ends[np.append(0, np.cumsum(counts * whole))]
+    digests = [hashlib.sha256(data[x + 1 : y]).hexdigest() if x < y else "" for x, y in zip(at[:-1], at[1:], strict=True)]
+    return [pa.array(n_a), pa.array(n_b), pa.array(n_groups), *linked, pa.array(digests, pa.string())]
 
 
 def align_tokens(docs: DataFrame, byte_model: bytes, piece_model: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -177,21 +200,19 @@ def align_tokens(docs: DataFrame, byte_model: bytes, piece_model: bytes, id_colu
 
     Null and empty texts, and texts that a tokenizer changes (as by Unicode
     normalisation), have no tokens: zeros, empty lists and an empty digest.  Ids may be
-    null or repeat.  Texts are encoded by their distinct words, which gives the same
-    tokens as whole texts do, and aligned in stretches, so very long ones fit.
+    null or repeat.  Texts are encoded and aligned by their distinct words, which gives
+    the same tokens and groups as whole texts do and keeps very long ones small.
     """
     models = docs.sparkSession.sparkContext.broadcast((byte_model, piece_model))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = byte_encoder(models.value[0]), piece_encoder(models.value[1])
-        for batch in small_batches(batches, "text"):
-            rows = align_batch(batch["text"].to_pylist(), first, second)
-            kinds = {"n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "links_a": pa.list_(pa.int32()), "links_b": pa.list_(pa.int32()), "groups_sha256": pa.string()}
-            yield pa.RecordBatch.from_arrays([batch["id"], *(pa.array([r[c] for r in rows], k) for c, k in kinds.items())], names=["id", *kinds])
+        for batch in small_batches(batches, "text", 1 << 23):  # many words, so that few come again in the next batch
+            yield pa.RecordBatch.from_arrays([batch["id"], *align_batch(batch["text"], first, second)], names=["id", *ALIGNED])
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, n_a long, n_b long, n_groups long, links_a array<int>, links_b array<int>, groups_sha256 string"
+    schema = f"id {kind}, " + ", ".join(f"{name} {kind}" for name, kind in ALIGNED.items())
     return texts.mapInArrow(align, schema).withColumnRenamed("id", id_column)
 
 
