@@ -23,7 +23,8 @@ from aerolith.llm.minimizers import BASE, U64
 
 END = 0xFF  # stands before and after every text; UTF-8 never has it
 PAD = 6
-CONTEXTS = 4
+SIZES = (-3, -1, 1, 0)  # of the tables of the last two, four and six bytes and of the word, in bits above or below the usual
+CONTEXTS = len(SIZES)
 WORD = 32  # most bytes of a word that its context remembers
 SPAN = 1 << 20  # bytes whose contexts are computed at a time
 STRETCH = 1 << 14  # bytes predicted at a time, which keeps the arrays in the processor's cache
@@ -85,9 +86,9 @@ def contexts(data: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class Mixer:
-    """Tables (contexts, slots) of scaled logits, weights (contexts + 1, nodes) and the adaptive map (nodes x buckets)."""
+    """Tables of scaled logits by context, weights (contexts + 1, nodes) and the adaptive map (nodes x buckets)."""
 
-    tables: np.ndarray
+    tables: list[np.ndarray]
     weights: np.ndarray
     refined: np.ndarray
 
@@ -103,7 +104,7 @@ class Mixer:
         return logits, p, cell, (p + self.refined.take(cell)) / 2
 
 
-def decisions(column: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]]:
+def decisions(column: pa.Array, bits: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]]:
     """All decisions of the texts, by stretches: text of each byte, first decision of each byte, nodes, slots by context, bits."""
     data, offsets = text_bytes(column)
     opens = offsets[:-1] + np.arange(len(offsets) - 1) * (PAD + 1)  # of the marks before each text
@@ -114,7 +115,7 @@ def decisions(column: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, np.ndar
         early = max(low - WORD - 1, 0)
         part = padded[early : low + SPAN]
         # A context's slots for all decisions of one byte lie in one stretch of 256.
-        hashes = [(c * U64(0xD6E8FEB86659FD93) >> U64(64 - bits)).astype(np.int64) for c in contexts(part)]
+        hashes = [(c * U64(0xD6E8FEB86659FD93) >> U64(64 - b)).astype(np.int64) for c, b in zip(contexts(part), bits, strict=True)]
         scored = np.arange(early, early + len(part)) >= low
         first, last = np.searchsorted(opens, [early - PAD, early + len(part)])
         for i in range(PAD):
@@ -131,9 +132,14 @@ def decisions(column: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, np.ndar
             yield texts[i : i + STRETCH], begins, node, [np.repeat(h[at], counts) ^ node for h in hashes], ones[decision]
 
 
+def table_bits(bits: int) -> list[int]:
+    """Bits of each context's table; each has the 256 slots that the decisions of one byte need."""
+    return [max(bits + more, 8) for more in SIZES]
+
+
 def as_logits(counts: np.ndarray) -> np.ndarray:
-    """Scaled logits of slots from their counts of 0 and 1 (..., slots, 2); unseen slots give 0."""
-    zeros, ones = counts[..., 0] + np.float32(0.4), counts[..., 1] + np.float32(0.4)
+    """Scaled logits of slots from their counts of 0 and 1, in turn; unseen slots give 0."""
+    zeros, ones = counts[::2] + np.float32(0.4), counts[1::2] + np.float32(0.4)
     return np.clip(np.rint(np.log(ones / zeros) * SCALE), -127, 127).astype(np.int8)
 
 
@@ -141,14 +147,14 @@ class Learner:
     """Learns a share of the corpus online."""
 
     def __init__(self, bits: int):
-        self.bits = bits
-        self.counts = np.zeros((CONTEXTS, 1 << bits, 2), np.float32)
+        self.bits = table_bits(bits)
+        self.counts = [np.zeros(2 << b, np.float32) for b in self.bits]
         self.map = np.zeros((2, 256 * BUCKETS))
         centres = (np.arange(BUCKETS) - 16) / 1.25
         self.prior = np.tile(1 / (1 + np.exp(-centres)), 256)
         weights = np.full((CONTEXTS + 1, 256), 0.35 / SCALE, np.float32)
         weights[-1] = 0
-        self.mixer = Mixer(np.zeros(0), weights, self.prior.astype(np.float32))
+        self.mixer = Mixer([], weights, self.prior.astype(np.float32))
         self.steep = np.zeros(weights.shape)
         self.decisions = self.fresh = 0  # all, and those that the logits were last taken from
 
@@ -156,8 +162,9 @@ class Learner:
         """What tasks add up besides their counts: weights by number of decisions, that number, and the map's cells."""
         return np.concatenate([self.mixer.weights.ravel() * self.decisions, [self.decisions], self.map.ravel()])
 
-    def mixer_of(self, state: np.ndarray | None, tables: np.ndarray) -> Mixer:
-        """The model from the sum of all tasks' states (none: nothing was learned) and the logits of all counts."""
+    def mixer_of(self, state: np.ndarray | None, logits: np.ndarray) -> Mixer:
+        """The model from the sum of all tasks' states (none: nothing was learned) and the logits of all counts, end to end."""
+        tables = np.split(logits, np.cumsum([1 << b for b in self.bits])[:-1])
         if state is None:
             return Mixer(tables, self.mixer.weights, self.prior.astype(np.float32))
         weights, (n,), seen = np.split(state, np.cumsum([self.mixer.weights.size, 1]))
@@ -167,7 +174,7 @@ class Learner:
         """Predict all texts of ``column`` with what is known, correct the weights and the map, and count them."""
         mixer = self.mixer
         if self.decisions >= self.fresh * 1.25:
-            mixer.tables, self.fresh = as_logits(self.counts), self.decisions
+            mixer.tables, self.fresh = [as_logits(c) for c in self.counts], self.decisions
         cells = [[] for _ in range(CONTEXTS)]
         for _, _, node, slots, bit in decisions(column, self.bits):
             logits, p, cell, _ = mixer.predict(node, slots)
@@ -184,7 +191,8 @@ class Learner:
         mixer.refined = refined_map(self.map, self.prior)
         for k, seen in enumerate(cells):
             if seen:
-                self.counts[k] += np.bincount(np.concatenate(seen), minlength=2 << self.bits).reshape(-1, 2)
+                self.counts[k] += np.bincount(np.concatenate(seen), minlength=len(self.counts[k]))
+                seen.clear()
 
 
 def refined_map(seen: np.ndarray, prior: np.ndarray) -> np.ndarray:
@@ -194,7 +202,7 @@ def refined_map(seen: np.ndarray, prior: np.ndarray) -> np.ndarray:
 def log10_probabilities(column: pa.Array, mixer: Mixer) -> np.ndarray:
     """log10 of each text's probability, its end included."""
     total = np.zeros(len(column))
-    for texts, begins, node, slots, bit in decisions(column, int(mixer.tables.shape[1]).bit_length() - 1):
+    for texts, begins, node, slots, bit in decisions(column, [len(t).bit_length() - 1 for t in mixer.tables]):
         p = mixer.predict(node, slots)[-1]
         logs = np.log10(np.abs(1 - bit - p))
         total += np.bincount(texts, np.add.reduceat(logs, begins), len(total))

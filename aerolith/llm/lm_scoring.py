@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.llm.arrow_text import small_batches
-from aerolith.llm.context_mixing import CONTEXTS, Learner, Mixer, as_logits, log10_probabilities
+from aerolith.llm.context_mixing import Learner, Mixer, as_logits, log10_probabilities
 from aerolith.session import job_dir, shared_dir
 
-TABLE_BITS = 22
+TABLE_BITS = 21
 CELLS = 1 << 18  # counts that travel together
 JOINED = 32  # tasks' counts that are added up at a time
 COMMON_SHARE = 200_000  # a word is common with one in so many tokens; there can't be more common words than that
@@ -26,18 +26,18 @@ def learn_bytes(texts: DataFrame, bits: int = TABLE_BITS) -> Mixer:
 
     Each task learns online from its share.  The counts of all tasks are added up
     block by block in layers of ``JOINED``, the weights are averaged.  The model has
-    ``2**bits`` slots for each context, whatever the size of the corpus.
+    about ``2**bits`` slots for each context, whatever the size of the corpus.
     """
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner = Learner(bits)
         for batch in batches:
-            for small in small_batches([batch], "text"):
+            for small in small_batches([batch], "text", 1 << 20):
                 learner.learn(small["text"])
         if learner.decisions:
             part = TaskContext.get().partitionId()
-            blocks = [learner.state(), *learner.counts.reshape(-1, min(CELLS, 2 << bits))]
-            for i, block in enumerate(blocks):
+            counts = np.concatenate(learner.counts)
+            for i, block in enumerate([learner.state(), *np.split(counts, range(CELLS, len(counts), CELLS))]):
                 yield pa.RecordBatch.from_pydict({"part": [part], "block": [i], "data": [block.astype(np.float32).tobytes()]})
 
     def add(same: pa.Table) -> pa.Table:
@@ -56,15 +56,15 @@ def learn_bytes(texts: DataFrame, bits: int = TABLE_BITS) -> Mixer:
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, data in zip(batch["block"].to_pylist(), batch["data"], strict=True):
-                logits = as_logits(np.frombuffer(data.as_py(), np.float32).reshape(-1, 2)).tobytes() if block else data.as_py()
+                logits = as_logits(np.frombuffer(data.as_py(), np.float32)).tobytes() if block else data.as_py()
                 yield pa.RecordBatch.from_pydict({"part": [0], "block": [block], "data": [logits]})
 
-    learner = Learner(0)
+    learner = Learner(bits)
     blocks = {r.block: r.data for r in sums.mapInArrow(finish, schema).collect()}
     if not blocks:
-        return learner.mixer_of(None, np.zeros((CONTEXTS, 256), np.int8))
-    tables = np.frombuffer(b"".join(blocks[i] for i in range(1, len(blocks))), np.int8).reshape(CONTEXTS, -1)
-    return learner.mixer_of(np.frombuffer(blocks[0], np.float32), tables)
+        return learner.mixer_of(None, as_logits(np.concatenate(learner.counts)))
+    logits = np.frombuffer(b"".join(blocks[i] for i in range(1, len(blocks))), np.int8)
+    return learner.mixer_of(np.frombuffer(blocks[0], np.float32), logits)
 
 
 def words_of(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -113,7 +113,7 @@ def score_texts(docs: DataFrame, learned: Column, id_column: str = "doc_id", tex
         mixer, common, n = models.value
         logs = np.log10((n + 1) / (tokens + distinct + 1))
         for batch in batches:
-            for small in small_batches([batch], "text"):
+            for small in small_batches([batch], "text", 1 << 20):
                 words, owner = words_of(small["text"])
                 at = pc.index_in(words, common)
                 found = at.is_valid().to_numpy(zero_copy_only=False)

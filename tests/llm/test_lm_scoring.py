@@ -72,7 +72,7 @@ def learned(texts: list[str], bits: int = 16) -> context_mixing.Mixer:
     learner = Learner(bits)
     for i in range(0, len(texts), 100):
         learner.learn(pa.array(texts[i : i + 100]))
-    return learner.mixer_of(learner.state(), as_logits(learner.counts))
+    return learner.mixer_of(learner.state(), as_logits(np.concatenate(learner.counts)))
 
 
 def test_held_out_text_of_the_same_kind_costs_least():
