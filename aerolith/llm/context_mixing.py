@@ -32,8 +32,8 @@ SCALE = 12.0  # table units of one logit
 BUCKETS = 33
 RATE = 0.02
 
-# Bytes by how common they are assumed to be; the others are rarer and alike.
-COMMON = b" etaoinsrhldcumfpgwyb\n.,vkETAOINSRHLDCUMFPGWYBVKxjqz0123456789-'"
+# Bytes by how common they are assumed to be (C3 begins most accented letters); the others are rarer and alike.
+COMMON = b" etaoinsrhldcu\xc3mfpgwyb\n.,vkETAOINSRHLDCUMFPGWYBVKxjqz0123456789-'"
 
 
 @lru_cache(maxsize=1)
@@ -50,7 +50,7 @@ def prefix_code() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         heapq.heappush(heap, (w0 + w1, 256 + node, tuple(joined)))
     paths = [path for _, path in sorted(heap[0][2])]
     nodes, bits = np.array([d for path in paths for d in path], np.int64).T
-    return np.append(0, np.cumsum([len(p) for p in paths])), nodes, bits
+    return np.append(0, np.cumsum([len(p) for p in paths])), nodes, bits.astype(np.float32)
 
 
 @lru_cache(maxsize=1)
@@ -99,7 +99,7 @@ class Mixer:
         for logit, weights in zip(logits, self.weights, strict=False):
             mixed += logit * weights.take(nodes)
         np.clip(mixed, -12, 12, out=mixed)
-        cell = nodes * BUCKETS + (mixed * 1.25 + 16.5).astype(np.int64)
+        cell = nodes * BUCKETS + (mixed * np.float32(1.25) + np.float32(16.5)).astype(np.int64)
         p = 1 / (1 + np.exp(-mixed))
         return logits, p, cell, (p + self.refined.take(cell)) / 2
 
@@ -178,7 +178,7 @@ class Learner:
         cells = [[] for _ in range(CONTEXTS)]
         for _, _, node, slots, bit in decisions(column, self.bits):
             logits, p, cell, _ = mixer.predict(node, slots)
-            error = bit - p
+            error, one = bit - p, bit.astype(np.int64)
             for k, logit in enumerate([*logits, np.float32(1)]):
                 slope = np.bincount(node, error * logit, 256)
                 self.steep[k] += slope * slope
@@ -187,7 +187,7 @@ class Learner:
             self.map[1] += np.bincount(cell, bit, self.map.shape[1])
             self.decisions += len(node)
             for k, slot in enumerate(slots):
-                cells[k].append((slot * 2 + bit).astype(np.int32))
+                cells[k].append((slot * 2 + one).astype(np.int32))
         mixer.refined = refined_map(self.map, self.prior)
         for k, seen in enumerate(cells):
             if seen:

@@ -18,13 +18,14 @@ from aerolith.session import job_dir, shared_dir
 TABLE_BITS = 21
 CELLS = 1 << 18  # counts that travel together
 JOINED = 32  # tasks' counts that are added up at a time
-COMMON_SHARE = 200_000  # a word is common with one in so many tokens; there can't be more common words than that
+SHARE_BYTES = 1 << 26  # input that a task learns from; each returns the counts of a whole model
+COMMON_SHARE = 1_000_000  # a word is common with one in so many tokens; there can't be more common words than that
 
 
 def learn_bytes(texts: DataFrame, bits: int = TABLE_BITS) -> Mixer:
     """Learn the context-mixing model from all ``texts`` (text).
 
-    Each task learns online from its share.  The counts of all tasks are added up
+    Each task learns online from its share of about ``SHARE_BYTES``.  The counts of all tasks are added up
     block by block in layers of ``JOINED``, the weights are averaged.  The model has
     about ``2**bits`` slots for each context, whatever the size of the corpus.
     """
@@ -46,7 +47,10 @@ def learn_bytes(texts: DataFrame, bits: int = TABLE_BITS) -> Mixer:
 
     schema = "part long, block long, data binary"
     stored = job_dir(texts.sparkSession, "learned")
-    texts.select("text").mapInArrow(learn, schema).write.option("compression", "zstd").parquet(stored)
+    texts = texts.select("text")
+    size = int(str(texts._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = max(size // SHARE_BYTES, texts.sparkSession.sparkContext.defaultParallelism)
+    texts.coalesce(min(tasks, 1 << 30)).mapInArrow(learn, schema).write.option("compression", "zstd").parquet(stored)
     sums = texts.sparkSession.read.parquet(stored)
     most = sums.agg(F.max("part")).first()[0]
     while most:
