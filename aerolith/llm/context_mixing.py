@@ -23,10 +23,10 @@ from aerolith.llm.minimizers import BASE, U64
 
 END = 0xFF  # stands before and after every text; UTF-8 never has it
 PAD = 6
-SIZES = (-3, -1, 1, 0)  # of the tables of the last two, four and six bytes and of the word, in bits above or below the usual
+SIZES = (-3, -1, 0, 0)  # of the tables of the last two, four and six bytes and of the word, in bits above or below the usual
 CONTEXTS = len(SIZES)
 WORD = 32  # most bytes of a word that its context remembers
-SPAN = 1 << 20  # bytes whose contexts are computed at a time
+SPAN = 1 << 18  # bytes whose contexts are computed at a time
 STRETCH = 1 << 14  # bytes predicted at a time, which keeps the arrays in the processor's cache
 SCALE = 12.0  # table units of one logit
 BUCKETS = 33
