@@ -172,19 +172,19 @@ def run_fleet_events_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_latest_gps_for_drone(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_gps_for_drone(tables.read_gps(spark, folder), DEFAULT_DRONE)
+    return latest_gps_for_drone(tables.read_newest(spark, folder, "gps", drone_id=DEFAULT_DRONE), DEFAULT_DRONE)
 
 
 def run_latest_state_for_drone(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_state_for_drone(tables.read_state(spark, folder), DEFAULT_DRONE)
+    return latest_state_for_drone(tables.read_newest(spark, folder, "drone_state", drone_id=DEFAULT_DRONE), DEFAULT_DRONE)
 
 
 def run_latest_event_for_drone(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_event_for_drone(tables.read_events(spark, folder), DEFAULT_DRONE)
+    return latest_event_for_drone(tables.read_newest(spark, folder, "drone_events", drone_id=DEFAULT_DRONE), DEFAULT_DRONE)
 
 
 def run_recent_events(spark: SparkSession, folder: str) -> DataFrame:
-    return recent_events(tables.read_events(spark, folder), 50)
+    return recent_events(tables.read_newest(spark, folder, "drone_events", 50), 50)
 
 
 # ---------------------------------------------------------------- DuckDB statements

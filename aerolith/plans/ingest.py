@@ -211,7 +211,7 @@ def store_messages(wire: DataFrame, root: str, batch_id: str) -> None:
     ``gps``, ``state`` and ``events`` get the accepted rows, ``rejects`` the
     others with their reason and ``ledger`` the outcome of every message, all
     partitioned by UTC day and by batch.  Storing the same batch again replaces
-    it and adds no rows.
+    it and adds no rows.  A mark in ``stored`` says that the batch is complete.
     """
     decoded = decode(wire).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -226,6 +226,7 @@ def store_messages(wire: DataFrame, root: str, batch_id: str) -> None:
                              os.path.join(root, "ledger"), batch_id, time_col="broker_time")
     finally:
         decoded.unpersist()
+    tables.mark(wire.sparkSession, os.path.join(root, "stored", batch_id))
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -233,18 +234,32 @@ def read_ledger(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_parquet_or_empty(spark, os.path.join(root, "ledger"), T.DataType.fromDDL(LEDGER))
 
 
-def ingest_batch(wire: DataFrame, root: str, batch_id: str) -> DataFrame:
-    """Store a batch of messages (see :func:`store_messages`) and return its part of the ledger."""
-    store_messages(wire, root, batch_id)
-    led = read_ledger(wire.sparkSession, root)
-    return led.filter(F.col("batch") == F.lit(batch_id)).select("msg_id", "topic", "outcome", "time")
+def stored_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Names of the completely stored batches (``batch``)."""
+    return spark.createDataFrame([(name,) for name in tables.names_in(spark, os.path.join(root, "stored"))], "batch string")
 
 
-def batch_name(wire: DataFrame) -> str:
-    """A name that depends on the messages alone, so a rerun over the same ones replaces their batch."""
-    total = F.sum(F.xxhash64(*wire.columns).cast("decimal(38,0)"))
+def ingest_batch(wire: DataFrame, root: str) -> DataFrame:
+    """Store the messages that ``root`` doesn't have yet, by ``msg_id``, and return the ledger's part for all of ``wire``.
+
+    The batch is named after its messages: one that was interrupted is replaced when
+    the same messages come again.
+    """
+    spark = wire.sparkSession
+    known = read_ledger(spark, root).join(stored_batches(spark, root), "batch", "left_semi")
+    fresh = wire.join(known.select("msg_id"), "msg_id", "left_anti").select(wire.columns)
+    name = batch_name(fresh)
+    if name:
+        store_messages(fresh, root, name)
+    stored = read_ledger(spark, root).join(stored_batches(spark, root), "batch", "left_semi")
+    return stored.join(wire.select("msg_id"), "msg_id", "left_semi").select("msg_id", "topic", "outcome", "time")
+
+
+def batch_name(wire: DataFrame) -> str | None:
+    """A name that depends on the messages' ids alone; none without messages."""
+    total = F.sum(F.xxhash64("msg_id").cast("decimal(38,0)"))
     row = wire.agg(F.count(F.lit(1)).alias("n"), total.alias("total")).first()
-    return f"{row.n}-{row.total or 0}"
+    return f"{row.n}-{row.total}" if row.n else None
 
 
 def ingest_reject_summary(wire: DataFrame) -> DataFrame:
@@ -342,8 +357,7 @@ def run_payload_field_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_topic_ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Store all topic messages in the shared telemetry store; a rerun over the same messages adds no rows."""
-    wire = tables.read_wire(spark, folder)
-    return ingest_batch(tables.spread(wire), os.path.join(shared_dir(spark), "telemetry"), batch_name(wire))
+    return ingest_batch(tables.spread(tables.read_wire(spark, folder)), os.path.join(shared_dir(spark), "telemetry"))
 
 
 def run_ingest_reject_summary(spark: SparkSession, folder: str) -> DataFrame:

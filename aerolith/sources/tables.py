@@ -40,6 +40,28 @@ def read_table(spark: SparkSession, folder: str, name: str, start=None, end=None
     return df.select(*TABLES[name].fieldNames())
 
 
+def read_newest(spark: SparkSession, folder: str, name: str, n: int = 1, **keys) -> DataFrame:
+    """The newest days of a stored table that together hold its newest ``n`` rows with the values ``keys``.
+
+    A store's days are tried from the newest on, four times as many each time, until
+    they have ``n`` such rows or none are left; any row left out is older than those.
+    A table without day partitions is returned whole.
+    """
+    days = [d.removeprefix("day=") for d in names_in(spark, os.path.join(folder, DAY_FOLDERS[name])) if d.startswith("day=")]
+    if path_exists(spark, os.path.join(folder, f"{name}.parquet")):
+        days = []
+    tried = 1
+    while tried < len(days):
+        rows = read_table(spark, folder, name, start=f"{sorted(days)[-tried]}T00:00:00Z")
+        wanted = rows
+        for column, value in keys.items():
+            wanted = wanted.filter(F.col(column) == F.lit(value))
+        if wanted.limit(n).count() == n:
+            return rows
+        tried *= 4
+    return read_table(spark, folder, name)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a scan that yields fewer partitions than the cluster has
     cores (a few small files) before CPU-heavy row-local work such as
@@ -112,7 +134,7 @@ def layout_partitions(df: DataFrame, target_bytes: int = TARGET_SLICE_BYTES) ->
     fewer than the session's shuffle partitions."""
     base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return base
     return max(base, -(-size // int(target_bytes)))
@@ -155,11 +177,27 @@ def read_time_range(spark: SparkSession, path: str, schema: T.StructType, start,
     )
 
 
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the cluster file system (any Hadoop scheme)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs, p = _file_system(spark, path)
+    return fs.exists(p)
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``, sorted; none when it doesn't exist."""
+    fs, p = _file_system(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which says that what it is named after is complete."""
+    fs, p = _file_system(spark, path)
+    fs.create(p, True).close()
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

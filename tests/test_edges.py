@@ -30,7 +30,7 @@ def test_mean_longitude_across_the_antimeridian(spark):
 
 def test_ingest_of_no_messages(spark, sf001, tmp_path):
     wire = tables.read_wire(spark, sf001).limit(0)
-    assert ingest.ingest_batch(wire, str(tmp_path / "store"), "none").count() == 0
+    assert ingest.ingest_batch(wire, str(tmp_path / "store")).count() == 0
 
 
 def test_versions_do_not_need_success_files(spark, tmp_path):
@@ -67,7 +67,7 @@ def test_a_cluster_needs_a_shared_folder():
 def test_queries_read_what_ingest_stores(spark, sf001, tmp_path):
     root = str(tmp_path / "store")
     wire = tables.read_wire(spark, sf001)
-    ingest.ingest_batch(wire, root, "one")
+    ingest.ingest_batch(wire, root)
     decoded = ingest.decode_events(wire).drop("msg_id")
     got = fleet.run_fleet_events_range(spark, root)
     want = fleet.fleet_events_range(decoded, fleet.DEFAULT_START, fleet.DEFAULT_END)

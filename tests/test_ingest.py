@@ -121,8 +121,8 @@ def test_rejects_and_decoders_partition_input(spark, data_root, folder_name):
 def test_batch_ingest_is_idempotent(spark, sf001, tmp_path):
     wire = tables.read_wire(spark, sf001)
     root = str(tmp_path / "store")
-    first = ingest.ingest_batch(wire, root, "b1").collect()
-    again = ingest.ingest_batch(wire, root, "b1").collect()
+    first = ingest.ingest_batch(wire, root).collect()
+    again = ingest.ingest_batch(wire, root).collect()
     assert sorted(first) == sorted(again)
     assert len(first) == wire.count()
     gps = spark.read.parquet(os.path.join(root, "gps"))
