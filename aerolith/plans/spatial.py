@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from aerolith.functions.geo import EARTH_RADIUS_M, haversine_m
 from aerolith.functions.timefn import MICROS_PER_SECOND, duration_micros
+from aerolith.operators.components import components
 from aerolith.schemas import GPS_COLUMNS
 from aerolith.sources import tables
 
@@ -123,36 +124,10 @@ def close_approach_pairs(gps: DataFrame, radius_m: float = 50.0, window_seconds:
                 .groupBy("drone_a", "drone_b", "second").agg(F.min("_d").alias("min_distance_m")))
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         checkpoint_every: int = 3, max_rounds: int | None = None) -> DataFrame:
-    """Connected components of an undirected graph: each vertex with the
-    smallest vertex id of its component.
-
-    Min-label propagation as DataFrame joins: every round each vertex takes
-    the smallest label among itself and its neighbours, until no label
-    changes.  Lineage is cut with reliable checkpoints in the session's
-    checkpoint folder, so a lost executor recomputes at most a few rounds.
-    """
-    from aerolith.session import shared_dir
-
-    shared_dir(edges.sparkSession)   # lineage is cut with checkpoints there
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a") != F.col("b"))
-    und = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    und = und.checkpoint()
-    labels = und.select(F.col("a").alias("v")).distinct().withColumn("label", F.col("v"))
-    rounds = 0
-    while True:
-        rounds += 1
-        nb = und.join(labels.select(F.col("v").alias("b"), F.col("label").alias("nl")), "b")
-        best = nb.groupBy(F.col("a").alias("v")).agg(F.min("nl").alias("nl"))
-        new = (labels.join(best, "v", "left")
-                     .select("v", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                             F.col("label").alias("_old")))
-        new = new.checkpoint() if rounds % checkpoint_every == 0 else new.persist()
-        changed = new.filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new.select("v", "label")
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
-            return labels
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Each vertex (``v``) of an undirected graph with the smallest vertex of its component (``label``)."""
+    found = components(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")))
+    return found.select(F.col("node").alias("v"), F.col("component").alias("label"))
 
 
 def drone_contact_components(gps: DataFrame, radius_m: float = 50.0, window_seconds: float = 2.0) -> DataFrame:
