@@ -1,38 +1,5 @@
-"""Connected components of a graph of any size, with edges that stay on the cluster."""
+"""Connected components, as the near-duplicate search uses them."""
 
-from __future__ import annotations
+from aerolith.operators.components import components
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from aerolith.session import shared_dir
-
-
-def stars(edges: DataFrame, larger: bool) -> DataFrame:
-    """Connect the neighbours of every node (the larger or the others) to the least one it knows."""
-    both = edges.union(edges.select("b", "a")) if larger else edges
-    least = both.groupBy("a").agg(F.min("b").alias("least"))
-    joined = both.join(least, "a")
-    if larger:
-        moved = joined.where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
-        return moved.distinct()
-    moved = joined.where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return moved.union(least.select("a", F.col("least").alias("b"))).distinct()
-
-
-def components(edges: DataFrame) -> DataFrame:
-    """For every node of ``edges`` (a, b: long) its ``component``, the least node that it is connected to.
-
-    Alternating large and small stars halve the depth of each component, so rounds
-    grow with the logarithm of its diameter.  The driver sees one count and one
-    checksum a round.  Loops and repeated edges do no harm.
-    """
-    shared_dir(edges.sparkSession)
-    nodes = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    state = None
-    while True:
-        new = nodes.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum")).first()
-        if new == state:
-            return nodes.select(F.col("a").alias("node"), F.col("b").alias("component")).union(nodes.select("b", "b").distinct())
-        state = new
-        nodes = stars(stars(nodes, larger=True), larger=False).checkpoint()
+__all__ = ["components"]
