@@ -137,19 +137,31 @@ def field_as(entries: Column, name: str, json_type: str) -> Column:
     if json_type == "boolean":
         return F.coalesce(F.try_variant_get(v, "$", "boolean"), F.lit(False))
     if json_type == "object":
-        return F.coalesce(F.to_json(v), F.lit("null"))
+        return F.coalesce(sorted_json(v), F.lit("null"))
     raise ValueError(f"unknown JSON type {json_type!r}")
 
 
+def sorted_json(v: Column) -> Column:
+    """Compact JSON text of a variant with keys sorted by code point at every level.
+
+    Variants order keys by UTF-16 unit, in which characters above U+FFFF come before
+    U+E000 to U+FFFF.  Text with such characters is therefore parsed once more with a
+    mark before each of the latter, U+D7FF, which sorts before all surrogates.
+    """
+    text = F.to_json(v)
+    marked = F.regexp_replace(text, r"([\x{D7FF}\x{E000}-\x{FFFF}])", "\uD7FF$1")
+    again = F.regexp_replace(F.to_json(F.try_parse_json(marked)), r"\x{D7FF}([\x{D7FF}\x{E000}-\x{FFFF}])", "$1")
+    return F.when(text.rlike(r"[\x{10000}-\x{10FFFF}]"), again).otherwise(text)
+
+
 def canonical_json(text: Column) -> Column:
     """Canonical compact JSON text: keys sorted by code point at every level,
     the last of repeated keys kept, no white space outside strings.
 
-    Variant objects keep their keys sorted, so a parse and re-serialise gives
-    the canonical form.  The text ``null`` stays ``null``; text that is not
+    The text ``null`` stays ``null``; text that is not
     JSON is returned unchanged.
     """
-    return F.coalesce(F.to_json(F.try_parse_json(text)), text)
+    return F.coalesce(sorted_json(F.try_parse_json(text)), text)
 
 
 def integer_field(text: Column, key: str) -> Column:
@@ -207,5 +219,5 @@ def map_value_as(values: Column, name: str, json_type: str) -> Column:
     if json_type == "boolean":
         return F.coalesce(F.try_variant_get(v, "$", "boolean"), F.lit(False))
     if json_type == "object":
-        return F.coalesce(F.to_json(v), F.lit("null"))
+        return F.coalesce(sorted_json(v), F.lit("null"))
     raise ValueError(f"unknown JSON type {json_type!r}")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from aerolith import session
+from aerolith.functions import jsonfn
 from aerolith.plans import fleet, flight, ingest, quality, requests, spatial
 from aerolith.sources import tables, versioned
 from aerolith.streaming import jobs
@@ -120,3 +123,19 @@ def test_clean_store_splits_every_row_and_is_stable(spark, data_root, folder_nam
         assert rows.count() == aside.count() + copies.count()
         assert tables.read_table(spark, one, table).count() == kept.count() == copies.distinct().count()
         assert tables.read_parquet_or_empty(spark, f"{one}/set_aside/{name}", aside.schema).count() == aside.count()
+
+
+def test_keys_are_sorted_by_code_point_at_every_level(spark):
+    """Made-up payloads with keys on both sides of U+FFFF, plain and escaped."""
+    keys = ["\U0001f600", "\uffee", "\ud7ff", "a", "\ue000x", "\U0010ffff", "\ud7ff\uffee", "Z"]
+    inner = {k: i for i, k in enumerate(keys)}
+    whole = {k: [inner, {"\uffee\ud7ff": k}] for k in keys}
+    texts = [json.dumps(whole, ensure_ascii=False), json.dumps(whole), '{"\uffee":1.50,"b":"\U0001f600"}', "null", "not {json"]
+    want = [json.dumps(whole, ensure_ascii=False, sort_keys=True, separators=(",", ":"))] * 2
+    rows = [(i, "v1_events", json.dumps({"drone_id": "d", "timestamp": "2026-04-10T00:00:00Z", "event_type": "x", "payload": whole}, ensure_ascii=i == 0)) for i in range(2)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.c for r in df.orderBy("i").select(jsonfn.canonical_json(F.col("t")).alias("c")).collect()]
+    assert got == [*want, '{"b":"\U0001f600","\uffee":1.5}', "null", "not {json"]
+    wire = spark.createDataFrame([(i, t, 0, i, v) for i, t, v in rows], "msg_id long, topic string, kafka_partition int, kafka_offset long, value string")
+    decoded = ingest.decode_events(wire.withColumn("broker_time", F.current_timestamp()))
+    assert [r.payload for r in decoded.collect()] == want
