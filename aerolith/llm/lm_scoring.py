@@ -33,12 +33,12 @@ def learn_bytes(texts: DataFrame, bits: int = TABLE_BITS) -> Mixer:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner = Learner(bits)
         for batch in batches:
-            for small in small_batches([batch], "text", 1 << 20):
+            for small in small_batches([batch], "text", 1 << 19):
                 learner.learn(small["text"])
         if learner.decisions:
             part = TaskContext.get().partitionId()
-            counts = np.concatenate(learner.counts)
-            for i, block in enumerate([learner.state(), *np.split(counts, range(CELLS, len(counts), CELLS))]):
+            blocks = [c[i : i + CELLS] for c in learner.counts for i in range(0, len(c), CELLS)]
+            for i, block in enumerate([learner.state(), *blocks]):
                 yield pa.RecordBatch.from_pydict({"part": [part], "block": [i], "data": [block.astype(np.float32).tobytes()]})
 
     def add(same: pa.Table) -> pa.Table:
