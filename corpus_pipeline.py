@@ -23,26 +23,40 @@ SOURCE_WEIGHTS, MIX_SHARE = (3, 1, 2), 1.5
 SHARDS = 24
 
 
+def unused(docs: DataFrame, *names: str) -> list[str]:
+    """``names``, each lengthened until no column of ``docs`` has it, so that no column is replaced."""
+    taken = {c.lower() for c in docs.columns}
+    out = []
+    for name in names:
+        while name in taken:
+            name += "_"
+        out.append(name)
+    return out
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose quality score is at least ``LEAST_QUALITY``."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     model = fit_quality(training_rows(docs, labels, "doc_id", "text", "quality", 20_000))
-    return score_quality(docs, model, score_column="quality_score").where(F.col("quality_score") >= LEAST_QUALITY).select(docs.columns)
+    (score,) = unused(docs, "quality_score")
+    return score_quality(docs, model, score_column=score).where(F.col(score) >= LEAST_QUALITY).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each class of near-duplicates: the least id that has the class's first text."""
-    firsts = near_duplicates(docs).select(F.col("class_text").alias("digest")).distinct()
-    copies = Window.partitionBy("digest").orderBy(F.col("doc_id").asc_nulls_last(), *(c for c in docs.columns if c not in ("doc_id", "text")))
-    one = docs.withColumn("digest", text_digest("text")).withColumn("nth", F.row_number().over(copies)).where("nth = 1")
-    return one.join(firsts, "digest", "left_semi").select(docs.columns)
+    digest, nth = unused(docs, "digest", "nth")
+    firsts = near_duplicates(docs).select(F.col("class_text").alias(digest)).distinct()
+    copies = Window.partitionBy(digest).orderBy(F.col("doc_id").asc_nulls_last(), *(c for c in docs.columns if c not in ("doc_id", "text")))
+    one = docs.withColumn(digest, text_digest("text")).withColumn(nth, F.row_number().over(copies)).where(F.col(nth) == 1)
+    return one.join(firsts, digest, "left_semi").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item; texts are told apart by their digests, since ids may repeat or be null."""
-    named = docs.withColumn("digest", text_digest("text"))
-    leaks = find_leaks(named, spark.read.parquet(f"{folder}/benchmark.parquet"), id_column="digest").select("digest").distinct()
-    return named.join(leaks, "digest", "left_anti").select(docs.columns)
+    (digest,) = unused(docs, "digest")
+    named = docs.withColumn(digest, text_digest("text"))
+    leaks = find_leaks(named, spark.read.parquet(f"{folder}/benchmark.parquet"), id_column=digest).select(digest).distinct()
+    return named.join(leaks, digest, "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,12 +64,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     The rows are stored with a number each, by which they get their copies: ids may repeat or be null.
     """
-    stored = job_dir(spark, "numbered")
-    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(stored)
+    stored, (row, repeats, repeat) = job_dir(spark, "numbered"), unused(docs, "row", "repeats", "repeat")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(stored)
     rows = spark.read.parquet(stored)
-    taken = copies_to_take(rows.select(F.col("row").alias("id"), "source", word_count("text").alias("size")), SOURCE_WEIGHTS, MIX_SHARE)
-    repeats = taken.where("copies > 0").select(F.col("id").alias("row"), F.expr("sequence(1, copies)").alias("repeats"))
-    return rows.join(repeats, "row").withColumn("repeat", F.explode("repeats")).select(docs.columns)
+    taken = copies_to_take(rows.select(F.col(row).alias("id"), "source", word_count("text").alias("size")), SOURCE_WEIGHTS, MIX_SHARE)
+    copies = taken.where("copies > 0").select(F.col("id").alias(row), F.expr("sequence(1, copies)").alias(repeats))
+    return rows.join(copies, row).withColumn(repeat, F.explode(repeats)).select(docs.columns)
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
