@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -38,3 +40,14 @@ def test_null_and_repeated_ids(spark, sf001):
     assert sorted(r.text for r in corpus_pipeline.drop_leaks(spark, leaky, sf001).collect()) == sorted(t for _, t in rows)
     mixed = Counter(r.text for r in corpus_pipeline.mix_sources(spark, docs, sf001).collect())
     assert set(mixed) == set(texts[:4]) and sum(mixed.values()) == 9 and mixed[texts[2]] <= 6
+
+
+def test_columns_named_like_internal_ones_stay_as_they_are(spark, sf001):
+    names = ["digest", "nth", "quality_score", "row", "repeats", "Repeat", "class_text", "id", "size"]
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    docs = docs.select("*", *(F.concat(F.lit(f"{n} of "), F.col("doc_id").cast("string")).alias(n) for n in names))
+    for _, stage in corpus_pipeline.STAGES:
+        columns = docs.columns
+        docs = stage(spark, docs, sf001).checkpoint()
+        assert docs.columns[: len(columns)] == columns
+        assert docs.count() > 0 and docs.where(" or ".join(f"{n} != concat('{n} of ', doc_id)" for n in names)).count() == 0
