@@ -313,8 +313,7 @@ def merge_into_table(spark: SparkSession, path: str, incoming: DataFrame) -> Dat
     return the new current version."""
     current = versioned.read_current(spark, path, STATE)
     merged = merge_current_state(current, incoming)
-    n = versioned.write_next(merged, path)
-    return spark.read.schema(STATE).parquet(f"{path}/v={n:08d}")
+    return versioned.read_version(spark, path, versioned.write_next(merged, path), STATE)
 
 
 # ---------------------------------------------------------------- jobs

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -200,6 +203,17 @@ def mark(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder name under ``parent``; what was written there is removed in the end."""
+    folder = os.path.join(parent, uuid.uuid4().hex)
+    try:
+        yield folder
+    finally:
+        fs, p = _file_system(spark, folder)
+        fs.delete(p, True)
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A Parquet table read with ``schema``, or an empty DataFrame of that
     schema when nothing has been written to ``path`` yet."""

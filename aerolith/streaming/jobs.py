@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -19,8 +19,7 @@ from aerolith.plans import ingest
 from aerolith.plans.fleet import SNAPSHOT_COLUMNS
 from aerolith.plans.flight import state_alerts
 from aerolith.schemas import EVENT_COLUMNS, GPS, GPS_COLUMNS, STATE_COLUMNS
-from aerolith.sources import tables
-from aerolith.sources.versioned import write_version
+from aerolith.sources import tables, versioned
 
 FULL_START = "2026-04-06T00:00:00Z"
 FULL_END = "2026-05-04T00:00:00Z"
@@ -28,35 +27,43 @@ FULL_END = "2026-05-04T00:00:00Z"
 
 # ---------------------------------------------------------------- versioned upserts
 
-def read_previous(spark: SparkSession, path: str, epoch_id: int, schema) -> DataFrame | None:
-    """The version that the last micro-batch wrote; None before the first one, an error if it is missing."""
-    from aerolith.sources.versioned import read_version
+def read_latest(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    return versioned.read_current(spark, path, schema)
 
-    return read_version(spark, path, epoch_id, schema) if epoch_id else None
 
+def fold_batch(rows: DataFrame, epoch_id: int, path: str, keys: Sequence[str],
+               merge: Callable[[DataFrame, DataFrame], DataFrame], written: set[int] | None = None) -> None:
+    """Write version ``epoch_id + 1`` of the table at ``path``: the last one merged with a micro-batch's ``rows``.
 
-def read_latest(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    from aerolith.sources.versioned import read_current
+    Only the key buckets that the rows fall in are read and written.  A replayed
+    epoch reads the same previous version and rewrites the same files, so
+    replays are idempotent.  ``written`` remembers the versions of this run,
+    whose replaced files are removed.
+    """
+    spark = rows.sparkSession
+    if not epoch_id:
+        versioned.write_version(rows, path, 1, keys)
+    else:
+        with tables.scratch_folder(spark, os.path.join(path, "_updates")) as stage:
+            versioned.by_bucket(rows, keys).write.partitionBy(versioned.BUCKET).parquet(stage)
+            buckets = [name for name in tables.names_in(spark, stage) if name.startswith(versioned.BUCKET)]
+            fresh = spark.read.schema(rows.schema).parquet(*[os.path.join(stage, b) for b in buckets]) if buckets else rows.limit(0)
+            stored = versioned.read_version(spark, path, epoch_id, rows.schema, buckets)
+            versioned.write_version(merge(stored, fresh), path, epoch_id + 1, keys)
+    if written is not None:
+        written.add(epoch_id + 1)
+        versioned.remove_replaced(spark, path, written)
 
-    return read_current(spark, path, schema)
 
+def upsert_batch(batch: DataFrame, epoch_id: int, path: str, keys: Sequence[str], written: set[int] | None = None) -> None:
+    """Apply a micro-batch of changed rows to the versioned table at ``path``: they replace those of the same key."""
 
-def upsert_batch(batch: DataFrame, epoch_id: int, path: str, keys: Sequence[str]) -> None:
-    """Apply a micro-batch of changed rows to the versioned table at ``path``.
+    def replace(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        new = changed.select(*[F.col(k).alias(f"new_{k}") for k in keys])
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in keys])
+        return stored.join(new, same, "left_anti").unionByName(changed)
 
-    The batch is first written to ``_updates/epoch=<id>`` (a change log), then
-    version ``epoch_id + 1`` is written as the previous version with the
-    batch's rows replacing those of the same key.  A replayed epoch reads the
-    same previous version and rewrites the same files, so replays are
-    idempotent.
-    """
-    spark = batch.sparkSession
-    stage = os.path.join(path, "_updates", f"epoch={epoch_id:08d}")
-    batch.write.mode("overwrite").parquet(stage)
-    upd = spark.read.schema(batch.schema).parquet(stage)
-    prev = read_previous(spark, path, epoch_id, batch.schema)
-    merged = upd if prev is None else prev.join(upd.select(*keys), list(keys), "left_anti").unionByName(upd)
-    write_version(merged, path, epoch_id + 1)
+    fold_batch(batch, epoch_id, path, keys, replace, written)
 
 
 # ---------------------------------------------------------------- ingest
@@ -106,8 +113,9 @@ def run_upsert_stream(updates: DataFrame, path: str, checkpoint: str, keys: Sequ
                       trigger: dict | None = None) -> StreamingQuery:
     """Apply an update-mode aggregate to a versioned table after every
     micro-batch."""
+    written: set[int] = set()
     return (updates.writeStream.outputMode("update")
-            .foreachBatch(lambda df, epoch: upsert_batch(df, epoch, path, keys))
+            .foreachBatch(lambda df, epoch: upsert_batch(df, epoch, path, keys, written))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
@@ -211,17 +219,15 @@ def merge_sessions(sessions: DataFrame, gap_us: int) -> DataFrame:
         F.sum("fixes").alias("fixes")).drop("_g")
 
 
-def sessions_batch(batch: DataFrame, epoch_id: int, path: str, gap_us: int) -> None:
+def sessions_batch(batch: DataFrame, epoch_id: int, path: str, gap_us: int, written: set[int] | None = None) -> None:
     """Fold one micro-batch of fixes into the versioned flights table."""
     from aerolith.plans.flight import flight_sessions
 
-    spark = batch.sparkSession
-    fresh = flight_sessions(batch, gap_us / MICROS_PER_SECOND)
-    schema = "drone_id string, flight_start timestamp, flight_end timestamp, fixes bigint"
-    prev = read_previous(spark, path, epoch_id, schema)
-    rows = fresh if prev is None else prev.unionByName(fresh)
-    flights = merge_sessions(rows, gap_us).select("drone_id", "flight_start", "flight_end", "fixes")
-    write_version(flights, path, epoch_id + 1)
+    def join_flights(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        return merge_sessions(stored.unionByName(fresh), gap_us).select(*fresh.columns)
+
+    flights = flight_sessions(batch, gap_us / MICROS_PER_SECOND).select("drone_id", "flight_start", "flight_end", "fixes")
+    fold_batch(flights, epoch_id, path, ["drone_id"], join_flights, written)
 
 
 def run_flight_sessions_stream(gps: DataFrame, path: str, checkpoint: str, gap_seconds: float = 300.0,
@@ -229,8 +235,9 @@ def run_flight_sessions_stream(gps: DataFrame, path: str, checkpoint: str, gap_s
     """Continuously split streamed fixes into flights; late fixes may join or
     merge flights, and nothing is dropped as late."""
     gap_us = duration_micros(gap_seconds)
+    written: set[int] = set()
     return (gps.select("drone_id", "time").writeStream
-            .foreachBatch(lambda df, epoch: sessions_batch(df, epoch, path, gap_us))
+            .foreachBatch(lambda df, epoch: sessions_batch(df, epoch, path, gap_us, written))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 

@@ -9,6 +9,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from aerolith.plans import fleet, flight, ingest, metrics
 from aerolith.schemas import GPS, STATE
@@ -114,6 +115,43 @@ def test_flight_sessions_stream_merges_late_fixes(spark, sf001, tmp_path):
     assert rows(got) == rows(flight.run_flight_sessions(spark, sf001))
 
 
+def test_a_small_batch_rewrites_one_bucket_and_old_files_go(spark, tmp_path):
+    """Made-up counters of 200 keys, then many batches of one key each."""
+    path, schema = str(tmp_path / "t"), "k string, n int"
+    want, written = {f"k{i}": 0 for i in range(200)}, set()
+    jobs.upsert_batch(spark.createDataFrame(list(want.items()), schema), 0, path, ["k"], written)
+    kept = []
+    for epoch in range(1, 13):
+        change = (f"k{epoch % 3}", epoch)
+        want |= [change]
+        jobs.upsert_batch(spark.createDataFrame([change], schema), epoch, path, ["k"], written)
+        assert len([d for d in os.listdir(f"{path}/v={epoch + 1:08d}") if "=" in d]) == 1
+        kept.append(sum(len(files) for _, _, files in os.walk(path)))
+    assert len(set(kept[-6:])) <= 2 and max(kept[-6:]) <= kept[3] + 8
+    assert dict(map(tuple, jobs.read_latest(spark, path, schema).collect())) == want
+    # The last micro-batch again, by a run that knows nothing of the first: the same table.
+    jobs.upsert_batch(spark.createDataFrame([change], schema), epoch, path, ["k"], set())
+    assert dict(map(tuple, jobs.read_latest(spark, path, schema).collect())) == want
+    jobs.upsert_batch(spark.createDataFrame([], schema), epoch + 1, path, ["k"], set())
+    assert dict(map(tuple, jobs.read_latest(spark, path, schema).collect())) == want
+
+
+def test_topics_are_consumed_once_across_a_restart(spark, sf001, tmp_path):
+    """Half of the messages, a stop, the other half: each is consumed once."""
+    from aerolith.schemas import TOPICS
+    from aerolith.streaming.sources import topic_stream
+
+    messages = ingest.wire_normalize(tables.read_wire(spark, sf001)).persist()
+    topics, out, ck = (str(tmp_path / x) for x in ("topics", "out", "ck"))
+    even = F.pmod(F.xxhash64("value"), F.lit(2)) == 0
+    for part in (even, ~even):
+        ingest.publish_to_topics(messages.filter(part), topics)
+        stream = topic_stream(spark, topics, list(TOPICS.values()), max_files=3)
+        jobs.run_append_stream(stream, out, ck).awaitTermination()
+    assert rows(spark.read.parquet(out).select("topic", "value")) == rows(messages.select("topic", "value"))
+    messages.unpersist()
+
+
 def _bucket_bounds(folder, width_s=420, lateness_s=600):
     """Per bucket: rows surely kept (no earlier in-window row is later than
     the bucket end plus the lateness) and all rows in the window."""
