@@ -16,29 +16,42 @@ from pyspark.sql import functions as F
 
 from aerolith.session import shared_dir
 
-MOST_SOURCES = 100_000
+SENT_WHOLE = 100_000  # up to so many sources, their rates go to every task
 GROUP_ROWS = 5_000
 EXACT = 1e-9
 
 
-def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...], share: float, most: float) -> dict[str | None, float]:
-    """Units to take from each source, sources by code point and null last, ``weights`` repeating.
+def with_weights(sources: DataFrame, weights: tuple[float, ...]) -> DataFrame:
+    """``sources`` with ``weight``: ``weights``, repeating, by code point of the source, null last."""
+    ordered = sources.repartitionByRange(F.col("source").isNull(), "source").sortWithinPartitions(F.col("source").isNull(), "source")
+    placed = ordered.withColumn("place", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("place", 33)
+    before, offsets = 0, []
+    for r in placed.groupBy(part.alias("part")).count().orderBy("part").collect():
+        offsets.append((r.part, before % len(weights)))
+        before += r["count"]
+    starts = placed.sparkSession.createDataFrame(offsets, "part long, start long")
+    nth = F.pmod(F.col("start") + F.col("place").bitwiseAND((1 << 33) - 1), F.lit(len(weights)))
+    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (nth + 1).cast("int"))
+    return placed.join(F.broadcast(starts), part == F.col("part")).withColumn("weight", weight).drop("part", "start", "place")
 
-    The targets share ``share`` times all units by weight.  None exceeds ``most``
-    times its source; the excess is shared again among the others.
+
+def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
+    """``sources`` (source, size) with ``target``, the units to take from each, by weight.
+
+    The targets share ``share`` times all units.  None exceeds ``most`` times its
+    source; the excess is shared again among the others.  Each round is one
+    aggregate over the sources, which gives the units for one unit of weight.
     """
-    order = sorted(sizes, key=lambda s: (s is None, s or ""))
-    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
-    target, open_, left = {}, order, share * sum(sizes.values())
-    while open_:
-        total = sum(weight[s] for s in open_)
-        full = [s for s in open_ if left * weight[s] / total > most * sizes[s]]
-        if not full:
-            return target | {s: left * weight[s] / total for s in open_}
-        target |= {s: most * sizes[s] for s in full}
-        left -= sum(most * sizes[s] for s in full)
-        open_ = [s for s in open_ if s not in set(full)]
-    return target
+    weighed = with_weights(sources, weights).checkpoint()
+    limit = most * F.col("size")
+    total = share * (weighed.agg(F.sum("size")).first()[0] or 0)
+    level, last = 0.0, None
+    while level != last:
+        full = F.col("weight") * level > limit
+        taken, open_ = weighed.agg(F.sum(F.when(full, limit)), F.sum(F.when(~full, F.col("weight")))).first()
+        last, level = level, max(level, (total - (taken or 0)) / open_) if open_ else float("inf")
+    return weighed.withColumn("target", F.least(F.col("weight") * level, limit)).drop("weight")
 
 
 def trade(rows: DataFrame, group: list[str], level: int) -> DataFrame:
@@ -90,19 +103,19 @@ def copies_to_take(rows: DataFrame, weights: tuple[float, ...], share: float, mo
     Adds ``source_size``, ``target`` and ``copies``, which is the source's target
     over its size, rounded down or up; never more than ``most`` rounded up.
     Equal input gives equal output.  Null is a source of its own; rows of size 0
-    count for nothing.  More than ``MOST_SOURCES`` sources raise an error: a
-    source is a corpus, not a site.
+    count for nothing.  There may be any number of sources.
     """
     shared_dir(rows.sparkSession)
     rows = rows.select("id", "source", "size").checkpoint()
-    totals = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).limit(MOST_SOURCES + 1).collect()
-    if len(totals) > MOST_SOURCES:
-        raise ValueError(f"over {MOST_SOURCES} sources")
-    sizes = {r.source: r.size for r in totals}
-    targets = source_targets(sizes, weights, share, most)
-    rate = [(r.source, r.size, targets[r.source], targets[r.source] / r.size if r.size else 0.0, 1 + r.n // GROUP_ROWS) for r in totals]
-    rates = rows.sparkSession.createDataFrame(rate, "source_ string, source_size long, target double, rate double, salts long")
-    every = rows.join(F.broadcast(rates), F.col("source").eqNullSafe(F.col("source_"))).select(
+    totals = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+    rates = source_targets(totals, weights, share, most).select(
+        F.col("source").alias("source_"), F.col("size").alias("source_size"), "target",
+        F.when(F.col("size") > 0, F.col("target") / F.col("size")).otherwise(0.0).alias("rate"),
+        (1 + F.floor(F.col("n") / GROUP_ROWS)).alias("salts"),
+    ).checkpoint()
+    if rates.count() <= SENT_WHOLE:
+        rates = F.broadcast(rates)
+    every = rows.join(rates, F.col("source").eqNullSafe(F.col("source_"))).select(
         "id", "source", "size", "source_size", "target",
         F.floor(F.col("rate") + EXACT).alias("whole"),
         F.greatest(F.col("rate") - F.floor(F.col("rate") + EXACT), F.lit(0.0)).alias("part"),

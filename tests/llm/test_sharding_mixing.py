@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aerolith.llm.mixing import copies_to_take, run_mixing, source_targets
+from aerolith.llm import mixing
+from aerolith.llm.mixing import copies_to_take, run_mixing, source_targets, with_weights
 from aerolith.llm.sharding import assign_shards, run_sharding
 
 
@@ -32,10 +33,27 @@ def test_shards_of_equal_and_null_rows(spark, n):
         assert max(r["count"] for r in rows) - min(r["count"] for r in rows) <= 2
 
 
-def test_targets_share_what_full_sources_leave():
-    targets = source_targets({"b": 100, None: 1000, "a": 10}, (3, 1, 2), 1.5, 2)
-    assert targets == {"a": 20, "b": pytest.approx(200), None: pytest.approx(1445)}
-    assert source_targets({}, (1,), 1.5, 2) == {}
+def test_targets_share_what_full_sources_leave(spark):
+    def targets(sizes, *how):
+        return {r.source: r.target for r in source_targets(spark.createDataFrame(list(sizes.items()), "source string, size long"), *how).collect()}
+
+    assert targets({"b": 100, None: 1000, "a": 10}, (3, 1, 2), 1.5, 2) == {"a": 20, "b": pytest.approx(200), None: pytest.approx(1445)}
+    assert targets({}, (1,), 1.5, 2) == {}
+    assert targets({"a": 4, "b": 0}, (1,), 3, 2) == {"a": 8, "b": 0}
+
+
+def test_weights_follow_the_order_of_many_sources(spark):
+    """Made-up site names, more than are sent to every task when that bound is low."""
+    names = [f"site{i:04d}.example" for i in range(3000)] + [None]
+    weighed = with_weights(spark.createDataFrame([(n,) for n in reversed(names)], "source string"), (3, 1, 2)).collect()
+    assert {r.source: r.weight for r in weighed} == {n: (3, 1, 2)[i % 3] for i, n in enumerate(names)}
+
+
+def test_more_sources_than_are_sent_whole(spark, monkeypatch):
+    rows = spark.range(400).select("id", F.when(F.col("id") % 50 > 0, F.concat(F.lit("s"), F.col("id") % 50)).alias("source"), (F.col("id") % 7).alias("size"))
+    few = sorted(map(tuple, copies_to_take(rows, (3, 1, 2), 1.5).collect()))
+    monkeypatch.setattr(mixing, "SENT_WHOLE", 10)
+    assert sorted(map(tuple, copies_to_take(rows, (3, 1, 2), 1.5).collect())) == few
 
 
 def test_mix_comes_near_its_targets(spark, sf001):
