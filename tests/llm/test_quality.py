@@ -42,6 +42,19 @@ def test_failing_lines_are_removed(spark):
     assert got == {1: ("First words.\n\nLast words.\n", 7), 2: ("", 0), 3: ("", 7)}
 
 
+def test_menus_furniture_and_repeated_lines_are_removed(spark):
+    """Made-up pages: one of menu and consent lines alone, one story among them."""
+    menu = ["Home", "News", "Sport", "My account"]
+    furniture = ["This site uses cookies.", "Subscribe to our newsletter", "Read more", "\u00a9 2020 All rights reserved."]
+    story = ["A heading", "The old ferry left the harbour at nine and reached the island before noon.", "Nobody had asked it to accept the mail."]
+    page = [f"{line} {k}" if line in menu else line for k in range(12) for line in menu + furniture]
+    rows = [(1, "\n".join(page)), (2, "\n".join(menu + story + furniture + story[1:])), (3, "one\n\none\n\ntwo.")]
+    got = {r.doc_id: r for r in judge_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].text == "" and got[1].n_lost_words == got[1].n_words and not got[1].kept
+    assert got[2].text.split("\n") == story[1:]  # a heading right below a menu counts as part of it
+    assert got[3].text == "one\n\n\ntwo."
+
+
 def test_rules_keep_good_documents(spark, sf001):
     judged = judge_documents(spark.read.parquet(f"{sf001}/documents.parquet"))
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
