@@ -17,6 +17,24 @@ def test_notices_and_near_misses(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_notices_in_ordinary_wording(spark):
+    """Made-up documents with notices inside sentences, wrapped headers, tags and denials; ids are texts."""
+    gpl = (
+        "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+        "# the Free Software Foundation; either version {} of the License, or\n# (at your option) any later version."
+    )
+    isc = "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."
+    rows = {
+        "Copyright 2021 Jane Doe, released under the MIT License.": "MIT", "// SPDX-License-Identifier: MIT": "MIT",
+        "SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0", gpl.format(2): "GPL-2.0", gpl.format(3): "GPL-3.0", isc: "ISC",
+        "Our small parser, which began as a weekend toy in the spring of that year, is now licensed under the MIT License and lives on a public server": "MIT",
+        "It is not released under the MIT License.": None, "Some rights reserved.": None, "SPDX-License-Identifier: Zlib": None,
+        "The free software movement began long ago.": None, "License plates were made here, under the old roof.": None,
+    }
+    found = {r.url: r.license for r in scan_licenses(spark.createDataFrame([(t, t) for t in rows], "url string, text string"), "url").collect()}
+    assert found == {t: name for t, name in rows.items() if name}
+
+
 def test_every_template_finds_itself(spark):
     rows = [(i, text.split(". ")[0].rstrip(".") + ".") for i, text in enumerate(TEMPLATES.values())]
     found = {r.doc_id: r.license for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
