@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolith.session import shared_dir
 
+LINKS = 1 << 18  # edges that a task joins at a time
+
 
 def stars(edges: DataFrame, larger: bool) -> DataFrame:
     """Connect the neighbours of every node (the larger or the others) to the least one it knows."""
@@ -36,3 +43,40 @@ def components(edges: DataFrame) -> DataFrame:
             return nodes.select(F.col("a").alias("node"), F.col("b").alias("component")).union(nodes.select("b", "b").distinct())
         state = new
         nodes = stars(stars(nodes, larger=True), larger=False).checkpoint()
+
+
+def joined(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All nodes of the edges ``a``, ``b``, and the least node that these edges connect each to."""
+    nodes, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = places.reshape(2, -1)
+    root, last = np.arange(len(nodes)), None
+    while last is None or (root != last).any():
+        last = root.copy()
+        low = np.minimum(last[a], last[b])
+        np.minimum.at(root, last[a], low)
+        np.minimum.at(root, last[b], low)
+        root = root[root]
+    return nodes, nodes[root]
+
+
+def chained_components(edges: DataFrame) -> DataFrame:
+    """The same as :func:`components` for numbered nodes whose edges come mostly beside those they touch, as along tracks.
+
+    Tasks first join what ``LINKS`` edges at a time connect.  Only the least nodes of
+    groups that share a node then take part in the rounds, not every node and edge.
+    """
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in chain(batches, [None]):  # none is left
+            if batch is not None:
+                held.append([batch[c].to_numpy() for c in ("a", "b")])
+                size += batch.num_rows
+            if size >= LINKS or (batch is None and size):
+                yield pa.RecordBatch.from_arrays([*map(pa.array, joined(*map(np.concatenate, zip(*held, strict=True))))], names=["node", "root"])
+                held, size = [], 0
+
+    shared_dir(edges.sparkSession)
+    found = edges.select("a", "b").mapInArrow(join, "node long, root long").checkpoint()
+    groups = found.groupBy("node").agg(F.min("root").alias("root"), F.collect_set("root").alias("roots")).checkpoint()
+    shared = components(groups.where(F.size("roots") > 1).select(F.explode("roots").alias("a"), F.col("root").alias("b")))
+    return groups.join(shared.withColumnRenamed("node", "root"), "root", "left").select("node", F.coalesce("component", "root").alias("component"))
