@@ -17,7 +17,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.llm.arrow_text import small_batches, text_bytes
-from aerolith.session import job_dir
+from aerolith.session import bound_arrow_batches, job_dir
 
 # Neither tokenizer joins anything over a single space between two other characters.
 WORD_EDGE = re.compile(r"(?<=\S) (?=\S)")
 SPACE = "▁"  # stands for a space in the second tokenizer's pieces
 ENCODED = 10_000  # words encoded at a time
+JOINED = 32  # words that the first tokenizer gets in one string
 IDS = 1 << 32
 
 ALIGNED = {"n_a": "long", "n_b": "long", "n_groups": "long", "links_a": "array<int>", "links_b": "array<int>", "groups_sha256": "string"}
@@ -64,6 +65,11 @@ class Tokens:
         return Tokens(self.ids[kept], self.sizes[kept], np.append(0, np.cumsum(counts * words)))
 
 
+def end_to_end(found: list[list[int]]) -> tuple[np.ndarray, list[int]]:
+    """All ids of the lists, and how many each list has."""
+    return np.fromiter(chain.from_iterable(found), np.int64), [len(x) for x in found]
+
+
 class Encoder:
     """Token ids of words, each with a space before it, and every token's bytes."""
 
@@ -75,9 +81,9 @@ class Encoder:
         """The words' tokens, and whether a word's tokens spell it unchanged."""
         counts, ids = [0], [np.empty(0, np.int64)]
         for i in range(0, len(words), ENCODED):
-            found = self.encode(words[i : i + ENCODED])
-            counts += map(len, found)
-            ids.append(np.fromiter(chain.from_iterable(found), np.int64))
+            found, sizes = self.encode(words[i : i + ENCODED])
+            counts.extend(sizes)
+            ids.append(found)
         ids, starts = np.concatenate(ids), np.cumsum(counts)
         data, ends = text_bytes(self.tokens.take(pa.array(ids)))
         wanted = pa.array([b" " + w.encode() for w in words], pa.large_binary())
@@ -96,8 +102,21 @@ def byte_encoder(model: bytes) -> Encoder:
     names = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
     token_bytes = [bytes(alphabet[c] for c in t) if all(c in alphabet for c in t) else t.encode() for t in names]
 
-    def encode(words: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
+    sizes = np.array([len(t) for t in token_bytes])
+
+    def ids_of(texts: list[str]) -> tuple[np.ndarray, list[int]]:
+        return end_to_end([e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    def encode(words: list[str]) -> tuple[np.ndarray, list[int]]:
+        # Joined words cost less; those with white space at an end would change their neighbours' tokens.
+        alone = [i for i, w in enumerate(words) if not w or w[0].isspace() or w[-1].isspace()]
+        cuts = sorted({*range(0, len(words), JOINED), *alone, *(i + 1 for i in alone), len(words)})
+        ids, _ = ids_of([" " + " ".join(words[a:b]) for a, b in pairwise(cuts)])
+        token_ends, word_ends = sizes[ids].cumsum(), np.cumsum([len(w.encode()) + 1 for w in words])
+        last = np.searchsorted(token_ends, word_ends)
+        if len(ids) and token_ends[-1] == word_ends[-1] and (token_ends[last] == word_ends).all():
+            return ids, np.diff(last, prepend=-1).tolist()
+        return ids_of([" " + w for w in words])  # the tokenizer changes some word
 
     return Encoder(encode, token_bytes)
 
@@ -112,7 +131,7 @@ def piece_encoder(model: bytes) -> Encoder:
     if any(SPACE in t.lstrip(SPACE) for t in names):
         raise ValueError("pieces that join words need whole texts")
     token_bytes = [bytes([int(t[3:5], 16)]) if tokenizer.is_byte(i) else t.replace(SPACE, " ").encode() for i, t in enumerate(names)]
-    return Encoder(lambda words: tokenizer.encode(words, num_threads=1), token_bytes)
+    return Encoder(lambda words: end_to_end(tokenizer.encode(words, num_threads=1)), token_bytes)
 
 
 def common_ranks(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
@@ -203,6 +222,7 @@ def align_tokens(docs: DataFrame, byte_model: bytes, piece_model: bytes, id_colu
     null or repeat.  Texts are encoded and aligned by their distinct words, which gives
     the same tokens and groups as whole texts do and keeps very long ones small.
     """
+    bound_arrow_batches(docs.sparkSession)
     models = docs.sparkSession.sparkContext.broadcast((byte_model, piece_model))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,6 +258,7 @@ def score_links(aligned: DataFrame) -> DataFrame:
     one is the other's suffix, so there are no more pairs than the vocabularies' tokens
     have suffixes, however large the corpus is.
     """
+    bound_arrow_batches(aligned.sparkSession)
     found = link_counts(aligned).orderBy("a", "b").toPandas()
     pairs, counts = found["a"].to_numpy() * IDS + found["b"].to_numpy(), found["n"].to_numpy()
     best = (found["n"] == found.groupby("b")["n"].transform("max")).to_numpy()

@@ -7,11 +7,12 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, pre_tokenizers
 from sentencepiece import SentencePieceProcessor
 
-from aerolith.llm.token_alignment import byte_alphabet, common_ranks, run_token_alignment
+from aerolith.llm.token_alignment import align_tokens, byte_alphabet, common_ranks, run_token_alignment
 
 TEXTS = [
     "The quick brown fox isn't here, it's in the   valley.\n\n\tNew line  ends ",
@@ -78,6 +79,20 @@ def test_empty_table_and_only_empty_texts(spark, tmp_path):
     assert run_token_alignment(spark, str(tmp_path / "none")).collect() == []
 
 
+def test_long_texts_come_to_python_in_small_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(0, 100, 1, 1).selectExpr("id doc_id", "repeat('long text ', 20000) text")
+    align_tokens(docs, b"", b"")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows], "size": [batch.nbytes]})
+
+    got = docs.mapInArrow(sizes, "rows long, size long").collect()
+    assert sum(r.rows for r in got) == 100
+    assert max(r.size for r in got) < 5_000_000
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_galloping_finds_the_common_values(seed):
     draw = random.Random(seed)
