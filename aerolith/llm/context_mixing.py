@@ -139,7 +139,7 @@ def table_bits(bits: int) -> list[int]:
 
 def as_logits(counts: np.ndarray) -> np.ndarray:
     """Scaled logits of slots from their counts of 0 and 1, in turn; unseen slots give 0."""
-    zeros, ones = counts[::2] + np.float32(0.4), counts[1::2] + np.float32(0.4)
+    zeros, ones = (counts[i::2].astype(np.float32) + np.float32(0.4) for i in range(2))
     return np.clip(np.rint(np.log(ones / zeros) * SCALE), -127, 127).astype(np.int8)
 
 
@@ -148,7 +148,7 @@ class Learner:
 
     def __init__(self, bits: int):
         self.bits = table_bits(bits)
-        self.counts = [np.zeros(2 << b, np.float32) for b in self.bits]
+        self.counts = [np.zeros(2 << b, np.int32) for b in self.bits]
         self.map = np.zeros((2, 256 * BUCKETS))
         centres = (np.arange(BUCKETS) - 16) / 1.25
         self.prior = np.tile(1 / (1 + np.exp(-centres)), 256)
@@ -175,7 +175,6 @@ class Learner:
         mixer = self.mixer
         if self.decisions >= self.fresh * 1.25:
             mixer.tables, self.fresh = [as_logits(c) for c in self.counts], self.decisions
-        cells = [[] for _ in range(CONTEXTS)]
         for _, _, node, slots, bit in decisions(column, self.bits):
             logits, p, cell, _ = mixer.predict(node, slots)
             error, one = bit - p, bit.astype(np.int64)
@@ -186,13 +185,9 @@ class Learner:
             self.map[0] += np.bincount(cell, minlength=self.map.shape[1])
             self.map[1] += np.bincount(cell, bit, self.map.shape[1])
             self.decisions += len(node)
-            for k, slot in enumerate(slots):
-                cells[k].append((slot * 2 + one).astype(np.int32))
+            for counts, slot in zip(self.counts, slots, strict=True):
+                np.add.at(counts, slot * 2 + one, np.int32(1))
         mixer.refined = refined_map(self.map, self.prior)
-        for k, seen in enumerate(cells):
-            if seen:
-                self.counts[k] += np.bincount(np.concatenate(seen), minlength=len(self.counts[k]))
-                seen.clear()
 
 
 def refined_map(seen: np.ndarray, prior: np.ndarray) -> np.ndarray:

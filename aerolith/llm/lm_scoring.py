@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aerolith.llm.arrow_text import small_batches
 from aerolith.llm.context_mixing import Learner, Mixer, as_logits, log10_probabilities
-from aerolith.session import job_dir, shared_dir
+from aerolith.session import bound_arrow_batches, job_dir, shared_dir
 
 TABLE_BITS = 21
 CELLS = 1 << 18  # counts that travel together
@@ -105,6 +105,7 @@ def score_texts(docs: DataFrame, learned: Column, id_column: str = "doc_id", tex
     Common words are counted where the text is; only the others travel to their counts.
     """
     shared_dir(docs.sparkSession)
+    bound_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(learned, F.lit(False)).alias("learned"), F.col(text_column).alias("text"))
     training = texts.where("learned")
     mixer = learn_bytes(training, bits)

@@ -68,6 +68,20 @@ def test_nothing_to_learn_from_and_no_rows(spark):
     assert score_texts(docs.limit(0), F.lit(True), bits=12).collect() == []
 
 
+def test_long_texts_come_to_python_in_small_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(0, 100, 1, 1).selectExpr("id doc_id", "repeat('long text ', 20000) text")
+    score_texts(docs.limit(0), F.lit(True), bits=12)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows], "size": [batch.nbytes]})
+
+    got = docs.mapInArrow(sizes, "rows long, size long").collect()
+    assert sum(r.rows for r in got) == 100
+    assert max(r.size for r in got) < 5_000_000
+
+
 def learned(texts: list[str], bits: int = 16) -> context_mixing.Mixer:
     learner = Learner(bits)
     for i in range(0, len(texts), 100):
