@@ -6,6 +6,10 @@ prediction for each of several contexts (the last bytes, the word so far, the wo
 before).  Weights chosen by the decision mix them in the logistic domain, and an
 adaptive map corrects what the mix gets wrong.  All of it is learned online: each
 stretch of text is predicted first and then added to the counts.
+
+Much of a text repeats what came before: the same byte after the same contexts has the
+same prediction.  So all places of a block are sorted by that, and each kind of place is
+predicted once and weighs as often as it comes.
 """
 
 from __future__ import annotations
@@ -26,8 +30,10 @@ PAD = 6
 SIZES = (-3, -1, 0, 0)  # of the tables of the last two, four and six bytes and of the word, in bits above or below the usual
 CONTEXTS = len(SIZES)
 WORD = 32  # most bytes of a word that its context remembers
-SPAN = 1 << 18  # bytes whose contexts are computed at a time
-STRETCH = 1 << 14  # bytes predicted at a time, which keeps the arrays in the processor's cache
+PLACE_BITS = 22
+BLOCK = 1 << PLACE_BITS  # bytes whose places are sorted together
+SPAN = 1 << 15  # bytes whose contexts are computed at a time
+STRETCH = 1 << 13  # kinds of places predicted at a time, which keeps the arrays in the processor's cache
 SCALE = 12.0  # table units of one logit
 BUCKETS = 33
 RATE = 0.02
@@ -66,22 +72,18 @@ def word_bytes() -> np.ndarray:
     return np.array([b != END and (b >= 0x80 or chr(b).isalnum()) for b in range(256)])
 
 
-def contexts(data: np.ndarray) -> list[np.ndarray]:
-    """A 64-bit value of each context before each byte: the last two, four and six bytes, and the word so far."""
-    before = np.zeros(len(data), U64)
-    lasts = []
-    for i in range(PAD):
-        before[i + 1 :] |= data[: len(data) - i - 1].astype(U64) << U64(8 * i)
-        if i % 2:
-            lasts.append(before.copy())
+def contexts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte, itself and the ``PAD`` before it as one number (the last one lowest), and a hash of the word before it."""
+    padded = np.concatenate([np.zeros(7, np.uint8), data])
+    recent = np.ndarray(len(data), ">u8", padded, strides=(1,)).astype(U64) & U64((1 << 8 * (PAD + 1)) - 1)
     places = np.arange(len(data))
-    start = np.zeros(len(data), np.int64)
-    start[1:] = np.maximum.accumulate(np.where(word_bytes()[data], 0, places + 1))[:-1]
-    start = np.maximum(start, places - WORD)
+    opens = np.append(0, np.flatnonzero(~word_bytes()[data]) + 1)
+    start = np.maximum(np.repeat(opens, np.diff(opens, append=len(data))), places - WORD)
+    start = np.append(0, start[:-1]) if len(data) else start
     up, down = powers()
     sums = np.zeros(len(data) + 1, U64)
     np.cumsum((data.astype(U64) + U64(1)) * up[: len(data)], out=sums[1:])
-    return [*lasts, (sums[places] - sums[start]) * down[start]]
+    return recent, (sums[places] - sums[start]) * down[start]
 
 
 @dataclass
@@ -104,32 +106,68 @@ class Mixer:
         return logits, p, cell, (p + self.refined.take(cell)) / 2
 
 
-def decisions(column: pa.Array, bits: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]]:
-    """All decisions of the texts, by stretches: text of each byte, first decision of each byte, nodes, slots by context, bits."""
+@dataclass
+class Block:
+    """The places of up to ``BLOCK`` bytes, sorted so that those with equal contexts and bytes lie side by side."""
+
+    low: int  # the first byte's place in all texts with their marks
+    size: int
+    opens: np.ndarray  # of each text in all texts with their marks
+    places: np.ndarray
+    recent: np.ndarray  # of each kind of place, as are the next two
+    words: np.ndarray
+    times: np.ndarray
+
+    def decisions(self, bits: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]]:
+        """All decisions of each kind of place, by stretches: first decision of each kind, nodes, slots by context, bits, times."""
+        starts, nodes, ones = prefix_code()
+        lengths = np.diff(starts)
+        for i in range(0, len(self.times), STRETCH):
+            recent, words, times = (x[i : i + STRETCH] for x in (self.recent, self.words, self.times))
+            data = (recent & U64(255)).astype(np.int64)
+            counts = lengths[data]
+            begins = np.cumsum(counts) - counts
+            decision = np.repeat(starts[data] - begins, counts) + np.arange(counts.sum())
+            node = nodes[decision]
+            # A context's slots for all decisions of one byte lie in one stretch of 256.
+            values = [*((recent >> U64(8)) & U64((1 << 8 * n) - 1) for n in range(2, PAD + 1, 2)), words]
+            hashes = [(c * U64(0xD6E8FEB86659FD93) >> U64(64 - b)).astype(np.int64) for c, b in zip(values, bits, strict=True)]
+            yield begins, node, [np.repeat(h, counts) ^ node for h in hashes], ones[decision], np.repeat(times.astype(np.float32), counts)
+
+
+def blocks(column: pa.Array) -> Iterator[Block]:
+    """All bytes of the texts and the end of each."""
     data, offsets = text_bytes(column)
     opens = offsets[:-1] + np.arange(len(offsets) - 1) * (PAD + 1)  # of the marks before each text
     marks = bytes([END])
     padded = np.frombuffer(b"".join(x for a, b in zip(offsets[:-1], offsets[1:], strict=True) for x in (marks * PAD, data[a:b], marks)), np.uint8)
-    starts, nodes, ones = prefix_code()
-    for low in range(0, len(padded), SPAN):
-        early = max(low - WORD - 1, 0)
-        part = padded[early : low + SPAN]
-        # A context's slots for all decisions of one byte lie in one stretch of 256.
-        hashes = [(c * U64(0xD6E8FEB86659FD93) >> U64(64 - b)).astype(np.int64) for c, b in zip(contexts(part), bits, strict=True)]
-        scored = np.arange(early, early + len(part)) >= low
-        first, last = np.searchsorted(opens, [early - PAD, early + len(part)])
+    for low in range(0, len(padded), BLOCK):
+        size = min(BLOCK, len(padded) - low)
+        values, keys = np.empty((size, 2), U64), np.empty(size, U64)
+        for i in range(0, size, SPAN):
+            early = max(low + i - WORD - 1, 0)
+            found = slice(i, min(i + SPAN, size))
+            recent, words = (x[low + i - early :] for x in contexts(padded[early : low + found.stop]))
+            values[found, 0], values[found, 1] = recent, words
+            mixed = (recent + words * BASE) * U64(0x9E3779B97F4A7C15)
+            # Kinds with equal last bytes come together, and so do their slots; the place fills the lowest bits.
+            near = (recent >> U64(8)) * U64(0xD6E8FEB86659FD93) >> U64(52)
+            keys[found] = near << U64(52) | mixed >> U64(12 + PLACE_BITS) << U64(PLACE_BITS) | np.arange(found.start, found.stop).astype(U64)
+        scored = np.ones(size, bool)
+        first, last = np.searchsorted(opens, [low - PAD, low + size])
         for i in range(PAD):
-            marked = opens[first:last] + i - early
-            scored[marked[(marked >= 0) & (marked < len(part))]] = False
-        places = np.flatnonzero(scored)
-        texts = np.searchsorted(opens, places + early, "right") - 1
-        for i in range(0, len(places), STRETCH):
-            at = places[i : i + STRETCH]
-            first, counts = starts[part[at]], np.diff(starts)[part[at]]
-            begins = np.cumsum(counts) - counts
-            decision = np.repeat(first - begins, counts) + np.arange(counts.sum())
-            node = nodes[decision]
-            yield texts[i : i + STRETCH], begins, node, [np.repeat(h[at], counts) ^ node for h in hashes], ones[decision]
+            marked = opens[first:last] + i - low
+            scored[marked[(marked >= 0) & (marked < size)]] = False
+        keys = keys[scored]
+        if len(keys):
+            keys.sort()
+            places = (keys & U64(BLOCK - 1)).astype(np.int64)
+            values = values.take(places, axis=0)
+            changed = values[1:] != values[:-1]
+            new = np.flatnonzero(np.append(True, changed[:, 0] | changed[:, 1]))
+            recent, words = values.take(new, axis=0).T
+            del values, keys, changed
+            yield Block(low, size, opens, places, recent, words, np.diff(new, append=len(places)))
 
 
 def table_bits(bits: int) -> list[int]:
@@ -139,8 +177,11 @@ def table_bits(bits: int) -> list[int]:
 
 def as_logits(counts: np.ndarray) -> np.ndarray:
     """Scaled logits of slots from their counts of 0 and 1, in turn; unseen slots give 0."""
-    zeros, ones = (counts[i::2].astype(np.float32) + np.float32(0.4) for i in range(2))
-    return np.clip(np.rint(np.log(ones / zeros) * SCALE), -127, 127).astype(np.int8)
+    logits = np.empty(len(counts) // 2, np.int8)
+    for i in range(0, len(logits), 1 << 14):  # few at a time, which stay in the processor's cache
+        zeros, ones = (counts[2 * i + bit : 2 * i + (2 << 14) : 2].astype(np.float32) + np.float32(0.4) for bit in range(2))
+        logits[i : i + (1 << 14)] = np.clip(np.rint(np.log(ones / zeros) * SCALE), -127, 127)
+    return logits
 
 
 class Learner:
@@ -170,23 +211,31 @@ class Learner:
         weights, (n,), seen = np.split(state, np.cumsum([self.mixer.weights.size, 1]))
         return Mixer(tables, weights.reshape(self.mixer.weights.shape) / n, refined_map(seen.reshape(2, -1), self.prior))
 
+    def block_bytes(self) -> int:
+        """How much text to learn from at a time: little while each text still changes the model much."""
+        return 1 << 19 if self.decisions < 1 << 25 else 1 << 21
+
     def learn(self, column: pa.Array) -> None:
         """Predict all texts of ``column`` with what is known, correct the weights and the map, and count them."""
         mixer = self.mixer
         if self.decisions >= self.fresh * 1.25:
             mixer.tables, self.fresh = [as_logits(c) for c in self.counts], self.decisions
-        for _, _, node, slots, bit in decisions(column, self.bits):
-            logits, p, cell, _ = mixer.predict(node, slots)
-            error, one = bit - p, bit.astype(np.int64)
-            for k, logit in enumerate([*logits, np.float32(1)]):
-                slope = np.bincount(node, error * logit, 256)
-                self.steep[k] += slope * slope
-                mixer.weights[k] += RATE * (1 / SCALE if k < CONTEXTS else 1) * slope / np.sqrt(self.steep[k] + 1e-9)
-            self.map[0] += np.bincount(cell, minlength=self.map.shape[1])
-            self.map[1] += np.bincount(cell, bit, self.map.shape[1])
-            self.decisions += len(node)
-            for counts, slot in zip(self.counts, slots, strict=True):
-                np.add.at(counts, slot * 2 + one, np.int32(1))
+        for block in blocks(column):
+            for _, node, slots, bit, times in block.decisions(self.bits):
+                logits, p, cell, _ = mixer.predict(node, slots)
+                error, one = (bit - p) * times, bit.astype(np.int64)
+                for k, logit in enumerate([*logits, np.float32(1)]):
+                    slope = np.bincount(node, error * logit, 256)
+                    self.steep[k] += slope * slope
+                    mixer.weights[k] += RATE * (1 / SCALE if k < CONTEXTS else 1) * slope / np.sqrt(self.steep[k] + 1e-9)
+                self.map[0] += np.bincount(cell, times, self.map.shape[1])
+                self.map[1] += np.bincount(cell, times * bit, self.map.shape[1])
+                self.decisions += int(times.sum(dtype=np.float64))
+                times = times.astype(np.int32)
+                for counts, slot in zip(self.counts, slots, strict=True):
+                    slot *= 2
+                    slot += one
+                    np.add.at(counts, slot, times)
         mixer.refined = refined_map(self.map, self.prior)
 
 
@@ -197,8 +246,14 @@ def refined_map(seen: np.ndarray, prior: np.ndarray) -> np.ndarray:
 def log10_probabilities(column: pa.Array, mixer: Mixer) -> np.ndarray:
     """log10 of each text's probability, its end included."""
     total = np.zeros(len(column))
-    for texts, begins, node, slots, bit in decisions(column, [len(t).bit_length() - 1 for t in mixer.tables]):
-        p = mixer.predict(node, slots)[-1]
-        logs = np.log10(np.abs(1 - bit - p))
-        total += np.bincount(texts, np.add.reduceat(logs, begins), len(total))
+    bits = [len(t).bit_length() - 1 for t in mixer.tables]
+    for block in blocks(column):
+        logs = []
+        for begins, node, slots, bit, _ in block.decisions(bits):
+            p = mixer.predict(node, slots)[-1]
+            logs.append(np.add.reduceat(np.log10(np.abs(1 - bit - p)), begins))
+        placed = np.zeros(block.size, np.float32)
+        placed[block.places] = np.repeat(np.concatenate(logs), block.times)
+        first, last = np.searchsorted(block.opens, [block.low, block.low + block.size - 1], "right")
+        total[first - 1 : last] += np.add.reduceat(placed, np.append(0, block.opens[first:last] - block.low), dtype=np.float64)
     return total

@@ -33,7 +33,7 @@ def learn_bytes(texts: DataFrame, bits: int = TABLE_BITS) -> Mixer:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner = Learner(bits)
         for batch in batches:
-            for small in small_batches([batch], "text", 1 << 19):
+            for small in small_batches([batch], "text", learner.block_bytes()):
                 learner.learn(small["text"])
         if learner.decisions:
             part = TaskContext.get().partitionId()
@@ -118,7 +118,7 @@ def score_texts(docs: DataFrame, learned: Column, id_column: str = "doc_id", tex
         mixer, common, n = models.value
         logs = np.log10((n + 1) / (tokens + distinct + 1))
         for batch in batches:
-            for small in small_batches([batch], "text", 1 << 20):
+            for small in small_batches([batch], "text", 1 << 21):
                 words, owner = words_of(small["text"])
                 at = pc.index_in(words, common)
                 found = at.is_valid().to_numpy(zero_copy_only=False)

@@ -114,3 +114,28 @@ def test_next_bytes_have_probabilities_that_add_up_to_one():
     starts, nodes, bits = prefix_code()
     assert sum(0.5 ** (b - a) for a, b in zip(starts[:-1], starts[1:])) == 1
     assert len({tuple(zip(nodes[a:b], bits[a:b])) for a, b in zip(starts[:-1], starts[1:])}) == 256
+
+
+def test_places_with_equal_contexts_are_predicted_once_and_counted_each_time(monkeypatch):
+    predicted = []
+    predict = context_mixing.Mixer.predict
+    monkeypatch.setattr(context_mixing.Mixer, "predict", lambda self, nodes, slots: predicted.append(len(nodes)) or predict(self, nodes, slots))
+    texts = sentences(400, 7)
+    starts = prefix_code()[0]
+    decisions = int(np.diff(starts)[np.frombuffer(b"".join(t.encode() + b"\xff" for t in texts), np.uint8)].sum())
+    learner = Learner(16)
+    learner.learn(pa.array(texts))
+    assert learner.decisions == decisions
+    assert [c.sum() for c in learner.counts] == [decisions] * context_mixing.CONTEXTS
+    assert sum(predicted) < decisions / 4
+    predicted.clear()
+    log10_probabilities(pa.array(texts), learner.mixer_of(learner.state(), as_logits(np.concatenate(learner.counts))))
+    assert 0 < sum(predicted) < decisions / 4
+
+
+def test_texts_longer_than_a_block(monkeypatch):
+    model = learned(sentences(300, 5))
+    texts = ["", *sentences(30, 8), " ".join(sentences(20, 9)), ""]
+    whole = log10_probabilities(pa.array(texts), model)
+    monkeypatch.setattr(context_mixing, "BLOCK", 256)
+    assert np.allclose(log10_probabilities(pa.array(texts), model), whole)
