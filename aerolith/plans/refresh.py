@@ -47,11 +47,10 @@ def refresh_daily_summary(wire: DataFrame, root: str) -> DataFrame:
     pending = sorted(set(stored) - set(summed))
     summary = os.path.join(root, "daily_summary")
     if pending:
-        every = [_rows(spark, root, name) for name in tables.DAY_FOLDERS]
-        touched = [rows.filter(F.col("batch").isin(pending)).select("day") for rows in every]
-        days = [r.day for r in touched[0].union(touched[1]).union(touched[2]).distinct().collect()]
-        complete = spark.createDataFrame([(name,) for name in stored], "batch string")
-        parts = [rows.filter(F.col("day").isin(days)).join(complete, "batch", "left_semi").drop("day", "batch") for rows in every]
+        days = sorted(set().union(*(tables.days_of(spark, os.path.join(root, x), pending) for x in tables.DAY_FOLDERS.values())))
+        # Day and batch are folders: these filters choose files, and no row is read or moved to be left out.
+        wanted = F.col("day").isin(days) & F.col("batch").isin(stored)
+        parts = [_rows(spark, root, name).filter(wanted).drop("day", "batch") for name in tables.DAY_FOLDERS]
         (drone_daily_summary(*parts).hint("rebalance", F.col("day"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(summary))
         for name in pending:

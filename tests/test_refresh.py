@@ -78,6 +78,30 @@ def test_any_split_gives_the_same_and_only_touched_days_are_written(spark, sf001
     assert files(f"{root}/daily_summary") == whole
 
 
+def test_days_and_batches_are_chosen_by_folder(spark, sf001, tmp_path, monkeypatch):
+    """Rows of other days and of unfinished batches are not read, and no row is moved to leave it out."""
+    root, wire, plans = str(tmp_path / "store"), tables.read_wire(spark, sf001), []
+    gps, state, events = tables.read_gps(spark, sf001), tables.read_state(spark, sf001), tables.read_events(spark, sf001)
+    timeless = state.limit(3).withColumn("time", F.lit(None).cast("timestamp"))
+    refresh.begin_store(root, gps, state.unionByName(timeless), events)
+    tables.append_by_day(gps, f"{root}/gps", "unfinished")
+    summary = refresh.drone_daily_summary
+
+    def kept(*parts):
+        plans.extend(df._jdf.queryExecution().executedPlan().toString() for df in parts)
+        return summary(*parts)
+
+    monkeypatch.setattr(refresh, "drone_daily_summary", kept)
+    got = refresh.refresh_daily_summary(wire, root)
+    every = [old.unionByName(decode(wire).drop("msg_id")) for old, decode in
+             [(gps, ingest.decode_gps), (state, ingest.decode_state), (events, ingest.decode_events)]]
+    same(got, summary(*every))
+    assert len(plans) == 3
+    for text in plans:
+        assert "Exchange" not in text and "Join" not in text
+        assert "PartitionFilters: [" in text and "day#" in text.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_newest_rows_are_read_from_the_newest_days(spark, sf001, tmp_path):
     root = str(tmp_path / "store")
     refresh.begin_store(root, tables.read_gps(spark, sf001), tables.read_state(spark, sf001), tables.read_events(spark, sf001))
