op8_personal_data: search a text for a format only if it can hold a match

Symptom: Finding personal data used far more CPU than its work needs: every text was searched twice with the costly patterns for spelled-out e-mail and IPv6 addresses, and texts with digits for six more formats.
Evidence: On 0.51 GB of texts the query took 396 seconds of JVM CPU a GB, nearly all of it in the stage that runs the patterns (198 task seconds). Fewer than 7 texts in 100 had a match of any one format.
Fix: A short pattern for a part that every match of a format holds, such as "at)" or three colons near each other, is looked for first. Only texts that have it are searched. Whether a text has digits is found once, not for each format.
Effect: at 0.6 GB of input CPU 576 -> 263 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 39 -> 11 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 3742 -> 1002 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 88 -> 19 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 238 -> 224 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -34,6 +34,14 @@ LOOSE = {
     "phone": r"(?<![0-9+])\(?[0-9]{2,4}\)?[\x20./-]{1,2}[0-9]{3,4}[\x20.-][0-9]{3,5}(?![0-9])",
 }
 
+# What every match of a format holds, in the order (strict, loose). It is quick to look for, and texts without it need no search.
+HELD = {
+    "email": ("@", r"at[\])]"),
+    "ip": (r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]", ":[0-9A-Fa-f]{0,4}:[0-9A-Fa-f]{0,4}:"),
+    "card": (r"[0-9][\x20-]?[0-9]", "[0-9][./_][0-9]{4}[./_][0-9]"),
+    "phone": (r"\+[0-9]", r"[0-9]\)?[\x20./-]{1,2}[0-9]{3,4}[\x20.-][0-9]{3}"),
+}
+
 CONTEXT = 24
 CUES = {
     "email": "mail|contact|write|reach",
@@ -71,11 +79,16 @@ def matches_of(text: Column, kind: str, strict: bool) -> Column:
 
 def candidate_spans(docs: DataFrame) -> DataFrame:
     """Every match of every format in ``docs`` (row, id, text), with begin and end in characters; one null match for texts without any."""
-    text = F.coalesce("text", F.lit(""))
-    no_match = matches_of(F.lit(""), "ip", True)
-    digit = text.rlike("[0-9]")
-    every = [F.when(F.contains(text, F.lit("@")) if k == "email" and s else F.lit(True) if k in ("email", "ip") and not s else digit, matches_of(text, k, s)).otherwise(no_match) for k in KINDS for s in (True, False)]
-    rows = docs.select("row", "id", F.inline_outer(F.concat(*every))).repartition("row")
+    text, no_match = F.col("text"), matches_of(F.lit(""), "ip", True)
+
+    def matches(kind: str, strict: bool) -> Column:
+        held = text.rlike(HELD[kind][0 if strict else 1])
+        wordy = kind == "email" or (kind == "ip" and not strict)  # may have no digit
+        return F.when(held if wordy else F.col("digit") & held, matches_of(text, kind, strict)).otherwise(no_match)
+
+    every = [matches(kind, strict) for kind in KINDS for strict in (True, False)]
+    texts = docs.select("row", "id", F.coalesce("text", F.lit("")).alias("text")).withColumn("digit", text.rlike("[0-9]"))
+    rows = texts.select("row", "id", F.inline_outer(F.concat(*every))).repartition("row")
     so_far = Window.partitionBy("row", "kind_no", "strict").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.length("found")).over(so_far)
     return rows.withColumn("end", end).withColumn("begin", F.col("end") - F.length("found"))

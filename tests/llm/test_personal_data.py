@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from aerolith.llm.personal_data import KINDS, find_personal_data, run_personal_data, span_text
+from aerolith.llm.personal_data import HELD, KINDS, LOOSE, STRICT, candidate_spans, example_sentences, find_personal_data, run_personal_data, span_text
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -46,6 +46,18 @@ def test_strict_spans_match_plain_patterns(spark, odd):
     assert {r.doc_id: r.s for r in got} == {i: plain_spans(t) for i, t in texts.items()}
 
 
+def test_texts_without_what_a_match_holds_are_not_searched(spark):
+    """Each search stands behind a quick look, which lets every text with a match through."""
+    made_up = ["1111.2222/3333_4444", "a:b:c:d", "::1 1:::", "x [at] y [dot] z", "12 345 678", "(12)--3456.789", "0.0.0.0", "+1-1", "1 1", "é@é a@b.c"]
+    texts = spark.createDataFrame([(t,) for t in [*filter(None, ODD), *made_up, *(t for _, t, _ in example_sentences())]], "text string")
+    plan = candidate_spans(texts.select(F.lit(0).alias("row"), F.lit(0).alias("id"), "text"))._jdf.queryExecution().optimizedPlan().toString()
+    for kind in KINDS:
+        for pattern, held in zip((STRICT[kind], LOOSE[kind]), HELD[kind], strict=True):
+            found = texts.where(F.size(F.regexp_extract_all("text", F.lit(pattern), F.lit(0))) > 0)
+            assert found.count() and not found.where(~F.col("text").rlike(held)).count()
+            assert f", {held})" in plan
+
+
 def test_added_spans(spark):
     """Made-up contacts in loose formats are found, other numbers are left alone."""
     rows = [
