close_approach_pairs: only fixes with another drone around go to the pair join

Symptom: The search for close drones shuffled about twice as many bytes as its input has: every fix was sent to the join seven times, although most have no other drone anywhere near.
Evidence: On 0.06 GB of fixes the query wrote and read 125 MB of shuffle, 103 MB of it copies of fixes for neighbouring cells, and read the table twice (1,581,004 rows).
Fix: Fixes are first grouped by blocks ten times as wide and long as the cells. Only those that share a block with another drone are copied to cells and joined. A fix is copied only to cells after its own, so each pair meets once. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 335 -> 240 s, shuffle 1.60 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.24 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 411 -> 155 MB; at 6 GB of input CPU 1049 -> 762 s, shuffle 9.57 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 1.46 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 311 -> 369 MB; with hot keys, at 1 GB of input CPU 308 -> 434 s, shuffle 1.81 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.25 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 346 -> 346 MB.

@@ -29,94 +29,116 @@ def track_downsample(gps: DataFrame, slot_seconds: float = 10.0) -> DataFrame:
               .select("drone_id", "slot_start", *GPS_COLUMNS[1:]))
 
 
-def _band_grid(band: Column, band_deg: float, rho_deg: float) -> tuple[Column, Column, Column]:
+FIX = ["drone_id", "time", "latitude", "longitude"]
+# Fixes first look for company in blocks so many times as wide and long as the cells in which they are compared.
+BLOCK_SIZE = 10
+
+
+def _band_grid(band: Column, band_deg: float, rho_deg: float, size: int) -> tuple[Column, Column, Column]:
     """Longitude grid of latitude ``band``: cell count, cell width and the
     widest longitude gap (degrees) between two points within the angular
     radius ``rho_deg`` whose latitudes lie in the band widened by the radius.
 
     From the haversine formula, hav(dlon) <= hav(rho) / cos(lat1) cos(lat2),
     so with both |lat| <= far the gap is at most 2 asin(sin(rho/2) / cos(far)).
-    Cells are at least twice that wide, so such points are in the same or
-    adjacent cells.  Where the bound reaches the pole the band is one cell.
+    Cells are at least ``2 * size`` times that wide, so such points are in the
+    same or adjacent cells.  Where the bound reaches the pole the band is one cell.
     """
     far = (F.abs(band) + F.lit(1)) * F.lit(band_deg) + F.lit(rho_deg)
     ratio = F.lit(math.sin(math.radians(rho_deg) / 2)) / F.cos(F.radians(F.least(far, F.lit(90.0))))
     bounded = (far < F.lit(90.0)) & (ratio < F.lit(1.0))
     gap = F.when(bounded, F.degrees(F.lit(2.0) * F.asin(F.least(ratio, F.lit(1.0))))).otherwise(F.lit(360.0))
-    n = F.greatest(F.lit(1), F.floor(F.lit(360.0) / (F.lit(2.0) * gap))).cast("long")
+    n = F.greatest(F.lit(1), F.floor(F.lit(360.0) / (F.lit(2.0 * size) * gap))).cast("long")
     return n, F.lit(360.0) / n, gap
 
 
-def close_approach_pairs(gps: DataFrame, radius_m: float = 50.0, window_seconds: float = 2.0) -> DataFrame:
-    """Pairs of different drones whose fixes came within ``radius_m`` metres
-    and ``window_seconds`` of each other: min distance per pair and UTC
-    second of the earlier fix.
+def _east_of_antimeridian() -> Column:
+    return F.pmod(F.col("longitude") + F.lit(180.0), F.lit(360.0))
 
-    A space-time grid join.  Latitude bands are twice the angular radius
-    tall, each band's longitude cells twice the widest longitude gap two
-    close points in it can have, and time slots twice the window long.
-    Each fix probes with its own band, cell and slot.  It is also indexed
-    under them and, only when it lies within the radius (or window) of a
-    border, under the cell across that border (and the next slot).  A close
-    pair lies in the same or adjacent cells and slots, and the fix nearer
-    the shared border is indexed across it, so every pair meets in at least
-    one probe and the result is exact.  A fix is indexed about 6 times
-    (2 bands x 2 cells x 1.5 slots on average), and only fixes in
-    neighbouring cells are ever compared.
+
+def _lon_cell(n: Column, width: Column) -> Column:
+    """Which of a band's ``n`` cells the longitude lies in."""
+    return F.least(F.floor(_east_of_antimeridian() / width).cast("long"), n - F.lit(1))
+
+
+def _in_own_cell(fixes: DataFrame, rho_deg: float, window_us: int, size: int = 1) -> DataFrame:
+    """``fixes`` with their ``slot``, ``band`` and ``cell`` in a grid of time, latitude and longitude.
+
+    Slots are ``size`` times twice the window long, bands and cells ``size``
+    times twice the widest gap that two close points can have.
     """
-    w_us = duration_micros(window_seconds)
-    slot_us = max(2 * w_us, 1)
-    rho_deg = math.degrees(radius_m / EARTH_RADIUS_M) * 1.0001
-    band_deg = 2.0 * rho_deg
-    u = F.unix_micros("time")
-    pts = (gps.filter(~((F.col("latitude") == 0) & (F.col("longitude") == 0)))
-              .select("drone_id", "time", "latitude", "longitude")
-              .withColumn("_slot", F.floor(u / F.lit(slot_us)))
-              .withColumn("_band", F.floor(F.col("latitude") / F.lit(band_deg)).cast("long"))
-              .withColumn("_x", F.pmod(F.col("longitude") + F.lit(180.0), F.lit(360.0))))
-
-    def cell_of(band: Column) -> tuple[Column, Column, Column, Column]:
-        n, width, gap = _band_grid(band, band_deg, rho_deg)
-        cell = F.least(F.floor(F.col("_x") / width).cast("long"), n - F.lit(1))
-        return cell, n, width, gap
-
-    probe_cell, _, _, _ = cell_of(F.col("_band"))
-    probe = pts.select(F.col("drone_id").alias("a_id"), F.col("time").alias("a_t"),
-                       F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"),
-                       F.col("_slot").alias("k_slot"), F.col("_band").alias("k_band"),
-                       probe_cell.alias("k_cell"))
-
-    lat_in = F.col("latitude") - F.col("_band") * F.lit(band_deg)
+    band_deg = 2.0 * rho_deg * size
+    fixes = (fixes.withColumn("slot", F.floor(F.unix_micros("time") / F.lit(max(2 * window_us * size, 1))))
+                  .withColumn("band", F.floor(F.col("latitude") / F.lit(band_deg)).cast("long")))
+    n, width, _ = _band_grid(F.col("band"), band_deg, rho_deg, size)
+    return fixes.withColumn("cell", _lon_cell(n, width))
+
+
+def _in_near_cells(fixes: DataFrame, rho_deg: float, window_us: int, size: int = 1) -> DataFrame:
+    """``fixes`` once for each cell of that grid where a fix within the radius and window of them can lie.
+
+    These are their own cell (``own``) and those across a border that they are
+    close to.  Of two close fixes each is thus also in the other's own cell.
+    ``later`` marks cells that come after the own one in the order of their keys.
+    """
+    band_deg, slot_us = 2.0 * rho_deg * size, max(2 * window_us * size, 1)
+    lat_in = F.col("latitude") - F.col("band") * F.lit(band_deg)
     bands = F.array_compact(F.array(
-        F.when(lat_in <= F.lit(rho_deg), F.col("_band") - 1), F.col("_band"),
-        F.when(F.lit(band_deg) - lat_in <= F.lit(rho_deg), F.col("_band") + 1)))
+        F.when(lat_in <= F.lit(rho_deg), F.col("band") - 1), F.col("band"),
+        F.when(F.lit(band_deg) - lat_in <= F.lit(rho_deg), F.col("band") + 1)))
+    time_in = F.unix_micros("time") - F.col("slot") * F.lit(slot_us)
     slots = F.array_compact(F.array(
-        F.col("_slot"), F.when(u >= (F.col("_slot") + 1) * F.lit(slot_us) - F.lit(w_us), F.col("_slot") + 1)))
-    idx = pts.withColumn("k_band", F.explode(bands))
-    cell, n, width, gap = cell_of(F.col("k_band"))
-    idx = idx.withColumn("_c", cell).withColumn("_n", n).withColumn("_w", width).withColumn("_g", gap)
-    west = F.col("_x") - F.col("_c") * F.col("_w")
-    east = (F.col("_c") + 1) * F.col("_w") - F.col("_x")
-    # Cells across a border the fix is close to; a band of one or two cells
-    # wraps onto itself, so repeats are removed.
+        F.when(time_in < F.lit(window_us), F.col("slot") - 1), F.col("slot"),
+        F.when(F.lit(slot_us) - time_in <= F.lit(window_us), F.col("slot") + 1)))
+    near = _in_own_cell(fixes, rho_deg, window_us, size).withColumn("k_band", F.explode(bands))
+    n, width, gap = _band_grid(F.col("k_band"), band_deg, rho_deg, size)
+    near = near.withColumns({"_n": n, "_w": width, "_g": gap}).withColumn("_c", _lon_cell(F.col("_n"), F.col("_w")))
+    west = _east_of_antimeridian() - F.col("_c") * F.col("_w")
+    east = (F.col("_c") + 1) * F.col("_w") - _east_of_antimeridian()
+    # A band of one or two cells wraps onto itself, so repeats are removed.
     cells = F.array_distinct(F.array_compact(F.array(
         F.when(west <= F.col("_g"), F.pmod(F.col("_c") - 1, F.col("_n"))), F.col("_c"),
         F.when(east <= F.col("_g"), F.pmod(F.col("_c") + 1, F.col("_n"))))))
-    idx = (idx.withColumn("k_cell", F.explode(cells))
-              .withColumn("k_slot", F.explode(slots))
-              .select(F.col("drone_id").alias("b_id"), F.col("time").alias("b_t"),
-                      F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"),
-                      "k_slot", "k_band", "k_cell",
-                      ((F.col("k_band") == F.col("_band")) & (F.col("k_cell") == F.col("_c"))
-                       & (F.col("k_slot") == F.col("_slot"))).alias("b_home")))
-
-    # Two fixes with the same home key find each other from both probes;
-    # such a pair is kept only from the probe with the smaller drone id.
-    cand = (probe.join(idx, ["k_slot", "k_band", "k_cell"], "inner")
-                 .filter((F.col("a_id") != F.col("b_id")) & (~F.col("b_home") | (F.col("a_id") < F.col("b_id")))))
+    near = near.withColumn("k_cell", F.explode(cells)).withColumn("k_slot", F.explode(slots))
+    own, key = F.struct("slot", "band", "cell"), F.struct("k_slot", "k_band", "k_cell")
+    return near.select(*fixes.columns, "k_slot", "k_band", "k_cell", (key == own).alias("own"), (key > own).alias("later"))
+
+
+def close_approach_pairs(gps: DataFrame, radius_m: float = 50.0, window_seconds: float = 2.0) -> DataFrame:
+    """Pairs of different drones whose fixes came within ``radius_m`` metres
+    and ``window_seconds`` of each other: min distance per pair and UTC
+    second of the earlier fix.
+
+    A space-time grid join in two steps.  Most fixes have no other drone
+    anywhere near, so each first looks for company in a large block, where few
+    fixes are close to a border and are needed twice.  Only fixes with company
+    go on to the join by small cells.  There each meets the fixes of its own
+    cell and those that reach into it from earlier cells, so every pair meets
+    once and the result is exact.
+    """
+    window_us = duration_micros(window_seconds)
+    rho_deg = math.degrees(radius_m / EARTH_RADIUS_M) * 1.0001
+    placed = gps.filter(~((F.col("latitude") == 0) & (F.col("longitude") == 0))).select(*FIX)
+    block = Window.partitionBy("k_slot", "k_band", "k_cell")
+    fixes = (_in_near_cells(placed, rho_deg, window_us, BLOCK_SIZE)
+             .withColumn("company", F.min("drone_id").over(block) != F.max("drone_id").over(block))
+             .filter(F.col("own") & F.col("company")).select(*FIX))
+
+    def named(side: str) -> list[Column]:
+        return [F.col(c).alias(f"{side}_{name}") for c, name in zip(FIX, ("id", "t", "lat", "lon"))]
+
+    probe = _in_own_cell(fixes, rho_deg, window_us).select(
+        *named("a"), F.col("slot").alias("k_slot"), F.col("band").alias("k_band"), F.col("cell").alias("k_cell"))
+    reach = _in_near_cells(fixes, rho_deg, window_us).filter(F.col("own") | F.col("later")).select(
+        *named("b"), "k_slot", "k_band", "k_cell", "own")
+
+    # Two fixes with the same own cell find each other from both sides;
+    # such a pair is kept only from the side with the smaller drone id.
+    cand = (probe.join(reach, ["k_slot", "k_band", "k_cell"], "inner")
+                 .filter((F.col("a_id") != F.col("b_id")) & (~F.col("own") | (F.col("a_id") < F.col("b_id")))))
     dt = F.abs(F.unix_micros("a_t") - F.unix_micros("b_t"))
     dist = haversine_m(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon"))
-    near = cand.filter(dt <= F.lit(w_us)).withColumn("_d", dist).filter(F.col("_d") <= F.lit(float(radius_m)))
+    near = cand.filter(dt <= F.lit(window_us)).withColumn("_d", dist).filter(F.col("_d") <= F.lit(float(radius_m)))
     earlier = F.least(F.unix_micros("a_t"), F.unix_micros("b_t"))
     second = F.timestamp_micros(earlier - F.pmod(earlier, F.lit(MICROS_PER_SECOND)))
     return (near.select(F.least("a_id", "b_id").alias("drone_a"), F.greatest("a_id", "b_id").alias("drone_b"),

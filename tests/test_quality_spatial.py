@@ -34,7 +34,8 @@ def test_matches_duckdb_statement(spark, data_root, folder_name, job, sql):
     assert_same(job(spark, folder), duck(folder), sql)
 
 
-def test_close_approach_grid_is_exact_on_dense_made_up_fleet(spark):
+@pytest.mark.parametrize("radius,window,least", [(50, 2, 100), (50, 0, 1), (3000, 0.5, 100), (4, 9, 10)])
+def test_close_approach_grid_is_exact_on_dense_made_up_fleet(spark, radius, window, least):
     """Made-up fixes packed near the antimeridian, both poles and the equator
     so that many pairs straddle bands, cells and slots; the grid join must
     equal brute force."""
@@ -49,6 +50,7 @@ def test_close_approach_grid_is_exact_on_dense_made_up_fleet(spark):
         rows.append((f"d{rnd.randrange(25)}", t0 + dt.timedelta(milliseconds=rnd.randrange(20000)),
                      lat0 + rnd.uniform(-0.0006, 0.0006),
                      ((lon0 + rnd.uniform(-0.0008, 0.0008) + 180) % 360) - 180) + (0.0,) * 7)
+    rows += rows[:50] + [(None, *r[1:]) for r in rows[:50]] + [(r[0], r[1], None, *r[3:]) for r in rows[:50]]
     gps = spark.createDataFrame(rows, "drone_id string, time timestamp, latitude double, longitude double, "
                                       "altitude double, heading double, pitch double, roll double, speed double, "
                                       "climb_rate double, angular_rate double")
@@ -60,9 +62,18 @@ def test_close_approach_grid_is_exact_on_dense_made_up_fleet(spark):
     pdf = pd.DataFrame(rows, columns=["drone_id", "time", "latitude", "longitude", "altitude", "heading", "pitch",
                                       "roll", "speed", "climb_rate", "angular_rate"])
     con.register("gps_df", pdf)
-    con.execute("CREATE VIEW gps AS SELECT * REPLACE (CAST(time AS TIMESTAMPTZ) AS time) FROM gps_df")
-    n = assert_same(spatial.close_approach_pairs(gps), con, spatial.CLOSE_APPROACH_PAIRS_SQL)
-    assert n > 100
+    # A fix without a latitude is near nobody; pandas holds its null as NaN.
+    con.execute("CREATE VIEW gps AS SELECT * REPLACE (CAST(time AS TIMESTAMPTZ) AS time) FROM gps_df WHERE NOT isnan(latitude)")
+    sql = spatial.CLOSE_APPROACH_PAIRS_SQL.replace("d <= 50", f"d <= {radius}").replace("2 SECOND", f"{int(window * 1000)} MILLISECOND")
+    assert assert_same(spatial.close_approach_pairs(gps, radius, window), con, sql) > least
+
+
+def test_fixes_without_company_do_not_reach_the_pair_join(spark):
+    """Made-up drones on three continents: once none has another near, nothing is left to join."""
+    rows = [(f"d{i % 3}", dt.datetime(2026, 4, 6, 0, 0, i, tzinfo=dt.timezone.utc), 20.0 * (i % 3), 60.0 * (i % 3) + 1) for i in range(60)]
+    pairs = spatial.close_approach_pairs(spark.createDataFrame(rows, "drone_id string, time timestamp, latitude double, longitude double"))
+    assert pairs.collect() == []
+    assert "Join" not in pairs._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
 
 
 def test_contact_components_match_union_find(spark, sf001):
